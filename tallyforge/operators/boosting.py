@@ -206,39 +206,43 @@ class _Trial:
     leaves: int = 1
 
 
-_CELL = "struct<t:int,node:int,f:int,bin:int,g:double,c:bigint>"
-
-
 def _histograms(state: DataFrame, growing: list[_Trial], n_features: int, depth: int, sse_for: list[_Trial]) -> pd.DataFrame:
     """Residual histograms of the open nodes at ``depth`` for ``growing``
     trials (train rows), plus validation squared-error sums for ``sse_for``
-    (as rows with node -1). Expressions are built as SQL text: one parse on
-    the JVM instead of thousands of gateway calls."""
+    (as rows with node -1).
+
+    Rows are expanded in two steps - one cell per trial, then one per
+    feature - so the generated code grows with trials + features, not their
+    product. Expressions are SQL text: one parse on the JVM instead of many
+    gateway calls."""
     lo = 2 ** depth - 1
-    train_cells = []
-    for t in growing:
-        g = f"sy - c * p{t.index}"
-        for fi in range(n_features):
-            train_cells.append(
-                f"IF(n{t.index} >= {lo}, named_struct('t', {t.index}, 'node', n{t.index}, 'f', {fi}, "
-                f"'bin', b{fi}, 'g', {g}, 'c', c), NULL)"
-            )
-    val_cells = [
-        f"named_struct('t', {t.index}, 'node', -1, 'f', -1, 'bin', -1, "
-        f"'g', syy - 2.0D * p{t.index} * sy + c * p{t.index} * p{t.index}, 'c', c)"
-        for t in sse_for
-    ]
-    empty = f"CAST(array() AS array<{_CELL}>)"
-    train_arr = f"array({', '.join(train_cells)})" if train_cells else empty
-    val_arr = f"array({', '.join(val_cells)})" if val_cells else empty
-    cells = f"explode(IF(split_ = 'train', {train_arr}, {val_arr})) AS x"
-    hist = (
-        state.selectExpr(cells)
-        .where("x IS NOT NULL")
-        .selectExpr("x.*")
-        .groupBy("t", "node", "f", "bin")
-        .agg(F.sum("g").alias("G"), F.sum("c").alias("N"))
-    )
+    parts = []
+    if growing:
+        per_trial = ", ".join(
+            f"named_struct('t', {t.index}, 'node', n{t.index}, 'g', sy - c * p{t.index})" for t in growing
+        )
+        per_feature = ", ".join(f"named_struct('f', {fi}, 'bin', b{fi})" for fi in range(n_features))
+        train = (
+            state.where("split_ = 'train'")
+            .selectExpr(*[f"b{fi}" for fi in range(n_features)], "c", f"inline(array({per_trial}))")
+            .where(f"node >= {lo}")
+            .selectExpr("t", "node", "g", "c", f"inline(array({per_feature}))")
+            .select("t", "node", "f", "bin", "g", "c")
+        )
+        parts.append(train)
+    if sse_for:
+        per_trial = ", ".join(
+            f"named_struct('t', {t.index}, 'g', syy - 2.0D * p{t.index} * sy + c * p{t.index} * p{t.index})"
+            for t in sse_for
+        )
+        val = (
+            state.where("split_ = 'val'")
+            .selectExpr("c", f"inline(array({per_trial}))")
+            .selectExpr("t", "-1 AS node", "-1 AS f", "-1 AS bin", "g", "c")
+        )
+        parts.append(val)
+    cells = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    hist = cells.groupBy("t", "node", "f", "bin").agg(F.sum("g").alias("G"), F.sum("c").alias("N"))
     return hist.toPandas()
 
 
