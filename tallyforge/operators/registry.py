@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.trees import NODE_SCHEMA, TreeModel
+
+__all__ = ["NODE_SCHEMA", "Registry", "best_runs", "final_metric", "latest_versions", "leaderboard", "lineage"]
 from tallyforge.sources.warehouse import TableDefinition, Warehouse
 
 RUNS_SCHEMA = (

@@ -193,7 +193,7 @@ def hyperparameter_search(
     seed: int = 42,
     search_id: str | None = None,
     n_startup: int = 20,
-    batch_size: int = 6,
+    batch_size: int = 12,
     split_col: str = "split",
     stop_after: int | None = None,
 ) -> SearchResult:

@@ -22,6 +22,15 @@ def patient_count_features(spark: SparkSession, source_dir: str, warehouse=None)
     return wh.read("prepared_patient_data")
 
 
+def patient_count_features_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prepared patient table from its SQL statement, run by Spark over
+    temporary views of the raw tables (the same plan shape as the DataFrame
+    job: counts per key first, then left joins)."""
+    for name, df in raw_tables(spark, source_dir).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(feat.PATIENT_COUNT_FEATURES_SQL)
+
+
 def patient_features_asof(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Patient count features as known at ``cutoff``."""
     return feat.patient_features_asof(raw_tables(spark, source_dir), cutoff)

@@ -21,9 +21,10 @@ def orphan_fact_rows(spark: SparkSession, source_dir: str, warehouse=None) -> Da
     (``<table>_quarantine``)."""
     wh = warehouse_for(spark, warehouse)
     tables = raw_tables(spark, source_dir)
+    orphans = q.orphan_fact_rows(tables).persist()
     for fact in FACT_TABLES:
-        wh.overwrite(f"{fact}_quarantine", q.unattributed_rows(tables, fact))
-    return q.orphan_fact_rows(tables)
+        wh.overwrite(f"{fact}_quarantine", q.unattributed_rows(tables, fact, orphans))
+    return orphans
 
 
 def repeated_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -171,6 +171,18 @@ def gbt_fit(spark: SparkSession, source_dir: str, warehouse=None, n_estimators:
     return out
 
 
+def training_diagnostics(spark: SparkSession, source_dir: str, warehouse=None, n_estimators: int = 10,
+                         max_depth: int = 3) -> DataFrame:
+    """How a fitted model uses each feature: split count, total gain and
+    training rows covered, from its node table."""
+    wh, df, fit = _fit(spark, source_dir, warehouse, bst.BoostSettings(n_estimators, max_depth))
+    df.unpersist()
+    nodes = spark.createDataFrame(fit.model.node_rows("diagnostics"), reg.NODE_SCHEMA)
+    return (nodes.where(F.col("feature").isNotNull()).groupBy("feature")
+            .agg(F.count(F.lit(1)).alias("split_count"), F.sum("gain").alias("total_gain"),
+                 F.sum("cover").alias("rows_covered")))
+
+
 def gbt_fit_leaf_limit(spark: SparkSession, source_dir: str, warehouse=None, n_estimators: int = 20,
                        max_depth: int = 5, max_leaves: int = 6) -> DataFrame:
     """Fit with a leaf cap; one row per kept tree with its leaf count and depth."""
