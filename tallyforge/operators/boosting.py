@@ -146,38 +146,46 @@ def bin_expr(col_name: str, bounds: list[float]) -> Column:
 
 # ---------------------------------------------------------------- one split
 
-def best_first_split(df: DataFrame, feature: str, label: str, reg_lambda: float = 1.0) -> DataFrame:
+def best_first_split(df: DataFrame, feature: str, label: str, reg_lambda: float = 1.0, buckets: int = 1024) -> DataFrame:
     """The best single split of ``feature`` for residuals from the mean label.
 
     For each distinct value ``t``: left = rows with value <= t, right = the
     rest (nulls included), right non-empty. Largest gain wins, ties to the
     smaller ``t``. Columns: feature, threshold, left_rows, right_rows,
     left_value, right_value (before the learning rate), gain. No row when no
-    split is possible."""
+    split is possible.
+
+    Exact for any number of distinct values: the per-value sums are cut into
+    ``buckets`` value ranges (approximate quantiles), running sums are taken
+    within each range and offset by the totals of the ranges below, so no
+    step sorts all values in one task."""
     feature = resolve_column(df, feature)
     rows = df.where(F.col(label).isNotNull()).select(F.col(feature).cast("double").alias("v"), F.col(label).cast("double").alias("y"))
-    mean = rows.agg(F.avg("y")).first()[0]
+    stats = rows.agg(F.avg("y"), F.sum(F.col("y")), F.count(F.lit(1))).first()
+    mean = stats[0]
     if mean is None:
         return df.sparkSession.createDataFrame([], BEST_SPLIT_SCHEMA)
-    per_value = rows.groupBy("v").agg(F.sum(F.col("y") - F.lit(mean)).alias("g"), F.count(F.lit(1)).alias("n"))
+    n_all = int(stats[2])
+    g_all = float(stats[1]) - mean * n_all
+    per_value = rows.where(F.col("v").isNotNull()).groupBy("v").agg(
+        F.sum(F.col("y") - F.lit(mean)).alias("g"), F.count(F.lit(1)).alias("n"))
+    cuts = sorted(set(per_value.approxQuantile("v", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))))
+    ranged = per_value.withColumn("_r", F.expr(bin_sql("v", cuts)) if cuts else F.lit(1))
+    # At most ``buckets`` rows: running totals over the ranges are cheap.
+    totals = ranged.groupBy("_r").agg(F.sum("g").alias("_rg"), F.sum("n").alias("_rn"))
+    below = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_r", F.coalesce(F.sum("_rg").over(below), F.lit(0.0)).alias("_og"),
+                            F.coalesce(F.sum("_rn").over(below), F.lit(0)).alias("_on"))
+    within = Window.partitionBy("_r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     lam = F.lit(float(reg_lambda))
-    everything = Window.partitionBy()
-    running = Window.orderBy(F.col("v").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    scored = per_value.select(
+    scored = ranged.join(F.broadcast(offsets), "_r").select(
         "v",
-        F.sum(F.when(F.col("v").isNotNull(), F.col("g"))).over(running).alias("gl"),
-        F.sum(F.when(F.col("v").isNotNull(), F.col("n"))).over(running).alias("nl"),
-        F.sum("g").over(everything).alias("gt"),
-        F.sum("n").over(everything).alias("nt"),
-    ).where(F.col("v").isNotNull())
-    scored = scored.select(
-        "v", "gl", "nl",
-        (F.col("gt") - F.col("gl")).alias("gr"),
-        (F.col("nt") - F.col("nl")).alias("nr"),
-        "gt", "nt",
-    ).where(F.col("nr") > 0)
+        (F.col("_og") + F.sum("g").over(within)).alias("gl"),
+        (F.col("_on") + F.sum("n").over(within)).alias("nl"),
+    ).select("v", "gl", "nl", (F.lit(g_all) - F.col("gl")).alias("gr"), (F.lit(n_all) - F.col("nl")).alias("nr"))
+    scored = scored.where(F.col("nr") > 0)
     gain = (F.col("gl") ** 2 / (F.col("nl") + lam) + F.col("gr") ** 2 / (F.col("nr") + lam)
-            - F.col("gt") ** 2 / (F.col("nt") + lam))
+            - F.lit(g_all ** 2 / (n_all + reg_lambda)))
     best = scored.withColumn("gain", gain).orderBy(F.col("gain").desc(), F.col("v").asc()).limit(1)
     return best.select(
         F.lit(feature).alias("feature"),

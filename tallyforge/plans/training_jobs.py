@@ -96,9 +96,9 @@ def split_exact_sizes(spark: SparkSession, source_dir: str, warehouse=None) -> D
     return pm.with_exact_split(ts.df).select(pm.KEY, "split")
 
 
-def _split_training_set(spark, source_dir, warehouse=None) -> tuple[Warehouse, DataFrame]:
+def _split_training_set(spark, source_dir, warehouse=None, seed: int = pm.SEED) -> tuple[Warehouse, DataFrame]:
     wh, ts = _training_set(spark, source_dir, warehouse)
-    return wh, pm.with_hash_split(ts.df)
+    return wh, pm.with_hash_split(ts.df, seed)
 
 
 def approx_label_quantiles(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
@@ -199,8 +199,9 @@ RUN_COLUMNS = ["run_id", "trial", "status", "n_estimators", "max_depth", "max_le
 
 def run_search(spark, source_dir, warehouse=None, n_trials: int = 32, seed: int = pm.SEED,
                experiment: str = pm.EXPERIMENT, search_id: str | None = None, stop_after: int | None = None):
-    """Training set from the feature table, hash split, search, logged runs."""
-    wh, df = _split_training_set(spark, source_dir, warehouse)
+    """Training set from the feature table, hash split, search, logged runs;
+    one seed drives both the split and the search."""
+    wh, df = _split_training_set(spark, source_dir, warehouse, seed)
     registry = reg.Registry(wh)
     result = srch.hyperparameter_search(df, registry, pm.FEATURES, pm.LABEL, pm.KEY, experiment, n_trials, seed,
                                         search_id=search_id, stop_after=stop_after)

@@ -224,6 +224,25 @@ class Warehouse:
                 buckets.update(self._bucket_dirs(w.path))
         return paths + [buckets[k] for k in sorted(buckets)]
 
+    def _parts(self, name: str) -> tuple[list[str], list[str]]:
+        """Paths of the newest complete full write and of the appends after it."""
+        writes = [w for w in self._writes(name) if w.complete]
+        base = max((i for i, w in enumerate(writes) if w.op in ("full", "drop")), default=None)
+        start = 0 if base is None else base + 1
+        base_paths = [writes[base].path] if base is not None and writes[base].op == "full" else []
+        return base_paths, [w.path for w in writes[start:] if w.op == "append"]
+
+    def read_parts(self, name: str) -> tuple[DataFrame | None, DataFrame | None]:
+        """``(base, appended)``: the last full contents and the rows appended
+        since, each None when absent - for tables merged on read."""
+        base, deltas = self._parts(name)
+        schema = self.definition(name).schema
+        read = lambda paths: self.spark.read.schema(schema).parquet(*paths) if paths else None
+        return read(base), read(deltas)
+
+    def appends_since_full(self, name: str) -> int:
+        return len(self._parts(name)[1])
+
     def read(self, name: str) -> DataFrame:
         paths = self._resolve(name)
         if paths is None:

@@ -9,13 +9,14 @@ already committed, so a batch that is replayed after a failure is applied
 exactly once.
 
 * ``quarantine_late_claims`` - on-time and late claim rows to two tables.
-* ``upsert_current_claims``  - merge each batch into ``current_claims`` by Id,
-  rewriting only the hash buckets the batch touches.
+* ``upsert_current_claims``  - merge each batch into ``current_claims`` by Id:
+  batches append, reads merge, periodic compaction rewrites the base.
 * ``count_claims_per_patient`` - running per-(patient key, claim Id) counts
   kept in Spark's state store; readers sum them per key.
 * ``dedup_encounters``       - drop re-sent visits (state of seen Ids).
 * ``upsert_patient_features`` - add each batch's activity counts to the
-  touched patients' rows of the feature table.
+  touched patients' rows of the feature table (same append-merge-compact
+  scheme).
 """
 
 from __future__ import annotations
@@ -78,27 +79,51 @@ def quarantine_late_claims(stream: DataFrame, wh: Warehouse, checkpoint: str, ma
 
 # ---------------------------------------------------------------- claim upsert
 
+# Key sets up to this many values are broadcast when merging on read.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def _split_by_keys(base: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``(untouched, touched)`` rows of ``base`` against a key set, which is
+    broadcast when it is proven small."""
+    n = keys.count()
+    side = F.broadcast(keys) if n <= BROADCAST_KEY_LIMIT else keys
+    return base.join(side, key, "left_anti"), base.join(side, key, "left_semi")
+
+
+def current_claims(wh: Warehouse, table: str = "current_claims") -> DataFrame:
+    """The merged state of the claim upsert table: the compacted rows, with
+    the claims touched by later batches reduced again with their new
+    messages. Untouched claims pass through without a shuffle."""
+    base, delta = wh.read_parts(table)
+    if delta is None:
+        return base if base is not None else wh.spark.createDataFrame([], wh.definition(table).schema)
+    if base is None:
+        return claims_latest_version(delta)
+    untouched, touched = _split_by_keys(base, delta.select("Id").distinct(), "Id")
+    return untouched.unionByName(claims_latest_version(touched.unionByName(delta)))
+
+
 def upsert_current_claims(stream: DataFrame, wh: Warehouse, checkpoint: str, table: str = "current_claims",
-                          buckets: int = 64) -> None:
+                          compact_every: int = 16) -> None:
     """Merge the claim feed into ``table`` by claim Id: a message replaces the
     stored row only when it wins the latest-version rule, so an older message
-    arriving late never undoes a newer one. Each batch rewrites only the
-    buckets (hash of Id) it touches."""
+    arriving late never undoes a newer one.
+
+    Each batch appends its own reduced messages (cost grows with the batch,
+    not the table); reads merge them (``current_claims``), and every
+    ``compact_every`` batches the merged state is written back as the new
+    base, atomically."""
     if wh.definition(table) is None:
-        wh.define(table, TableDefinition(stream.schema, ("Id",), "current state of each claim", buckets, ("Id",)))
+        wh.define(table, TableDefinition(stream.schema, ("Id",), "current state of each claim"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
         if wh.has_tag(table, tag):
             return
-        incoming = claims_latest_version(df).persist()
-        # At most ``buckets`` small integers come back to the driver.
-        touched = [r["bucket"] for r in wh.bucket_of(table, incoming).select("bucket").distinct().collect()]
-        if touched:
-            current = wh.read_buckets(table, touched)
-            merged = claims_latest_version(current.unionByName(incoming))
-            wh.replace_buckets(table, merged, tag)
-        incoming.unpersist()
+        wh.append(table, claims_latest_version(df), tag)
+        if wh.appends_since_full(table) >= compact_every:
+            wh.overwrite(table, current_claims(wh, table), f"c{int(batch_id):012d}")
 
     _run(stream, batch, checkpoint)
 
@@ -146,22 +171,40 @@ def dedup_encounters(stream: DataFrame, wh: Warehouse, checkpoint: str, table: s
 
 # ---------------------------------------------------------------- feature upsert
 
-def init_patient_features(wh: Warehouse, patients: DataFrame, table: str, buckets: int = 64) -> None:
-    """Create the bucketed feature table with a row of zeros per patient."""
-    schema = StructType.fromDDL(", ".join([f"{c} bigint" for c in PATIENT_COUNTS.values()] + ["PatientId string"]))
-    wh.define(table, TableDefinition(schema, ("PatientId",), "patient features", buckets, ("PatientId",)))
+FEATURE_COUNTS = list(PATIENT_COUNTS.values())
+
+
+def init_patient_features(wh: Warehouse, patients: DataFrame, table: str) -> None:
+    """Create the feature table with a row of zeros per patient."""
+    schema = StructType.fromDDL(", ".join([f"{c} bigint" for c in FEATURE_COUNTS] + ["PatientId string"]))
+    wh.define(table, TableDefinition(schema, ("PatientId",), "patient features"))
     if not wh.exists(table):
-        zeros = patients.select(*[F.lit(0).cast("bigint").alias(c) for c in PATIENT_COUNTS.values()],
+        zeros = patients.select(*[F.lit(0).cast("bigint").alias(c) for c in FEATURE_COUNTS],
                                 F.col("Id").alias("PatientId")).dropDuplicates(["PatientId"])
         wh.overwrite(table, zeros, "init")
 
 
+def patient_features(wh: Warehouse, table: str = "prepared_patient_data_features") -> DataFrame:
+    """The merged feature table: base rows plus the counts appended by later
+    batches, summed for the touched patients only."""
+    base, delta = wh.read_parts(table)
+    if delta is None:
+        return base
+    untouched, touched = _split_by_keys(base, delta.select("PatientId").distinct(), "PatientId")
+    summed = touched.unionByName(delta).groupBy("PatientId").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in FEATURE_COUNTS])
+    return untouched.unionByName(summed.select(*FEATURE_COUNTS, "PatientId"))
+
+
 def upsert_patient_features(streams: dict[str, DataFrame], patients: DataFrame, wh: Warehouse, checkpoint: str,
-                            table: str = "prepared_patient_data_features", buckets: int = 64) -> None:
+                            table: str = "prepared_patient_data_features", compact_every: int = 16) -> None:
     """Add each batch's matched activity rows to the counts of the patients
-    they touch and upsert those rows by PatientId. Repeated rows count; null
-    and unmatched keys count for nobody; untouched patients keep their row."""
-    init_patient_features(wh, patients, table, buckets)
+    they touch. Repeated rows count; null and unmatched keys count for
+    nobody; untouched patients keep their row. Each batch appends only its
+    per-patient counts (tagged by batch id, so a replay is skipped); reads
+    merge them (``patient_features``) and every ``compact_every`` batches the
+    merged table becomes the new base."""
+    init_patient_features(wh, patients, table)
     names = list(PATIENT_COUNTS)
     keyed = [streams[n].select(F.col(PATIENT_KEY[n]).alias("PatientId"), F.lit(i).alias("_src")) for i, n in enumerate(names)]
     union = reduce(DataFrame.unionByName, keyed)
@@ -176,16 +219,9 @@ def upsert_patient_features(streams: dict[str, DataFrame], patients: DataFrame,
             .groupBy("PatientId")
             .agg(*[F.count_if(F.col("_src") == i).alias(PATIENT_COUNTS[n]) for i, n in enumerate(names)])
             .join(ids, "PatientId", "left_semi")
-        ).persist()
-        touched = [r["bucket"] for r in wh.bucket_of(table, delta).select("bucket").distinct().collect()]
-        if touched:
-            current = wh.read_buckets(table, touched)
-            d = delta.select("PatientId", *[F.col(c).alias(f"d_{c}") for c in PATIENT_COUNTS.values()])
-            updated = current.join(d, "PatientId", "left").select(
-                *[(F.col(c) + F.coalesce(F.col(f"d_{c}"), F.lit(0))).cast("bigint").alias(c) for c in PATIENT_COUNTS.values()],
-                "PatientId",
-            )
-            wh.replace_buckets(table, updated, tag)
-        delta.unpersist()
+        )
+        wh.append(table, delta.select(*FEATURE_COUNTS, "PatientId"), tag)
+        if wh.appends_since_full(table) >= compact_every:
+            wh.overwrite(table, patient_features(wh, table), f"c{int(batch_id):012d}")
 
     _run(union, batch, checkpoint)

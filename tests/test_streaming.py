@@ -47,8 +47,8 @@ def _rows_of(df):
 
 
 def test_upsert_equals_latest_version_across_restart(spark, scratch):
-    wh, everything = _two_phases(spark, scratch, lambda s, w, c: feeds.upsert_current_claims(s, w, c, buckets=4))
-    assert _rows_of(wh.read("current_claims")) == _rows_of(claims_latest_version(everything))
+    wh, everything = _two_phases(spark, scratch, lambda s, w, c: feeds.upsert_current_claims(s, w, c, compact_every=2))
+    assert _rows_of(feeds.current_claims(wh)) == _rows_of(claims_latest_version(everything))
 
 
 def test_late_quarantine_is_a_partition(spark, scratch):
