@@ -38,6 +38,7 @@ so scoring raw values with ``value <= threshold`` reproduces training.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -51,6 +52,8 @@ from tallyforge.operators.features import resolve_column
 from tallyforge.session import checkpoint_dir
 
 MAX_BINS = 256
+ROWS_PER_PARTITION = 200_000
+SMALL_SUMMARY_ROWS = 5_000_000
 
 BEST_SPLIT_SCHEMA = (
     "feature string, threshold double, left_rows bigint, right_rows bigint, "
@@ -217,39 +220,29 @@ class _Trial:
 def _histograms(state: DataFrame, growing: list[_Trial], n_features: int, depth: int, sse_for: list[_Trial]) -> pd.DataFrame:
     """Residual histograms of the open nodes at ``depth`` for ``growing``
     trials (train rows), plus validation squared-error sums for ``sse_for``
-    (as rows with node -1).
+    (as rows with node -1), in one scan of the state.
 
     Rows are expanded in two steps - one cell per trial, then one per
     feature - so the generated code grows with trials + features, not their
     product. Expressions are SQL text: one parse on the JVM instead of many
     gateway calls."""
     lo = 2 ** depth - 1
-    parts = []
-    if growing:
-        per_trial = ", ".join(
-            f"named_struct('t', {t.index}, 'node', n{t.index}, 'g', sy - c * p{t.index})" for t in growing
-        )
-        per_feature = ", ".join(f"named_struct('f', {fi}, 'bin', b{fi})" for fi in range(n_features))
-        train = (
-            state.where("split_ = 'train'")
-            .selectExpr(*[f"b{fi}" for fi in range(n_features)], "c", f"inline(array({per_trial}))")
-            .where(f"node >= {lo}")
-            .selectExpr("t", "node", "g", "c", f"inline(array({per_feature}))")
-            .select("t", "node", "f", "bin", "g", "c")
-        )
-        parts.append(train)
-    if sse_for:
-        per_trial = ", ".join(
-            f"named_struct('t', {t.index}, 'g', syy - 2.0D * p{t.index} * sy + c * p{t.index} * p{t.index})"
-            for t in sse_for
-        )
-        val = (
-            state.where("split_ = 'val'")
-            .selectExpr("c", f"inline(array({per_trial}))")
-            .selectExpr("t", "-1 AS node", "-1 AS f", "-1 AS bin", "g", "c")
-        )
-        parts.append(val)
-    cells = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    train_cells = [f"named_struct('t', {t.index}, 'node', n{t.index}, 'g', sy - c * p{t.index})" for t in growing]
+    val_cells = [
+        f"named_struct('t', {t.index}, 'node', -1, 'g', syy - 2.0D * p{t.index} * sy + c * p{t.index} * p{t.index})"
+        for t in sse_for
+    ]
+    empty = "CAST(array() AS array<struct<t:int,node:int,g:double>>)"
+    train_arr = f"array({', '.join(train_cells)})" if train_cells else empty
+    val_arr = f"array({', '.join(val_cells)})" if val_cells else empty
+    per_feature = ", ".join(f"named_struct('f', {fi}, 'bin', b{fi})" for fi in range(n_features))
+    cells = (
+        state.selectExpr(*[f"b{fi}" for fi in range(n_features)], "c",
+                         f"inline(IF(split_ = 'train', {train_arr}, {val_arr}))")
+        .where(f"node >= {lo} OR node = -1")
+        .selectExpr("t", "node", "g", "c",
+                    f"inline(IF(node >= 0, array({per_feature}), array(named_struct('f', -1, 'bin', -1))))")
+    )
     hist = cells.groupBy("t", "node", "f", "bin").agg(F.sum("g").alias("G"), F.sum("c").alias("N"))
     return hist.toPandas()
 
@@ -294,6 +287,13 @@ def _leaf_case(t: _Trial) -> str:
     return f"CASE n{t.index} {arms} ELSE 0.0D END"
 
 
+def _remove_own_folder(spark, path: str) -> None:
+    """Delete a scratch folder this fit created."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def fit_boosted_trees(
     df: DataFrame,
     features: list[str],
@@ -303,11 +303,20 @@ def fit_boosted_trees(
     train: str = "train",
     val: str = "val",
     max_bins: int = MAX_BINS,
-    checkpoint_every: int = 10,
+    checkpoint_every: int | None = None,
+    scratch_dir: str | None = None,
 ) -> list[FitResult]:
     """Fit one model per settings entry on the ``train`` rows, early-stopping
     on the ``val`` rows (strictly lower RMSE is an improvement; the trees up
-    to the best round are kept). All entries share each Spark pass."""
+    to the best round are kept). All entries share each Spark pass.
+
+    ``checkpoint_every`` rounds the state is checkpointed to the session's
+    checkpoint folder, which cuts the growing plan. By default that is every
+    round while the summary is small (planning then dominates) and every
+    ten rounds for large summaries (writing then dominates). Without a
+    checkpoint folder the state is written as Parquet under ``scratch_dir``
+    (shared storage) and read back; the folder made for this fit is removed
+    at the end."""
     if not settings:
         return []
     lams = {s.reg_lambda for s in settings}
@@ -330,7 +339,15 @@ def fit_boosted_trees(
         binned.where(F.col("split_") != F.lit("other"))
         .groupBy("split_", *bins)
         .agg(F.count(F.lit(1)).alias("c"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # Size the cached training summary to its row count: one partition per
+    # ROWS_PER_PARTITION groups, at least one, at most the cluster's slots x 4.
+    groups = compact.count()
+    if checkpoint_every is None:
+        checkpoint_every = 1 if groups <= SMALL_SUMMARY_ROWS else 10
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    compact = compact.repartition(max(1, min(slots * 4, math.ceil(groups / ROWS_PER_PARTITION)))).persist(
+        StorageLevel.MEMORY_AND_DISK)
     totals = {r["split_"]: (int(r["c"]), float(r["sy"])) for r in
               compact.groupBy("split_").agg(F.sum("c").alias("c"), F.sum("sy").alias("sy")).collect()}
     n_train, sum_train = totals.get("train", (0, 0.0))
@@ -345,7 +362,11 @@ def fit_boosted_trees(
     state = compact.selectExpr(*fixed, *[f"{sql_double(base)} AS p{t.index}" for t in trials],
                                *[f"0 AS n{t.index}" for t in trials]).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [state]
-    can_checkpoint = checkpoint_dir(df.sparkSession) is not None
+    spark = df.sparkSession
+    can_checkpoint = checkpoint_dir(spark) is not None
+    own_scratch = None
+    if not can_checkpoint and scratch_dir:
+        own_scratch = f"{scratch_dir.rstrip('/')}/fit-{uuid.uuid4().hex}"
     pending: list[_Trial] = []
     rnd = 0
 
@@ -443,8 +464,14 @@ def fit_boosted_trees(
         state = state.selectExpr(*fixed, *pcols, *[f"0 AS n{t.index}" for t in trials])
         state = state.persist(StorageLevel.MEMORY_AND_DISK)
         rnd += 1
-        if can_checkpoint and checkpoint_every and rnd % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
+        if checkpoint_every and rnd % checkpoint_every == 0:
+            if can_checkpoint:
+                state = state.checkpoint(eager=True)
+            elif own_scratch:
+                path = f"{own_scratch}/round-{rnd:05d}"
+                state.write.parquet(path)
+                state.unpersist()
+                state = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
         for old in cached:
             old.unpersist()
         cached = [state]
@@ -454,5 +481,7 @@ def fit_boosted_trees(
             pending = []
     for d in cached + [compact]:
         d.unpersist()
+    if own_scratch:
+        _remove_own_folder(spark, own_scratch)
     return [FitResult(t.settings, TreeModel(base, features, t.trees[: t.best_round + 1]), t.curve, t.best_round)
             for t in trials]

@@ -239,7 +239,8 @@ def hyperparameter_search(
                         for r in proposals.collect()}
             order = sorted(settings)
             try:
-                fits = fit_boosted_trees(data, features, label, [settings[i] for i in order], split_col=split_col)
+                fits = fit_boosted_trees(data, features, label, [settings[i] for i in order], split_col=split_col,
+                                         scratch_dir=f"{registry.wh.root}/_scratch")
             except Exception as exc:  # a failed fit is logged as failed runs
                 log.warning("fit failed for trials %s: %s", order, exc)
                 fits = [FitResult(settings[i], None, error=str(exc)) for i in order]

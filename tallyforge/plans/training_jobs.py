@@ -25,6 +25,7 @@ from tallyforge.operators import search as srch
 from tallyforge.operators.split import SPLIT_HASH_SQL
 from tallyforge.plans import patient_model as pm
 from tallyforge.plans.common import raw_tables, warehouse_for
+from tallyforge.plans.feature_jobs import PATIENT_FEATURES_ASOF_SQL
 from tallyforge.sources.warehouse import Warehouse
 
 DIFF_CUTOFF = dt.datetime(2024, 1, 1)
@@ -144,7 +145,7 @@ def best_first_split(spark: SparkSession, source_dir: str, warehouse=None, featu
 def _fit(spark, source_dir, warehouse, settings: bst.BoostSettings):
     wh, df = _split_training_set(spark, source_dir, warehouse)
     df = df.persist()
-    fit = bst.fit_boosted_trees(df, pm.FEATURES, pm.LABEL, [settings])[0]
+    fit = bst.fit_boosted_trees(df, pm.FEATURES, pm.LABEL, [settings], scratch_dir=f"{wh.root}/_scratch")[0]
     return wh, df, fit
 
 
@@ -378,3 +379,24 @@ SELECT * FROM (VALUES
     ('input', 4, 'ProcedureCount', 'long'), ('output', 0, 'Healthcare_Coverage', 'double')
 ) AS t(role, position, column_name, column_type)
 """
+
+FEATURE_TABLE_DIFF_SQL = f"""
+WITH {_PREPARED},
+previous AS ({PATIENT_FEATURES_ASOF_SQL}),
+cmp AS (
+    SELECT COALESCE(c.PatientId, p.PatientId) AS PatientId,
+           p.PatientId IS NULL AS added, c.PatientId IS NULL AS removed,
+           list_sort(list_filter([
+               CASE WHEN c.ClaimCount IS DISTINCT FROM p.ClaimCount THEN 'ClaimCount' END,
+               CASE WHEN c.ImmunizationCount IS DISTINCT FROM p.ImmunizationCount THEN 'ImmunizationCount' END,
+               CASE WHEN c.EncounterCount IS DISTINCT FROM p.EncounterCount THEN 'EncounterCount' END,
+               CASE WHEN c.MedicationCount IS DISTINCT FROM p.MedicationCount THEN 'MedicationCount' END,
+               CASE WHEN c.ProcedureCount IS DISTINCT FROM p.ProcedureCount THEN 'ProcedureCount' END
+           ], lambda x: x IS NOT NULL)) AS diff
+    FROM prepared c FULL OUTER JOIN previous p ON c.PatientId = p.PatientId
+)
+SELECT PatientId,
+       CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN added OR removed THEN CAST([] AS VARCHAR[]) ELSE diff END AS changed_features
+FROM cmp WHERE added OR removed OR len(diff) > 0
+"""

@@ -12,7 +12,8 @@ A table folder holds one sub-folder per write, named
                 holds (``bucket=<k>`` sub-folders), leaving the others.
 * ``drop``    - the table reads as absent until the next ``full`` write.
 
-A reader resolves the newest complete ``full`` write plus what follows it.
+A reader resolves the newest complete ``full`` write plus what follows it;
+``read_parts`` returns the two separately for tables merged on read.
 A write that stops part way leaves a folder without ``_SUCCESS``, which
 readers ignore, so they see the whole old or the whole new contents. Tags
 make replays idempotent: a streaming batch writes under a tag derived from
