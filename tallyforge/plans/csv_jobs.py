@@ -10,7 +10,7 @@ from tallyforge.operators import registry as reg
 from tallyforge.operators import search as srch
 from tallyforge.plans import patient_model as pm
 from tallyforge.plans.common import warehouse_for
-from tallyforge.plans.training_jobs import register_reference_choice, registered_row
+from tallyforge.plans.training_jobs import register_highest_test_rmse, registered_row
 from tallyforge.sources.csv import infer_csv_types, ingest_csv_tables
 from tallyforge.sources.raw import RAW_SCHEMAS, RAW_TABLES
 from tallyforge.sources.warehouse import Warehouse
@@ -49,7 +49,8 @@ def train_model_from_prepared(spark: SparkSession, csv_root: str, warehouse=None
                               model_name: str = pm.MODEL_NAME, seed: int = pm.SEED) -> DataFrame:
     """Reload ``table_name`` from CSV, build the prepared table, train on its
     labelled rows (five counts, hash split), log the search and register the
-    run the original pipeline would choose; returns the registered row with
+    run with the highest test RMSE (the registration job's established
+    order); returns the registered row with
     its validation and test RMSE."""
     wh = warehouse_for(spark, warehouse)
     ingest_raw_tables(spark, csv_root, wh, [table_name] if isinstance(table_name, str) else table_name)
@@ -57,7 +58,7 @@ def train_model_from_prepared(spark: SparkSession, csv_root: str, warehouse=None
     rows = pm.prepared_training_rows(prepared, seed)
     registry = reg.Registry(wh)
     srch.hyperparameter_search(rows, registry, pm.FEATURES, pm.LABEL, pm.KEY, experiment_name, n_trials, seed)
-    return registered_row(registry, register_reference_choice(registry, experiment_name, model_name))
+    return registered_row(registry, register_highest_test_rmse(registry, experiment_name, model_name))
 
 
 def score_newest_version(wh: Warehouse, model_name: str = pm.MODEL_NAME) -> DataFrame:

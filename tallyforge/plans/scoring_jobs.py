@@ -35,7 +35,7 @@ def write_predictions(wh: Warehouse, scored: DataFrame, table: str = PREDICTIONS
 
 def score_prepared(wh: Warehouse, model: TreeModel, keys=(), table: str = PREDICTIONS_TABLE) -> DataFrame:
     """Score ``prepared_patient_data`` and replace ``model_predictions``.
-    ``keys=()`` gives the original shape: five features and prediction."""
+    ``keys=()`` gives the keyless shape: five features and prediction."""
     return write_predictions(wh, score_rows(wh.read(pm.PREPARED_TABLE), model, keys), table)
 
 

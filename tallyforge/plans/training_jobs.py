@@ -240,10 +240,11 @@ def runs_leaderboard(spark: SparkSession, source_dir: str, warehouse=None, n_tri
     return reg.leaderboard(registry.table("runs"), registry.table("run_metrics"), experiment)
 
 
-def register_reference_choice(registry: reg.Registry, experiment: str, model_name: str) -> DataFrame:
-    """Register the run with the highest test RMSE (the original pipeline's
-    ordering), ties to the smallest run_id, as the next version; fails
-    without writing when no run qualifies."""
+def register_highest_test_rmse(registry: reg.Registry, experiment: str, model_name: str) -> DataFrame:
+    """Register the run with the highest test RMSE, ties to the smallest
+    run_id, as the next version - the order the registration job has always
+    used (``best_runs`` with ascending order picks the lowest-error run
+    instead). Fails without writing when no run qualifies."""
     chosen = reg.best_runs(registry.table("runs"), registry.table("run_metrics"), experiment,
                            split="test", ascending=False, require_ok=False).select("run_id").collect()
     if not chosen:
@@ -253,9 +254,9 @@ def register_reference_choice(registry: reg.Registry, experiment: str, model_nam
 
 def register_best_run(spark: SparkSession, source_dir: str, warehouse=None, n_trials: int = 32,
                       seed: int = pm.SEED, experiment: str = pm.EXPERIMENT, model_name: str = pm.MODEL_NAME) -> DataFrame:
-    """Search, then register the run chosen as the original pipeline does."""
+    """Search, then register the run with the highest test RMSE."""
     _, registry, _ = run_search(spark, source_dir, warehouse, n_trials, seed, experiment)
-    return register_reference_choice(registry, experiment, model_name)
+    return register_highest_test_rmse(registry, experiment, model_name)
 
 
 def model_version_lineage(spark: SparkSession, source_dir: str, warehouse=None, n_trials: int = 32,
@@ -264,8 +265,8 @@ def model_version_lineage(spark: SparkSession, source_dir: str, warehouse=None,
     """Search, register twice, and list every version with its run's
     settings and errors."""
     _, registry, _ = run_search(spark, source_dir, warehouse, n_trials, seed, experiment)
-    register_reference_choice(registry, experiment, model_name)
-    register_reference_choice(registry, experiment, model_name)
+    register_highest_test_rmse(registry, experiment, model_name)
+    register_highest_test_rmse(registry, experiment, model_name)
     return reg.lineage(registry.table("model_versions"), registry.table("runs"), registry.table("run_metrics"), model_name)
 
 
@@ -297,7 +298,7 @@ def train_from_feature_table(wh: Warehouse, patients: DataFrame, experiment_name
     df = pm.with_hash_split(ts.df, seed)
     registry = reg.Registry(wh)
     srch.hyperparameter_search(df, registry, ts.features, pm.LABEL, pm.KEY, experiment_name, n_trials, seed)
-    registered = register_reference_choice(registry, experiment_name, model_name)
+    registered = register_highest_test_rmse(registry, experiment_name, model_name)
     return registered_row(registry, registered)
 
 
