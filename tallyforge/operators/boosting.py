@@ -92,39 +92,33 @@ def feature_bin_bounds(df: DataFrame, features: list[str], max_bins: int = MAX_B
     A feature with at most ``max_bins`` distinct non-null values gets exactly
     those values. Otherwise it gets at most ``max_bins - 1`` bounds, each a
     value of the feature near the ``i / max_bins`` quantile (values above the
-    last bound fall in one more bin). One aggregate computes all of it."""
+    last bound fall in one more bin). Distinct counts come first, so
+    quantile sketches are built only for the features that need them; what
+    reaches the driver is at most ``max_bins`` values per feature."""
     if not features:
         return {}
-    fractions = [i / max_bins for i in range(1, max_bins)]
-    aggs = []
-    for i, f in enumerate(features):
-        c = F.col(f).cast("double")
-        aggs += [
-            F.count_distinct(c).alias(f"d{i}"),
-            F.percentile_approx(c, fractions, accuracy).alias(f"q{i}"),
-        ]
-    row = df.agg(*aggs).first()
-    bounds = {}
-    few = []
-    for i, f in enumerate(features):
-        if row[f"d{i}"] <= max_bins:
-            few.append((i, f))
-        else:
-            qs = [q for q in (row[f"q{i}"] or []) if q is not None]
-            bounds[f] = sorted(set(float(q) for q in qs))
+    counts = df.agg(*[F.count_distinct(F.col(f).cast("double")).alias(f"d{i}") for i, f in enumerate(features)]).first()
+    few = [f for i, f in enumerate(features) if counts[f"d{i}"] <= max_bins]
+    many = [f for f in features if f not in few]
+    bounds: dict[str, list[float]] = {f: [] for f in features}
     if few:
-        # Features with few values: their distinct values, at most max_bins each.
         parts = [
             df.select(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")).where(F.col("value").isNotNull())
-            for _, f in few
+            for f in few
         ]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
         for r in union.distinct().collect():
-            bounds.setdefault(r["feature"], []).append(float(r["value"]))
-        for _, f in few:
-            bounds[f] = sorted(bounds.get(f, []))
+            bounds[r["feature"]].append(float(r["value"]))
+        for f in few:
+            bounds[f] = sorted(bounds[f])
+    if many:
+        fractions = [i / max_bins for i in range(1, max_bins)]
+        row = df.agg(*[F.percentile_approx(F.col(f).cast("double"), fractions, accuracy).alias(f"q{i}")
+                       for i, f in enumerate(many)]).first()
+        for i, f in enumerate(many):
+            bounds[f] = sorted({float(q) for q in (row[f"q{i}"] or []) if q is not None})
     return bounds
 
 
