@@ -47,3 +47,23 @@ def test_constant_label_has_null_r2_and_side_by_side(spark):
     assert all(r["r2_score"] is None for r in by_split.collect())
     side = {r["metric"]: r for r in metrics_side_by_side(by_split).collect()}
     assert side["example_count"]["train"] == 2.0 and side["example_count"]["test"] is None
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@given(st.integers(min_value=0, max_value=10_000_000))
+@settings(max_examples=300, deadline=None)
+def test_exact_sizes_property(n):
+    train, val, test = exact_sizes(n)
+    rest = -((-3 * n) // 5)
+    assert train + val + test == n
+    assert train == n - rest and test == -((-rest) // 2)
+
+
+def test_hash_split_depends_only_on_key(spark):
+    df = spark.range(300).select(F.concat(F.lit("id-"), F.col("id").cast("string")).alias("PatientId"))
+    full = {r["PatientId"]: r["split"] for r in assign_split_hash(df, "PatientId").collect()}
+    part = {r["PatientId"]: r["split"] for r in assign_split_hash(df.where("PatientId < 'id-2'"), "PatientId").collect()}
+    assert all(full[k] == v for k, v in part.items())
