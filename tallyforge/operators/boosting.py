@@ -288,7 +288,55 @@ def _remove_own_folder(spark, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _shared_key(s: BoostSettings) -> BoostSettings:
+    """Settings that grow the same trees: the tree count only caps the
+    rounds, and a leaf cap of at least 2^depth never binds."""
+    cap = s.max_leaves if s.max_leaves is not None and s.max_leaves < 2 ** s.max_depth else None
+    return BoostSettings(0, s.max_depth, cap, s.learning_rate, s.reg_lambda, s.patience)
+
+
+def _truncate(fit: FitResult, settings: BoostSettings) -> FitResult:
+    """The result a fit with fewer rounds would have given: the shared curve
+    cut where this trial would have stopped, trees up to its own best round."""
+    if fit.error is not None:
+        return FitResult(settings, fit.model, error=fit.error)
+    curve, best, best_round = [], math.inf, -1
+    for r, v in enumerate(fit.curve):
+        curve.append(v)
+        if math.isnan(v):
+            best_round = r
+        elif v < best:
+            best, best_round = v, r
+        stop = settings.patience is not None and not math.isnan(v) and r - best_round >= settings.patience
+        if stop or r + 1 >= settings.n_estimators:
+            break
+    model = TreeModel(fit.model.base_score, fit.model.features, fit.model.trees[: best_round + 1])
+    return FitResult(settings, model, curve, best_round)
+
+
 def fit_boosted_trees(
+    df: DataFrame,
+    features: list[str],
+    label: str,
+    settings: list[BoostSettings],
+    **kwargs,
+) -> list[FitResult]:
+    """Fit one model per settings entry on the ``train`` rows, early-stopping
+    on the ``val`` rows (strictly lower RMSE is an improvement; the trees up
+    to the best round are kept). Entries that grow the same trees (they
+    differ only in tree count, or in a leaf cap that cannot bind) share one
+    fit; the rest share each Spark pass. See ``_fit_distinct`` for options."""
+    groups: dict[BoostSettings, int] = {}
+    for s in settings:
+        k = _shared_key(s)
+        groups[k] = max(groups.get(k, 0), s.n_estimators)
+    distinct = [BoostSettings(n, k.max_depth, k.max_leaves, k.learning_rate, k.reg_lambda, k.patience)
+                for k, n in groups.items()]
+    fits = dict(zip(groups, _fit_distinct(df, features, label, distinct, **kwargs)))
+    return [_truncate(fits[_shared_key(s)], s) for s in settings]
+
+
+def _fit_distinct(
     df: DataFrame,
     features: list[str],
     label: str,
@@ -300,9 +348,8 @@ def fit_boosted_trees(
     checkpoint_every: int | None = None,
     scratch_dir: str | None = None,
 ) -> list[FitResult]:
-    """Fit one model per settings entry on the ``train`` rows, early-stopping
-    on the ``val`` rows (strictly lower RMSE is an improvement; the trees up
-    to the best round are kept). All entries share each Spark pass.
+    """Fit one model per (distinct) settings entry; all entries share each
+    Spark pass.
 
     ``checkpoint_every`` rounds the state is checkpointed to the session's
     checkpoint folder, which cuts the growing plan. By default that is every

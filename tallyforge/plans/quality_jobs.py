@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyforge.operators import claims as cl
 from tallyforge.operators import quality as q
@@ -22,8 +23,10 @@ def orphan_fact_rows(spark: SparkSession, source_dir: str, warehouse=None) -> Da
     wh = warehouse_for(spark, warehouse)
     tables = raw_tables(spark, source_dir)
     orphans = q.orphan_fact_rows(tables).persist()
+    sizes = {r["fact_table"]: r["n"] for r in
+             orphans.where("patient_key IS NOT NULL").groupBy("fact_table").agg(F.count(F.lit(1)).alias("n")).collect()}
     for fact in FACT_TABLES:
-        wh.overwrite(f"{fact}_quarantine", q.unattributed_rows(tables, fact, orphans))
+        wh.overwrite(f"{fact}_quarantine", q.unattributed_rows(tables, fact, orphans, sizes.get(fact, 0)))
     return orphans
 
 

@@ -94,3 +94,12 @@ def test_bins_exact_when_few(spark):
     many = spark.range(5000).select((F.col("id") % 1000).alias("x"))
     bounds = feature_bin_bounds(many, ["x"])["x"]
     assert len(bounds) <= 255 and bounds == sorted(set(bounds))
+
+
+def test_shared_fits_equal_separate_fits(spark):
+    df = _data(spark, n=300, seed=5).persist()
+    together = fit_boosted_trees(df, ["a", "b"], "y", [BoostSettings(12, 3), BoostSettings(4, 3), BoostSettings(7, 3, 50)])
+    for fit in together:
+        alone = fit_boosted_trees(df, ["a", "b"], "y", [fit.settings])[0]
+        assert fit.curve == alone.curve and fit.best_round == alone.best_round
+        assert fit.model.node_rows("r") == alone.model.node_rows("r")
