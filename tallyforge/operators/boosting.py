@@ -409,6 +409,7 @@ def _fit_distinct(
     if not can_checkpoint and scratch_dir:
         own_scratch = f"{scratch_dir.rstrip('/')}/fit-{uuid.uuid4().hex}"
     pending: list[_Trial] = []
+    stale: list[DataFrame] = []
     rnd = 0
 
     def record(errs: dict[int, float]) -> None:
@@ -434,6 +435,9 @@ def _fit_distinct(
         for t in starting:
             t.open_nodes, t.nodes, t.leaves = {0: (math.nan, 0)}, {}, 1
         hist = _histograms(state, starting, len(features), 0, sse_for)
+        for old in stale:
+            old.unpersist()
+        stale = []
         errs = {int(r.t): float(r.G) for r in hist[hist["node"] < 0].itertuples()}
         record(errs)
         pending = []
@@ -502,25 +506,24 @@ def _fit_distinct(
                 t.trees.append(dict(t.nodes))
             else:
                 pcols.append(f"p{t.index}")
-        state = state.selectExpr(*fixed, *pcols, *[f"0 AS n{t.index}" for t in trials])
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
+        new_state = state.selectExpr(*fixed, *pcols, *[f"0 AS n{t.index}" for t in trials])
         rnd += 1
         if checkpoint_every and rnd % checkpoint_every == 0:
+            # Written while the previous state is still cached, then read back.
             if can_checkpoint:
-                state = state.checkpoint(eager=True)
+                new_state = new_state.checkpoint(eager=True)
             elif own_scratch:
                 path = f"{own_scratch}/round-{rnd:05d}"
-                state.write.parquet(path)
-                state.unpersist()
-                state = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
-        for old in cached:
-            old.unpersist()
-        cached = [state]
+                new_state.write.parquet(path)
+                new_state = spark.read.parquet(path)
+        state = new_state.persist(StorageLevel.MEMORY_AND_DISK)
+        # The previous state is released once the next pass has read this one.
+        stale, cached = cached, [state]
         pending = active
         if not n_val:
             record({})
             pending = []
-    for d in cached + [compact]:
+    for d in stale + cached + [compact]:
         d.unpersist()
     if own_scratch:
         _remove_own_folder(spark, own_scratch)

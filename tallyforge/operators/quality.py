@@ -41,10 +41,10 @@ def _patient_ids(tables: dict[str, DataFrame]) -> DataFrame:
     return tables["patients"].select(F.col("Id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
 
 
-def orphan_fact_rows(tables: dict[str, DataFrame]) -> DataFrame:
+def orphan_fact_rows(tables: dict[str, DataFrame], names=FACT_TABLES) -> DataFrame:
     """Activity rows the features cannot attribute, counted by table, reason
     and key: ``null_key`` or ``unknown_key`` (matches no patient exactly)."""
-    per_key = _fact_keys(tables).groupBy("fact_table", "patient_key").agg(F.count(F.lit(1)).alias("row_count"))
+    per_key = _fact_keys(tables, names).groupBy("fact_table", "patient_key").agg(F.count(F.lit(1)).alias("row_count"))
     ids = _patient_ids(tables)
     orphans = per_key.join(ids, per_key["patient_key"] == ids["_id"], "left_anti")
     return orphans.select(
@@ -73,7 +73,7 @@ def unattributed_rows(tables: dict[str, DataFrame], fact: str, orphan_keys: Data
     df = tables[fact]
     key = PATIENT_KEY[fact]
     if orphan_keys is None:
-        orphan_keys = orphan_fact_rows(tables)
+        orphan_keys = orphan_fact_rows(tables, (fact,))
     unknown = orphan_keys.where((F.col("fact_table") == fact) & F.col("patient_key").isNotNull()).select(
         F.col("patient_key").alias("_orphan"))
     if n_unknown is None:

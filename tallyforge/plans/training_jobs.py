@@ -144,7 +144,6 @@ def best_first_split(spark: SparkSession, source_dir: str, warehouse=None, featu
 
 def _fit(spark, source_dir, warehouse, settings: bst.BoostSettings):
     wh, df = _split_training_set(spark, source_dir, warehouse)
-    df = df.persist()
     fit = bst.fit_boosted_trees(df, pm.FEATURES, pm.LABEL, [settings], scratch_dir=f"{wh.root}/_scratch")[0]
     return wh, df, fit
 
@@ -153,7 +152,6 @@ def boosting_validation_curve(spark: SparkSession, source_dir: str, warehouse=No
                               n_estimators: int = 100, max_depth: int = 4) -> DataFrame:
     """Validation RMSE after each round, the best round and the kept rounds."""
     _, df, fit = _fit(spark, source_dir, warehouse, bst.BoostSettings(n_estimators, max_depth))
-    df.unpersist()
     rows = [(i, float(v), i == fit.best_round, i <= fit.best_round) for i, v in enumerate(fit.curve)]
     return spark.createDataFrame(rows, "round int, validation_rmse double, is_best boolean, kept boolean")
 
@@ -177,7 +175,6 @@ def training_diagnostics(spark: SparkSession, source_dir: str, warehouse=None, n
     """How a fitted model uses each feature: split count, total gain and
     training rows covered, from its node table."""
     wh, df, fit = _fit(spark, source_dir, warehouse, bst.BoostSettings(n_estimators, max_depth))
-    df.unpersist()
     nodes = spark.createDataFrame(fit.model.node_rows("diagnostics"), reg.NODE_SCHEMA)
     return (nodes.where(F.col("feature").isNotNull()).groupBy("feature")
             .agg(F.count(F.lit(1)).alias("split_count"), F.sum("gain").alias("total_gain"),
@@ -188,7 +185,6 @@ def gbt_fit_leaf_limit(spark: SparkSession, source_dir: str, warehouse=None, n_e
                        max_depth: int = 5, max_leaves: int = 6) -> DataFrame:
     """Fit with a leaf cap; one row per kept tree with its leaf count and depth."""
     _, df, fit = _fit(spark, source_dir, warehouse, bst.BoostSettings(n_estimators, max_depth, max_leaves))
-    df.unpersist()
     rows = [(t, *fit.model.tree_shape(t)) for t in range(len(fit.model.trees))]
     return spark.createDataFrame(rows, "tree_id int, leaf_count int, depth int")
 

@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "tallyforge") -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "tallyforge",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A local session with adaptive execution on and the web UI off. In
+    local mode the driver heap is the executors' memory, so it is sized here
+    (it only takes effect when this call starts the JVM)."""
     parts = shuffle_partitions or cores
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(parts))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
