@@ -88,7 +88,8 @@ def _split_by_keys(base: DataFrame, keys: DataFrame, key: str) -> tuple[DataFram
     broadcast when it is proven small."""
     n = keys.count()
     side = F.broadcast(keys) if n <= BROADCAST_KEY_LIMIT else keys
-    return base.join(side, key, "left_anti"), base.join(side, key, "left_semi")
+    cols = base.columns
+    return base.join(side, key, "left_anti").select(*cols), base.join(side, key, "left_semi").select(*cols)
 
 
 def current_claims(wh: Warehouse, table: str = "current_claims") -> DataFrame:

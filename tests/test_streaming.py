@@ -62,3 +62,36 @@ def test_running_counts_and_dedup(spark, scratch):
     wh, _ = _two_phases(spark, scratch, feeds.count_claims_per_patient)
     got = {r["PatientId"]: (r["claim_rows"], r["distinct_claims"]) for r in feeds.claims_per_patient(wh).collect()}
     assert got == {"p1": (5, 2), "P1 ": (1, 1)}
+
+
+def test_feature_upsert_counts_and_column_order(spark, scratch):
+    # Made-up patients and activity rows, streamed in two parts with a restart.
+    patients = spark.createDataFrame([("p1",), ("p2",), ("p3",)], "Id string")
+    facts = {
+        "claims": ("PatientId", [["p1", "p1", None], ["p2", "ghost", "p1"]]),
+        "encounters": ("Patient", [["p2"], ["p2", "P1"]]),
+        "medications": ("Patient", [[], ["p1"]]),
+        "procedures": ("Patient", [["p3"], []]),
+        "immunizations": ("Patient", [[], []]),
+    }
+    wh = Warehouse(spark, f"{scratch}/wh")
+    cp = f"{scratch}/cp"
+
+    def write(part):
+        for name, (col, chunks) in facts.items():
+            rows = [(k,) for k in chunks[part]]
+            spark.createDataFrame(rows, f"{col} string").coalesce(1).write.parquet(f"{scratch}/{name}/chunk={part}")
+        time.sleep(0.05)
+
+    def run():
+        streams = {n: feeds.read_feed(spark, f"{scratch}/{n}/*/*.parquet", f"{c} string", 1) for n, (c, _) in facts.items()}
+        feeds.upsert_patient_features(streams, patients, wh, cp, compact_every=1)
+
+    write(0)
+    run()
+    write(1)
+    run()
+    out = feeds.patient_features(wh)
+    assert out.columns == ["ClaimCount", "ImmunizationCount", "EncounterCount", "MedicationCount", "ProcedureCount", "PatientId"]
+    got = {r["PatientId"]: tuple(r)[:5] for r in out.collect()}
+    assert got == {"p1": (3, 0, 0, 1, 0), "p2": (1, 0, 2, 0, 0), "p3": (0, 0, 0, 0, 1)}
