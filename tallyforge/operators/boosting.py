@@ -509,16 +509,21 @@ def _fit_distinct(
         new_state = state.selectExpr(*fixed, *pcols, *[f"0 AS n{t.index}" for t in trials])
         rnd += 1
         if checkpoint_every and rnd % checkpoint_every == 0:
-            # Written while the previous state is still cached, then read back.
+            # Written while the previous state is still cached; later passes
+            # read the written copy, whose plan is a plain scan.
             if can_checkpoint:
-                new_state = new_state.checkpoint(eager=True)
+                state = new_state.checkpoint(eager=True)
             elif own_scratch:
                 path = f"{own_scratch}/round-{rnd:05d}"
                 new_state.write.parquet(path)
-                new_state = spark.read.parquet(path)
-        state = new_state.persist(StorageLevel.MEMORY_AND_DISK)
-        # The previous state is released once the next pass has read this one.
-        stale, cached = cached, [state]
+                state = spark.read.parquet(path)
+            for old in cached:
+                old.unpersist()
+            cached = []
+        else:
+            state = new_state.persist(StorageLevel.MEMORY_AND_DISK)
+            # The previous state is released once the next pass has read this one.
+            stale, cached = cached, [state]
         pending = active
         if not n_val:
             record({})
