@@ -39,6 +39,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -347,9 +348,14 @@ def _fit_distinct(
     max_bins: int = MAX_BINS,
     checkpoint_every: int | None = None,
     scratch_dir: str | None = None,
+    parallelism: int = 1,
 ) -> list[FitResult]:
-    """Fit one model per (distinct) settings entry; all entries share each
-    Spark pass.
+    """Fit one model per (distinct) settings entry. The binned summary is
+    built and cached once; the entries are dealt into up to ``parallelism``
+    groups whose rounds run concurrently, and within a group every entry
+    shares each Spark pass. One group is the default: every pass then scans
+    the summary once for all trials, which is what matters on large data;
+    more groups only overlap per-job latency on small data.
 
     ``checkpoint_every`` rounds the state is checkpointed to the session's
     checkpoint folder, which cuts the growing plan. By default that is every
@@ -397,13 +403,47 @@ def _fit_distinct(
         compact.unpersist()
         return [FitResult(s, TreeModel(0.0, features), error="no training rows") for s in settings]
     base = sum_train / n_train
+    spark = df.sparkSession
+    groups_of = _deal(settings, parallelism)
+
+    def run(idx: list[int]) -> list[FitResult]:
+        return _grow(spark, compact, features, bounds, base, n_val, [settings[i] for i in idx], lam,
+                     checkpoint_every, scratch_dir)
+
+    try:
+        if len(groups_of) == 1:
+            outs = [run(groups_of[0])]
+        else:
+            # Independent groups of trials run their passes concurrently from
+            # driver threads; results do not depend on timing.
+            with ThreadPoolExecutor(max_workers=len(groups_of)) as pool:
+                outs = list(pool.map(run, groups_of))
+    finally:
+        compact.unpersist()
+    results: list[FitResult] = [None] * len(settings)
+    for idx, out in zip(groups_of, outs):
+        for i, r in zip(idx, out):
+            results[i] = r
+    return results
 
+
+def _deal(settings: list[BoostSettings], parallelism: int) -> list[list[int]]:
+    """Indexes of ``settings`` dealt into at most ``parallelism`` groups,
+    deepest and longest first, round robin."""
+    order = sorted(range(len(settings)), key=lambda i: (-settings[i].max_depth, -settings[i].n_estimators, i))
+    k = max(1, min(parallelism, len(settings)))
+    return [sorted(order[g::k]) for g in range(k)]
+
+
+def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list[float]], base: float, n_val: int,
+          settings: list[BoostSettings], lam: float, checkpoint_every: int, scratch_dir: str | None) -> list[FitResult]:
+    """Boosting rounds for one group of trials over the cached summary."""
+    bins = [f"b{i}" for i in range(len(features))]
     trials = [_Trial(i, s) for i, s in enumerate(settings)]
     fixed = ["split_", *bins, "c", "sy", "syy"]
     state = compact.selectExpr(*fixed, *[f"{sql_double(base)} AS p{t.index}" for t in trials],
                                *[f"0 AS n{t.index}" for t in trials]).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [state]
-    spark = df.sparkSession
     can_checkpoint = checkpoint_dir(spark) is not None
     own_scratch = None
     if not can_checkpoint and scratch_dir:
@@ -528,7 +568,7 @@ def _fit_distinct(
         if not n_val:
             record({})
             pending = []
-    for d in stale + cached + [compact]:
+    for d in stale + cached:
         d.unpersist()
     if own_scratch:
         _remove_own_folder(spark, own_scratch)
