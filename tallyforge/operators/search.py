@@ -134,7 +134,8 @@ class SearchResult:
     runs: DataFrame
 
 
-def _signature(df: DataFrame, features: list[str], label: str) -> str:
+def signature_json(df: DataFrame, features: list[str], label: str) -> str:
+    """Input and output columns with their type names, bound by name."""
     names = {"bigint": "long", "int": "integer", "double": "double", "float": "float", "string": "string",
              "boolean": "boolean", "date": "date", "timestamp": "datetime", "timestamp_ntz": "datetime",
              "smallint": "integer", "tinyint": "integer", "binary": "binary"}
@@ -207,7 +208,7 @@ def hyperparameter_search(
     search_id = search_id or uuid.uuid4().hex
     registry.ensure()
     registry.create_experiment(experiment)
-    signature = _signature(df, features, label)
+    signature = signature_json(df, features, label)
     example_rows = input_example(df.where(F.col(split_col) == "train"), key, features).toPandas()
     example = example_rows.to_json(orient="records")
     data = df.persist()

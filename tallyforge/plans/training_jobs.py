@@ -10,7 +10,6 @@ default tables go under the session's warehouse folder.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +129,7 @@ def model_signature(spark: SparkSession, source_dir: str, warehouse=None) -> Dat
     _, df = _split_training_set(spark, source_dir, warehouse)
     train = df.where(F.col("split") == "train")
     inputs = [c for c in train.columns if c not in (pm.KEY, pm.LABEL, "split")]
-    rows = srch.signature_rows(srch._signature(train, inputs, pm.LABEL))
+    rows = srch.signature_rows(srch.signature_json(train, inputs, pm.LABEL))
     return spark.createDataFrame(rows, "role string, position int, column_name string, column_type string")
 
 
@@ -162,7 +161,7 @@ def gbt_fit(spark: SparkSession, source_dir: str, warehouse=None, n_estimators:
     per-split RMSE and R^2 of the kept model."""
     wh, df, fit = _fit(spark, source_dir, warehouse, bst.BoostSettings(n_estimators, max_depth))
     registry = reg.Registry(wh)
-    registry.save_models([(run_id, fit.model, pm.LABEL, srch._signature(df, pm.FEATURES, pm.LABEL), "[]")])
+    registry.save_models([(run_id, fit.model, pm.LABEL, srch.signature_json(df, pm.FEATURES, pm.LABEL), "[]")])
     stored = registry.load_model(run_id)
     scored = score(df, stored)
     out = regression_metrics(scored, pm.LABEL, "prediction", by=["split"],
@@ -307,10 +306,6 @@ def tpe_propose(spark: SparkSession, source_dir: str, warehouse=None, n_startup:
     return srch.propose_tpe(spark, history, n_proposals, seed, n_startup)
 
 
-def signature_of(registry: reg.Registry, run_id: str) -> str:
-    return json.dumps(registry.signature(run_id))
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over views named after the raw tables. The published
 # feature table holds every patient's counts, so the training set is the
