@@ -35,6 +35,7 @@ from pyspark.sql.types import StructType
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _WRITE_DIR = re.compile(r"^(\d{12})\.(full|append|buckets|drop)\.([A-Za-z0-9_\-]+)$")
+_DEFINITION_FILE = re.compile(r"^_table(?:\.(\d{12}))?\.json$")
 BUCKET_COLUMN = "bucket"
 
 
@@ -87,6 +88,11 @@ class TableDefinition:
         return shape(self) == shape(other)
 
 
+def _same_columns(a: StructType, b: StructType) -> bool:
+    shape = lambda s: sorted((f.name.lower(), f.dataType.simpleString()) for f in s.fields)
+    return shape(a) == shape(b)
+
+
 @dataclass(frozen=True)
 class _Write:
     seq: int
@@ -159,7 +165,14 @@ class Warehouse:
 
     def _next_path(self, name: str, op: str, tag: str | None) -> str:
         writes = self._writes(name)
-        seq = (writes[-1].seq + 1) if writes else 1
+        used = [w.seq for w in writes]
+        fs, p = self._fs(self.table_path(name))
+        if fs.exists(p):
+            for status in fs.listStatus(p):
+                m = _DEFINITION_FILE.match(status.getPath().getName())
+                if m and m.group(1):
+                    used.append(int(m.group(1)))
+        seq = max(used) + 1 if used else 1
         tag = tag or uuid.uuid4().hex[:12]
         if not re.match(r"^[A-Za-z0-9_\-]+$", tag):
             raise ValueError(f"bad write tag {tag!r}")
@@ -170,7 +183,23 @@ class Warehouse:
         return f"{self.root}/{check_identifier(name)}"
 
     def definition(self, name: str) -> TableDefinition | None:
-        text = self._read_text(f"{self.table_path(name)}/_table.json")
+        """The table's definition as of its newest complete write. A table
+        without primary keys may change shape when it is overwritten; the new
+        shape is recorded as ``_table.<sequence>.json`` before that write
+        starts, so it takes effect exactly when the write commits."""
+        fs, p = self._fs(self.table_path(name))
+        versions = {}
+        if fs.exists(p):
+            for status in fs.listStatus(p):
+                m = _DEFINITION_FILE.match(status.getPath().getName())
+                if m and not status.isDirectory():
+                    versions[int(m.group(1) or 0)] = status.getPath().getName()
+        if not versions:
+            return None
+        done = [w.seq for w in self._writes(name) if w.complete]
+        upto = max(done) if done else 0
+        usable = [v for v in versions if v <= upto] or [min(versions)]
+        text = self._read_text(f"{self.table_path(name)}/{versions[max(usable)]}")
         return TableDefinition.from_json(text) if text else None
 
     def define(self, name: str, definition: TableDefinition) -> TableDefinition:
@@ -299,10 +328,15 @@ class Warehouse:
 
     def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Replace the whole contents. The old contents stay readable until the
-        new write commits."""
+        new write commits. A table declared with primary keys keeps its
+        declared columns; any other table takes the shape of the new rows."""
         defn = self._ensure_definition(name, df)
-        out = self._conform(defn, df)
         path = self._next_path(name, "full", tag)
+        if not defn.primary_keys and not _same_columns(defn.schema, df.schema):
+            seq = int(path.rsplit("/", 1)[-1].split(".", 1)[0])
+            defn = TableDefinition(df.schema, (), defn.description, defn.buckets, defn.bucket_keys)
+            self._write_text_once(f"{self.table_path(name)}/_table.{seq:012d}.json", defn.to_json())
+        out = self._conform(defn, df)
         if defn.buckets:
             self._with_bucket(defn, out).write.partitionBy(BUCKET_COLUMN).parquet(path)
         else:

@@ -94,3 +94,14 @@ def test_csv_round_trip_and_inference(spark, scratch, wh):
     with pytest.raises(RuntimeError):
         ingest_csv_tables(spark, wh, scratch + "/missing", ["t"], {"t": df.schema})
     assert wh.read("t").count() == 2
+
+
+def test_plain_tables_take_the_new_shape_on_overwrite(spark, wh):
+    wh.overwrite("preds", spark.createDataFrame([(1, 2.0)], "a bigint, prediction double"))
+    path = wh._next_path("preds", "full", None)
+    # A replacement with another shape that dies part way changes nothing.
+    wh._write_text_once(f"{wh.table_path('preds')}/_table.{int(path.rsplit('/', 1)[-1][:12]):012d}.json",
+                        TableDefinition(StructType.fromDDL("k string")).to_json())
+    assert wh.read("preds").columns == ["a", "prediction"]
+    wh.overwrite("preds", spark.createDataFrame([("p", 1, 2.0)], "k string, a bigint, prediction double"))
+    assert wh.read("preds").columns == ["k", "a", "prediction"] and wh.read("preds").count() == 1
