@@ -105,3 +105,19 @@ def test_plain_tables_take_the_new_shape_on_overwrite(spark, wh):
     assert wh.read("preds").columns == ["a", "prediction"]
     wh.overwrite("preds", spark.createDataFrame([("p", 1, 2.0)], "k string, a bigint, prediction double"))
     assert wh.read("preds").columns == ["k", "a", "prediction"] and wh.read("preds").count() == 1
+
+
+def test_raw_tables_round_trip_through_csv(spark, data_dir, scratch, wh):
+    from tallyforge.plans.common import raw_tables
+    from tallyforge.sources.raw import RAW_SCHEMAS, RAW_TABLES
+
+    tables = raw_tables(spark, f"{data_dir}/odd")
+    for name in RAW_TABLES:
+        write_csv(tables[name], f"{scratch}/{name}.csv")
+    counts = {r["table_name"]: r["row_count"] for r in
+              ingest_csv_tables(spark, wh, scratch, list(RAW_TABLES), RAW_SCHEMAS).collect()}
+    for name in RAW_TABLES:
+        assert counts[name] == tables[name].count()
+        back = wh.read(name)
+        assert back.schema.simpleString() == tables[name].schema.simpleString()
+        assert back.exceptAll(tables[name]).count() == 0 and tables[name].exceptAll(back).count() == 0

@@ -103,3 +103,14 @@ def test_shared_fits_equal_separate_fits(spark):
         alone = fit_boosted_trees(df, ["a", "b"], "y", [fit.settings])[0]
         assert fit.curve == alone.curve and fit.best_round == alone.best_round
         assert fit.model.node_rows("r") == alone.model.node_rows("r")
+
+
+def test_quantile_bounds_are_close_to_their_fractions(spark):
+    df = spark.range(20000).select(((F.col("id") * 7919) % 5003).alias("x"))
+    bounds = feature_bin_bounds(df, ["x"])["x"]
+    values = np.array([r["x"] for r in df.collect()], dtype=float)
+    for i, b in enumerate(bounds, start=1):
+        assert b in set(values)
+    assert len(bounds) == 255 and bounds == sorted(set(bounds))
+    for i, b in enumerate(bounds, start=1):
+        assert abs((values <= b).mean() - i / 256) <= 0.01
