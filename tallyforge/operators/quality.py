@@ -165,9 +165,10 @@ def approx_claim_heavy_hitters(claims: DataFrame, key: str = "PatientId", k: int
     )
 
 
-def approx_distinct_patients_per_fact(tables: dict[str, DataFrame], rsd: float = 0.005) -> DataFrame:
+def approx_distinct_patients_per_fact(tables: dict[str, DataFrame], rsd: float = 0.0065) -> DataFrame:
     """Estimated distinct non-null patient keys per activity table
-    (HyperLogLog++, relative standard deviation ``rsd``)."""
+    (HyperLogLog++, relative standard deviation ``rsd``; the default gives
+    2^15 registers, so a 2% error is more than three standard deviations)."""
     return (
         _fact_keys(tables)
         .where(F.col("patient_key").isNotNull())
