@@ -19,7 +19,9 @@ readers ignore, so they see the whole old or the whole new contents. Tags
 make replays idempotent: a streaming batch writes under a tag derived from
 its batch id and is skipped if that tag already committed.
 
-Nothing is ever deleted. One writer per table at a time is assumed.
+Nothing is deleted except by ``vacuum``, which removes only superseded
+folders that the same ``Warehouse`` object wrote in the same run. One writer
+per table at a time is assumed.
 """
 
 from __future__ import annotations
@@ -108,6 +110,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._created: set[str] = set()
 
     # ------------------------------------------------------------ filesystem
     def _fs(self, path: str):
@@ -176,7 +179,9 @@ class Warehouse:
         tag = tag or uuid.uuid4().hex[:12]
         if not re.match(r"^[A-Za-z0-9_\-]+$", tag):
             raise ValueError(f"bad write tag {tag!r}")
-        return f"{self.table_path(name)}/{seq:012d}.{op}.{tag}"
+        path = f"{self.table_path(name)}/{seq:012d}.{op}.{tag}"
+        self._created.add(path)
+        return path
 
     # ------------------------------------------------------------ catalog
     def table_path(self, name: str) -> str:
@@ -378,6 +383,24 @@ class Warehouse:
             return self.spark.createDataFrame([], defn.schema)
         return self.spark.read.schema(defn.schema).parquet(*chosen)
 
+    def vacuum(self, name: str) -> int:
+        """Remove write folders of ``name`` that this object created in this
+        run and that a newer complete full write has superseded. Folders from
+        other runs or writers are never touched. Returns how many went."""
+        writes = self._writes(name)
+        fulls = [w.seq for w in writes if w.complete and w.op == "full"]
+        if not fulls:
+            return 0
+        newest = max(fulls)
+        removed = 0
+        for w in writes:
+            if w.seq < newest and w.path in self._created:
+                fs, p = self._fs(w.path)
+                if fs.delete(p, True):
+                    removed += 1
+                self._created.discard(w.path)
+        return removed
+
     def drop(self, name: str) -> None:
         """Make the table read as absent; no error if it does not exist."""
         if not self.exists(name):

@@ -4,9 +4,9 @@ Every job reads a folder of Parquet files as a stream, processes what is
 available (``trigger(availableNow=True)``) and records progress in a
 checkpoint folder, so a stopped job restarts from its last committed batch.
 Sinks are warehouse tables written through ``foreachBatch``; each batch
-writes under a tag made from its batch id and is skipped if that tag
-already committed, so a batch that is replayed after a failure is applied
-exactly once.
+writes under a tag made from its batch id and is skipped if that tag (or a
+compaction at that batch or later) already committed, so a batch that is
+replayed after a failure is applied exactly once.
 
 * ``quarantine_late_claims`` - on-time and late claim rows to two tables.
 * ``upsert_current_claims``  - merge each batch into ``current_claims`` by Id:
@@ -58,6 +58,21 @@ def _tag(batch_id: int) -> str:
     return f"b{int(batch_id):012d}"
 
 
+def _compaction_tag(batch_id: int) -> str:
+    return f"c{int(batch_id):012d}"
+
+
+def _applied(wh: Warehouse, table: str, batch_id: int) -> bool:
+    """Whether a batch already reached the table: its own append, or a
+    compaction at this batch or later (which contains it)."""
+    for tag in wh.tags(table):
+        if tag == _tag(batch_id):
+            return True
+        if tag.startswith("c") and tag[1:].isdigit() and int(tag[1:]) >= batch_id:
+            return True
+    return False
+
+
 # ---------------------------------------------------------------- late claims
 
 def quarantine_late_claims(stream: DataFrame, wh: Warehouse, checkpoint: str, max_delay_days: int = 30,
@@ -119,12 +134,12 @@ def upsert_current_claims(stream: DataFrame, wh: Warehouse, checkpoint: str, tab
         wh.define(table, TableDefinition(stream.schema, ("Id",), "current state of each claim"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        if wh.has_tag(table, tag):
+        if _applied(wh, table, batch_id):
             return
-        wh.append(table, claims_latest_version(df), tag)
+        wh.append(table, claims_latest_version(df), _tag(batch_id))
         if wh.appends_since_full(table) >= compact_every:
-            wh.overwrite(table, current_claims(wh, table), f"c{int(batch_id):012d}")
+            wh.overwrite(table, current_claims(wh, table), _compaction_tag(batch_id))
+            wh.vacuum(table)
 
     _run(stream, batch, checkpoint)
 
@@ -212,8 +227,7 @@ def upsert_patient_features(streams: dict[str, DataFrame], patients: DataFrame,
     ids = patients.select(F.col("Id").alias("PatientId")).dropDuplicates()
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        if wh.has_tag(table, tag):
+        if _applied(wh, table, batch_id):
             return
         delta = (
             df.where(F.col("PatientId").isNotNull())
@@ -221,8 +235,9 @@ def upsert_patient_features(streams: dict[str, DataFrame], patients: DataFrame,
             .agg(*[F.count_if(F.col("_src") == i).alias(PATIENT_COUNTS[n]) for i, n in enumerate(names)])
             .join(ids, "PatientId", "left_semi")
         )
-        wh.append(table, delta.select(*FEATURE_COUNTS, "PatientId"), tag)
+        wh.append(table, delta.select(*FEATURE_COUNTS, "PatientId"), _tag(batch_id))
         if wh.appends_since_full(table) >= compact_every:
-            wh.overwrite(table, patient_features(wh, table), f"c{int(batch_id):012d}")
+            wh.overwrite(table, patient_features(wh, table), _compaction_tag(batch_id))
+            wh.vacuum(table)
 
     _run(union, batch, checkpoint)

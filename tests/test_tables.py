@@ -121,3 +121,16 @@ def test_raw_tables_round_trip_through_csv(spark, data_dir, scratch, wh):
         back = wh.read(name)
         assert back.schema.simpleString() == tables[name].schema.simpleString()
         assert back.exceptAll(tables[name]).count() == 0 and tables[name].exceptAll(back).count() == 0
+
+
+def test_vacuum_removes_only_own_superseded_folders(spark, wh, scratch):
+    from tallyforge.sources.warehouse import Warehouse
+
+    other = Warehouse(spark, wh.root)
+    other.overwrite("v", spark.range(3))
+    wh.append("v", spark.range(2), "a1")
+    wh.overwrite("v", wh.read("v"))
+    wh.append("v", spark.range(1), "a2")
+    assert wh.vacuum("v") == 1
+    assert wh.read("v").count() == 6
+    assert len(other._writes("v")) == 3
