@@ -88,6 +88,9 @@ class Registry:
         Node rows are written before the model rows that make them findable."""
         if not entries:
             return
+        ids = [run_id for run_id, *_ in entries]
+        if len(set(ids)) != len(ids) or self.table("models").where(F.col("run_id").isin(ids)).limit(1).count():
+            raise ValueError(f"a model is already stored for one of the runs {ids}; run ids must be new")
         nodes = [row for run_id, model, *_ in entries for row in model.node_rows(run_id)]
         self.append("model_nodes", nodes)
         self.append("models", [(run_id, float(m.base_score), list(m.features), label, sig, ex)

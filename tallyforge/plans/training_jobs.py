@@ -10,6 +10,7 @@ default tables go under the session's warehouse folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,9 +157,10 @@ def boosting_validation_curve(spark: SparkSession, source_dir: str, warehouse=No
 
 
 def gbt_fit(spark: SparkSession, source_dir: str, warehouse=None, n_estimators: int = 10, max_depth: int = 3,
-            run_id: str = "gbt-fit") -> DataFrame:
-    """Fit, store the trees as node rows under ``run_id``, and report
-    per-split RMSE and R^2 of the kept model."""
+            run_id: str | None = None) -> DataFrame:
+    """Fit, store the trees as node rows under ``run_id`` (a new id by
+    default), and report per-split RMSE and R^2 of the kept model."""
+    run_id = run_id or f"gbt-fit-{uuid.uuid4().hex[:12]}"
     wh, df, fit = _fit(spark, source_dir, warehouse, bst.BoostSettings(n_estimators, max_depth))
     registry = reg.Registry(wh)
     registry.save_models([(run_id, fit.model, pm.LABEL, srch.signature_json(df, pm.FEATURES, pm.LABEL), "[]")])
