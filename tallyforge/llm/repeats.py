@@ -5,7 +5,7 @@ word runs. Two equal windows have the same anchor, so documents that share a
 passage share anchors. Few anchors exist per text, and most of them stand in one
 document only. The steps are:
 
-1. seed: anchors that stand in two or more documents;
+1. seed: anchors that stand in two or more places;
 2. extend: the windows around shared anchors, to the left and right of them;
 3. keep: windows that an earlier document holds too, merged to maximal runs.
 """
@@ -96,11 +96,11 @@ def repeated_spans(
 
     known = texts.where("id is not null")
     anchors = known.mapInArrow(seeds, pair)
-    shared = anchors.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    seeded = join_on_key(anchors, shared.select("key"), "key").groupBy("id").agg(F.collect_list("key").alias("keys"))
+    shared = anchors.groupBy("key").count().where("count > 1").select("key")
+    seeded = stored(join_on_key(anchors, shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys")))
     windows = stored(known.join(seeded, "id").mapInArrow(extended, pair))
-    first = windows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    later = join_on_key(windows, first, "key").where("id > low").groupBy("id").agg(F.collect_set("key").alias("_keys"))
+    first = windows.groupBy("key").agg(F.min("id").alias("low"))
+    later = stored(join_on_key(windows, first, "key").where("id > low").groupBy("id").agg(F.collect_set("key").alias("_keys")))
     joined = docs.join(later.withColumnRenamed("id", "_id"), F.col(key) == F.col("_id"), "left").drop("_id")
     return with_columns(joined, text, [T.StructField("repeats", SPANS)], keep).drop("_keys")
 

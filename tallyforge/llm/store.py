@@ -23,11 +23,23 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tallyforge-{uuid4().hex}"
 
 
+#: Makes Spark remove a query's shuffle files when the query ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """Write the rows to a shared folder and read them back, so that later jobs start from there."""
-    path = shared_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write the rows to a shared folder and read them back, so that later jobs start from there.
+
+    Nothing reads the shuffle files of the write again, so they go at once.
+    """
+    spark = df.sparkSession
+    path, before = shared_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_on_key(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
