@@ -6,8 +6,11 @@ passage share anchors. Few anchors exist per text, and most of them stand in one
 document only. The steps are:
 
 1. seed: anchors that stand in two or more places;
-2. extend: the windows around shared anchors, to the left and right of them;
-3. keep: windows that an earlier document holds too, merged to maximal runs.
+2. extend: the runs of windows around each shared anchor, to its left and right.
+   A run that an earlier document holds as well repeats as a whole. Only the first
+   document of each different run goes on to compare single windows, so a passage
+   with thousands of copies is compared once;
+3. keep: repeated runs and windows, merged to maximal spans.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyforge.llm.store import join_on_key, stored
-from tallyforge.llm.words import SPACED, SPANS, Words, cut, mix, signed, slices, with_columns
+from tallyforge.llm.words import SPACED, SPANS, Words, cut, mix, signed, slices, span_hashes, with_columns
 
 
 def _least(values: np.ndarray, size: int) -> np.ndarray:
@@ -40,19 +43,25 @@ def _anchors(words: Words, min_words: int, anchor_words: int) -> np.ndarray:
     return _least(words.windows(anchor_words), min_words - anchor_words + 1)
 
 
-def _per_text(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
+def _runs(anchors: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of windows with the same anchor start and end."""
+    change = np.ones(len(anchors) + 1, bool)
+    change[1:-1] = (anchors[1:] != anchors[:-1]) | ~whole[1:] | ~whole[:-1]
+    return np.flatnonzero(whole & change[:-1]), np.flatnonzero(whole & change[1:]) + 1
+
+
+def _own(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Keys made different for each text of a batch."""
     return keys ^ mix(text.astype(np.uint64) + np.uint64(1))
 
 
-def _listed(words: Words, keys: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Which windows have a key that their own text's list holds; a null list holds none."""
-    text = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0)))
+def _listed(keys: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Which keys, each of a given text, are in their own text's list; a null list holds none."""
+    owner = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0)))
     wanted = np.asarray(lists.flatten()).astype(np.int64).view(np.uint64)
     found = np.zeros(len(keys), bool)
-    if len(wanted):
-        near = np.flatnonzero(np.isin(words.text[: len(keys)], np.unique(text)))
-        found[near] = np.isin(_per_text(keys[near], words.text[near]), _per_text(wanted, text))
+    near = np.flatnonzero(np.isin(text, np.unique(owner)))
+    found[near] = np.isin(_own(keys[near], text[near]), _own(wanted, owner))
     return found
 
 
@@ -83,24 +92,36 @@ def repeated_spans(
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words = Words.of(part.column("text"), SPACED, lower=False)
-            shared = words.whole(min_words) & _listed(words, _anchors(words, min_words, anchor_words), part.column("keys"))
-            at = np.flatnonzero(shared)
-            yield pa.RecordBatch.from_arrays(
-                [signed(words.windows(min_words)[at]), part.column("id").take(pa.array(words.text[at]))], ["key", "id"]
-            )
+            windows, anchors = words.windows(min_words), _anchors(words, min_words, anchor_words)
+            head, tail = _runs(anchors, words.whole(min_words))
+            shared = _listed(anchors[head], words.text[head], part.column("keys"))
+            head, tail = head[shared], tail[shared]
+            cuts = np.concatenate([[0], np.cumsum(tail - head)])
+            at = np.repeat(head - cuts[:-1], tail - head) + np.arange(cuts[-1])
+            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), signed(windows[at]))
+            ids = part.column("id").take(pa.array(words.text[head]))
+            yield pa.RecordBatch.from_arrays([signed(span_hashes(windows, head, tail)), ids, lists], ["key", "id", "windows"])
 
     def keep(part: pa.RecordBatch) -> list[pa.Array]:
-        words = Words.of(part.column(text), SPACED, lower=False)
-        again = words.whole(min_words) & _listed(words, words.windows(min_words), part.column("_keys"))
-        return [words.spans(words.covered(np.flatnonzero(again), min_words))]
+        words, known = Words.of(part.column(text), SPACED, lower=False), part.column("_keys")
+        windows, whole = words.windows(min_words), words.whole(min_words)
+        head, tail = _runs(_anchors(words, min_words, anchor_words), whole)
+        again = _listed(span_hashes(windows, head, tail), words.text[head], known)
+        single = np.flatnonzero(whole & _listed(windows, words.text[: len(windows)], known))
+        sizes = np.concatenate([(tail - head)[again] + min_words - 1, np.full(len(single), min_words)])
+        return [words.spans(words.covered(np.concatenate([head[again], single]), sizes))]
 
     known = texts.where("id is not null")
     anchors = known.mapInArrow(seeds, pair)
     shared = anchors.groupBy("key").count().where("count > 1").select("key")
     seeded = stored(join_on_key(anchors, shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys")))
-    windows = stored(known.join(seeded, "id").mapInArrow(extended, pair))
-    first = windows.groupBy("key").agg(F.min("id").alias("low"))
-    later = stored(join_on_key(windows, first, "key").where("id > low").groupBy("id").agg(F.collect_set("key").alias("_keys")))
+    run = T.StructType([*pair.fields, T.StructField("windows", T.ArrayType(T.LongType()))])
+    runs = stored(known.join(seeded, "id").mapInArrow(extended, run))
+    first = stored(runs.groupBy("key").agg(F.min("id").alias("low"), F.min_by("windows", "id").alias("windows")))
+    later = join_on_key(runs.select("key", "id"), first.select("key", "low"), "key").where("id > low").select("key", "id")
+    windows = first.select(F.explode("windows").alias("key"), F.col("low").alias("id"))
+    again = join_on_key(windows, windows.groupBy("key").agg(F.min("id").alias("low")), "key").where("id > low").select("key", "id")
+    later = stored(later.union(again).groupBy("id").agg(F.collect_set("key").alias("_keys")))
     joined = docs.join(later.withColumnRenamed("id", "_id"), F.col(key) == F.col("_id"), "left").drop("_id")
     return with_columns(joined, text, [T.StructField("repeats", SPANS)], keep).drop("_keys")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Texts are worked on in slices of about this many bytes (a longer text is a slice of its own).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTE = np.arange(256)
 #: Words are runs of anything but ASCII blanks.
@@ -51,7 +51,7 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for every span, from one running sum."""
     size = 1 << max(16, int(len(values)).bit_length())
     total = np.zeros(len(values) + 1, np.uint64)
@@ -97,12 +97,12 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         codes = _CODES[_LOWER] if self.lower else _CODES
-        return _span_hashes(codes[self.data], self.starts, self.ends)
+        return span_hashes(codes[self.data], self.starts, self.ends)
 
     def windows(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words from each word on; see :meth:`whole`."""
         at = np.arange(max(0, len(self.starts) - size + 1))
-        return _span_hashes(self.hashes, at, at + size)
+        return span_hashes(self.hashes, at, at + size)
 
     def whole(self, size: int) -> np.ndarray:
         """Whether the window from each word on lies in one text."""
