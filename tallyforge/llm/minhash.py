@@ -7,13 +7,13 @@
    a spanning forest of its likeliest links and a star around its most typical
    member, never all pairs.
 3. Links are confirmed on the full sets and joined to components.
-4. Pairs that share a bucket but are still in different components are all
-   compared, so that no link between components is lost.
+4. In buckets that still hold different components, all likely links between them
+   are confirmed on the spot, so that none is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from tallyforge.llm.words import SPACED, Words, mix, signed, slices, span_hashes
 
 #: 16 bands of 4 minima miss one in 100,000 pairs of similarity 0.85.
 BANDS, ROWS = 16, 4
-#: Members of a bucket that one task compares; larger buckets are compared block by block.
-BLOCK = 2048
+#: Members of a bucket in one task, by signature and with their full sets; larger buckets are compared block by block.
+BLOCK, SET_BLOCK = 2048, 512
 _RNG = np.random.default_rng(5)
 _XOR, _ODD = _RNG.integers(0, 2**63, (2, BANDS * ROWS), dtype=np.uint64)
 _ODD |= np.uint64(1)
@@ -87,42 +87,67 @@ def _forest(low: np.ndarray, need: float) -> Iterator[tuple[int, int]]:
             yield current, int(link[current])
 
 
-def _between(low: np.ndarray, part: np.ndarray, need: float) -> Iterator[tuple[int, int]]:
-    """All likely links between different components of a bucket."""
-    for i in range(len(low) - 1) if (part != part[0]).any() else ():
+def _missed(key: int, table: pa.Table, need: float, percent: int) -> Iterator[tuple[int, int]]:
+    """Confirmed links between the different parts of a bucket, one for each two parts that join."""
+    part = table.column("part").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    if (part == part[0]).all():
+        return
+    low, bands = _matrix(table.column("low"), np.uint8), np.array(table.column("bands").to_pylist())
+    sets = [np.asarray(x.values) for x in table.column("shingles")]
+    sizes = np.array([len(x) for x in sets])
+    for i in range(len(part) - 1):
         other = i + 1 + np.flatnonzero(part[i + 1 :] != part[i])
-        yield from ((i, int(j)) for j in other[(low[other] == low[i]).sum(axis=1) >= need])
+        other = other[(low[other] == low[i]).sum(axis=1) >= need]
+        shared = bands[other] == bands[i]
+        other = other[bands[i][shared.argmax(axis=1)] == key]  # a pair is looked at in the first bucket it shares
+        if len(other):
+            held = np.isin(np.concatenate([sets[j] for j in other]), sets[i])
+            common = np.add.reduceat(held, np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
+            for j in other[100 * common >= percent * (sizes[i] + sizes[other] - common)]:
+                if part[j] != part[i]:
+                    yield i, int(j)
+                    part[part == part[j]] = part[i]
 
 
-def _candidates(members: DataFrame, similarity: float) -> DataFrame:
-    """Likely links ``a, b`` within buckets; with a column ``part``, those between different parts."""
-    total = BANDS * ROWS
-    # Five standard deviations below the similarity, corrected for low bytes that are equal by chance.
+def _matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _least_equal(percent: int) -> float:
+    """Equal low bytes of two signatures that may reach the similarity.
+
+    That is five standard deviations below it, and more for bytes that are equal by chance.
+    """
+    total, similarity = BANDS * ROWS, percent / 100
     least = similarity - 5 * (similarity * (1 - similarity) / total) ** 0.5
-    need, parts = total * (least + (1 - least) / 256), "part" in members.columns
+    return total * (least + (1 - least) / 256)
+
+
+def _links(members: DataFrame, block: int, find: Callable[[int, pa.Table], Iterator[tuple[int, int]]]) -> DataFrame:
+    """Pairs ``a, b`` that ``find`` sees in each bucket (``key``, of ``n`` members).
+
+    A task has many small buckets, or two blocks of a large one.
+    """
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("key").combine_chunks()
-        key, ids = table.column("key").to_numpy(), table.column("id")
-        low = np.frombuffer(b"".join(table.column("low").to_pylist()), np.uint8).reshape(-1, total)
-        part = table.column("part").to_numpy() if parts else None
+        key, found = table.column("key").to_numpy(), []
         cuts = [0, *(np.flatnonzero(np.diff(key)) + 1), len(key)]
-        found = []
         for start, end in zip(cuts, cuts[1:]):
             if end - start > 1:
-                pairs = _between(low[start:end], part[start:end], need) if parts else _forest(low[start:end], need)
-                found += [(start + i, start + j) for i, j in pairs]
+                found += [(start + i, start + j) for i, j in find(int(key[start]), table.slice(start, end - start))]
         a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
-
-    packs = 1 + members.count() // BLOCK
-    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    dealt = members.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    task = F.when(F.col("blocks") == 1, F.struct(F.pmod("key", F.lit(packs)).alias("k"), F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j")))
-    task = task.otherwise(F.struct(F.col("key").alias("k"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+        return pa.table({"a": table.column("id").take(pa.array(a)), "b": table.column("id").take(pa.array(b))})
+
+    packs = F.lit(1 + members.count() // block)
+    blocks = F.ceil(F.col("n") / block).cast("long")
+    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    own = F.pmod(F.xxhash64("id"), blocks)
+    bucket = F.when(blocks == 1, F.pmod("key", packs)).otherwise(F.col("key"))
+    task = F.struct((blocks == 1).alias("small"), bucket.alias("bucket"), F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"))
     kind = members.schema["id"].dataType
-    pairs = dealt.withColumn("task", task).select("task", *members.columns).groupBy("task").applyInArrow(link, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    shape = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
+    pairs = dealt.select(task.alias("task"), *members.columns).groupBy("task").applyInArrow(link, shape)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
 
 
@@ -154,7 +179,8 @@ def near_duplicates(
     keys = single.select("id", F.explode("bands").alias("key"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(join_on_key(keys, sizes, "key").join(single.select("id", "low"), "id"))
-    likely = stored(_candidates(members, percent / 100))
+    need = _least_equal(percent)
+    likely = stored(_links(members, BLOCK, lambda _, bucket: _forest(_matrix(bucket.column("low"), np.uint8), need)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -166,17 +192,16 @@ def near_duplicates(
     shape = T.StructType([T.StructField("id", kind), T.StructField("shingles", T.ArrayType(T.LongType()))])
     full_sets = stored(texts.join(linked, "id").mapInArrow(sets, shape))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        left = full_sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-        right = full_sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-        both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("x", "y")).cast("long"))
-        return stored(both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"))
-
-    links = confirmed(likely)
+    left = full_sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
+    right = full_sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    both = likely.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("x", "y")).cast("long"))
+    links = stored(both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"))
     parts = components(links)
+
     apart = members.join(parts.select("id", F.col("component").alias("part")), "id", "left").withColumn("part", F.coalesce("part", "id"))
-    mixed = apart.groupBy("key").agg(F.min("part").alias("low_part"), F.max("part").alias("high_part")).where("low_part < high_part").select("key")
-    more = confirmed(_candidates(stored(join_on_key(apart, mixed, "key")), percent / 100).join(likely, ["a", "b"], "left_anti"))
+    several = apart.groupBy("key").agg(F.min("part").alias("low_part"), F.max("part").alias("high_part")).where("low_part < high_part")
+    open_ = join_on_key(apart, several.select("key"), "key").join(single.select("id", "bands"), "id").join(full_sets, "id")
+    more = stored(_links(stored(open_), SET_BLOCK, lambda key, bucket: _missed(key, bucket, need, percent)))
     if not more.isEmpty():
         parts = components(links.union(more))
     joined = named.select("id", "first").distinct().join(parts.withColumnRenamed("id", "first"), "first", "left")
