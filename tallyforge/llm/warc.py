@@ -49,7 +49,7 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 def _member(record: bytes) -> bytes:
     """A gzip member whose ``sl`` field tells its packed and plain size, so that readers can skip it."""
-    packer = zlib.compressobj(4, zlib.DEFLATED, -15)
+    packer = zlib.compressobj(1, zlib.DEFLATED, -15)
     body = packer.compress(record) + packer.flush()
     head = b"\x1f\x8b\x08\x04" + bytes(4) + b"\x00\xff" + struct.pack("<H2sHII", 12, b"sl", 8, len(body) + 32, len(record) % 2**32)
     return head + body + struct.pack("<II", zlib.crc32(record), len(record) % 2**32)
@@ -58,6 +58,7 @@ def _member(record: bytes) -> bytes:
 def _record(row: dict) -> bytes:
     payload = row["payload"] or b""
     block = b"" if row["record_type"] == "revisit" else _HTTP + payload
+    row["payload_digest"] = f"sha1:{_base32(bytes.fromhex(row['payload_digest']))}"
     lines = ["WARC/1.1", "WARC-Date: 1970-01-01T00:00:00Z", "Content-Type: application/http;msgtype=response"]
     lines += [f"{name}: {' '.join(str(row[c]).split())}" for c, name in _HEADERS.items() if row[c] is not None]
     if row["record_type"] == "revisit":
@@ -85,13 +86,13 @@ class _Writer(DataSourceArrowWriter):
         store.create_dir(folder)
         files, out, size = [], None, 0
         for batch in batches:
-            for i in range(batch.num_rows):
+            for row in (row for i in range(0, batch.num_rows, 64) for row in batch.slice(i, 64).to_pylist()):
                 if out is None or size > FILE_BYTES:
                     if out:
                         out.close()
                     files.append(f"{uuid4().hex}.warc.gz")
                     out, size = store.open_output_stream(f"{folder}/{files[-1]}", compression=None), 0
-                size += out.write(_member(_record(batch.slice(i, 1).to_pylist()[0])))
+                size += out.write(_member(_record(row)))
         if out:
             out.close()
         return _Written(files)
@@ -195,7 +196,6 @@ def archive(pages: DataFrame, path: str, key: str = "page_id", url: str = "url",
     digests = rows.select("id", F.sha1("payload").alias("sha"), F.length("payload").alias("size")).where(F.col("size") >= least_bytes)
     first = digests.groupBy("sha").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     again = stored(join_on_key(digests, first, "sha").where("id > first").select("id", "first").distinct())
-    encoded = F.udf(lambda sha: f"sha1:{_base32(bytes.fromhex(sha))}")
     named = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     revisit = F.col("first").isNotNull()
     records = rows.join(again, "id", "left").select(
@@ -203,7 +203,7 @@ def archive(pages: DataFrame, path: str, key: str = "page_id", url: str = "url",
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         "target_uri",
         named("first").alias("refers_to"),
-        encoded(F.sha1("payload")).alias("payload_digest"),
+        F.sha1("payload").alias("payload_digest"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.when(~revisit, F.col("payload")).alias("payload"),
     )
