@@ -40,10 +40,6 @@ def sql_double(x: float) -> str:
     return f"{x!r}D"
 
 
-# Above this many nodes, scoring uses the vectorised UDF instead of CASE.
-EXPRESSION_NODE_LIMIT = 512
-
-
 @dataclass(frozen=True)
 class Node:
     node_id: int
@@ -140,7 +136,7 @@ class TreeModel:
             return str(int(n.node_id)) if leaf_ids else sql_double(n.leaf_value)
         c = f"CAST({names[n.feature.lower()]} AS DOUBLE)"
         thr = sql_double(n.threshold)
-        go_left = f"({c} IS NULL OR {c} <= {thr})" if n.missing_left else f"{c} <= {thr}"
+        go_left = f"({c} IS NULL OR isnan({c}) OR {c} <= {thr})" if n.missing_left else f"{c} <= {thr}"
         left = self._tree_sql(tree, names, n.left_id, leaf_ids)
         right = self._tree_sql(tree, names, n.right_id, leaf_ids)
         return f"CASE WHEN {go_left} THEN {left} ELSE {right} END"
@@ -189,12 +185,12 @@ class TreeModel:
             packed.append((pos[self._root(tree)], feat, thr, ml, left, right, val))
         return packed
 
-    def predict_numpy(self, x: np.ndarray) -> np.ndarray:
+    def predict_numpy(self, x: np.ndarray, arrays=None) -> np.ndarray:
         """Predictions for a 2-D float array (NaN = missing), columns in
-        ``features`` order."""
+        ``features`` order. ``arrays`` saves building them again."""
         out = np.full(x.shape[0], float(self.base_score))
         rows = np.arange(x.shape[0])
-        for root, feat, thr, ml, left, right, val in self._arrays():
+        for root, feat, thr, ml, left, right, val in arrays or self._arrays():
             node = np.full(x.shape[0], root)
             while True:
                 f = feat[node]
@@ -208,19 +204,18 @@ class TreeModel:
         return out
 
 
-def score(df: DataFrame, model: TreeModel, out: str = "prediction", method: str = "auto") -> DataFrame:
-    """``df`` plus the model's prediction. ``method`` is ``expression``,
-    ``udf`` or ``auto`` (expression unless the model is very large)."""
-    if method == "auto":
-        method = "expression" if model.node_count() <= EXPRESSION_NODE_LIMIT else "udf"
+def score(df: DataFrame, model: TreeModel, out: str = "prediction", method: str = "expression") -> DataFrame:
+    """``df`` plus the model's prediction. ``method`` is ``expression`` or
+    ``udf``, which is faster for models of hundreds of nodes; both give the
+    same. A null or NaN feature is missing."""
     if method == "expression":
         return df.withColumn(out, model.prediction_expr(df))
-    cols = model.bind(df)
+    cols, arrays = model.bind(df), model._arrays()
 
     @F.pandas_udf("double")
     def predict(*series: pd.Series) -> pd.Series:
         x = np.column_stack([pd.to_numeric(s, errors="coerce").astype("float64").to_numpy() for s in series])
-        return pd.Series(model.predict_numpy(x))
+        return pd.Series(model.predict_numpy(x, arrays))
 
     return df.withColumn(out, predict(*[cols[f.lower()] for f in model.features]))
 

@@ -54,7 +54,8 @@ from tallyforge.session import checkpoint_dir
 
 MAX_BINS = 256
 ROWS_PER_PARTITION = 200_000
-SMALL_SUMMARY_ROWS = 5_000_000
+# Rounds after which the state is written out and its lineage cut.
+CHECKPOINT_ROUNDS = 1
 
 BEST_SPLIT_SCHEMA = (
     "feature string, threshold double, left_rows bigint, right_rows bigint, "
@@ -88,6 +89,12 @@ class FitResult:
 # ---------------------------------------------------------------- binning
 
 def feature_bin_bounds(df: DataFrame, features: list[str], max_bins: int = MAX_BINS, accuracy: int = 20000) -> dict[str, list[float]]:
+    """Upper bin bounds per feature, see :func:`numbered_bin_bounds`."""
+    return {f: list(b) for f, b in numbered_bin_bounds(df, features, max_bins, accuracy).items()}
+
+
+def numbered_bin_bounds(df: DataFrame, features: list[str], max_bins: int = MAX_BINS,
+                        accuracy: int = 20000) -> dict[str, dict[float, int]]:
     """Upper bin bounds per feature, ascending and strictly increasing.
 
     A feature with at most ``max_bins`` distinct non-null values gets exactly
@@ -95,16 +102,21 @@ def feature_bin_bounds(df: DataFrame, features: list[str], max_bins: int = MAX_B
     value of the feature near the ``i / max_bins`` quantile (values above the
     last bound fall in one more bin). Distinct counts come first, so
     quantile sketches are built only for the features that need them; what
-    reaches the driver is at most ``max_bins`` values per feature."""
+    reaches the driver is at most ``max_bins`` values per feature.
+
+    Each bound has a number. For quantiles it is the last ``i`` that the bound
+    stands for, so about ``i / max_bins`` of the rows are not above it, also when
+    one value is very frequent. NaN counts as missing."""
     if not features:
         return {}
-    counts = df.agg(*[F.count_distinct(F.col(f).cast("double")).alias(f"d{i}") for i, f in enumerate(features)]).first()
+    counts = df.agg(*[F.count_distinct(F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double"))).alias(f"d{i}") for i, f in enumerate(features)]).first()
     few = [f for i, f in enumerate(features) if counts[f"d{i}"] <= max_bins]
     many = [f for f in features if f not in few]
     bounds: dict[str, list[float]] = {f: [] for f in features}
+    numbered: dict[str, dict[float, int]] = {f: {} for f in features}
     if few:
         parts = [
-            df.select(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")).where(F.col("value").isNotNull())
+            df.select(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")).where(F.col("value").isNotNull() & ~F.isnan("value"))
             for f in few
         ]
         union = parts[0]
@@ -113,18 +125,23 @@ def feature_bin_bounds(df: DataFrame, features: list[str], max_bins: int = MAX_B
         for r in union.distinct().collect():
             bounds[r["feature"]].append(float(r["value"]))
         for f in few:
-            bounds[f] = sorted(bounds[f])
+            numbered[f] = {v: n + 1 for n, v in enumerate(sorted(bounds[f]))}
     if many:
         fractions = [i / max_bins for i in range(1, max_bins)]
-        row = df.agg(*[F.percentile_approx(F.col(f).cast("double"), fractions, accuracy).alias(f"q{i}")
+        row = df.agg(*[F.percentile_approx(F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")), fractions, accuracy).alias(f"q{i}")
                        for i, f in enumerate(many)]).first()
         for i, f in enumerate(many):
-            bounds[f] = sorted({float(q) for q in (row[f"q{i}"] or []) if q is not None})
-    return bounds
+            numbered[f] = {float(q): n + 1 for n, q in enumerate(row[f"q{i}"] or [])}
+    return numbered
+
+
+def _upper_bound(bounds: list[float], number: int) -> float:
+    """The greatest value of a bin; the bin above all bounds has no end."""
+    return float(bounds[number - 1]) if number <= len(bounds) else math.inf
 
 
 def bin_sql(column_sql: str, bounds: list[float]) -> str:
-    """Bin number of a value as SQL text: 0 for null, else the smallest ``i``
+    """Bin number of a value as SQL text: 0 for null or NaN, else the smallest ``i``
     (1-based) with ``value <= bounds[i-1]``, or ``len(bounds) + 1`` above
     them all. A balanced comparison tree: log2(bins) comparisons per row."""
     v = f"CAST({column_sql} AS DOUBLE)"
@@ -135,7 +152,7 @@ def bin_sql(column_sql: str, bounds: list[float]) -> str:
         mid = (lo + hi) // 2
         return f"IF({v} <= {sql_double(bounds[mid - 1])}, {search(lo, mid)}, {search(mid + 1, hi)})"
 
-    return f"IF({v} IS NULL, 0, {search(1, len(bounds) + 1)})"
+    return f"IF({v} IS NULL OR isnan({v}), 0, {search(1, len(bounds) + 1)})"
 
 
 def bin_expr(col_name: str, bounds: list[float]) -> Column:
@@ -391,7 +408,7 @@ def _fit_distinct(
     # ROWS_PER_PARTITION groups, at least one, at most the cluster's slots x 4.
     groups = compact.count()
     if checkpoint_every is None:
-        checkpoint_every = 1 if groups <= SMALL_SUMMARY_ROWS else 10
+        checkpoint_every = CHECKPOINT_ROUNDS
     slots = df.sparkSession.sparkContext.defaultParallelism
     compact = compact.repartition(max(1, min(slots * 4, math.ceil(groups / ROWS_PER_PARTITION)))).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -510,7 +527,7 @@ def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list
                     t.leaves += 1
                     k, fi, b = int(r.node), int(r.f), int(r.bin)
                     g_t, n_t = t.open_nodes[k]
-                    t.nodes[k] = Node(k, features[fi], float(bounds[features[fi]][b - 1]), bool(r.ml),
+                    t.nodes[k] = Node(k, features[fi], _upper_bound(bounds[features[fi]], b), bool(r.ml),
                                       2 * k + 1, 2 * k + 2, None, float(r.gain), n_t)
                     gl, nl = float(r.GL), int(r.NL)
                     nxt[2 * k + 1] = (gl, nl)
@@ -548,12 +565,12 @@ def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list
                 pcols.append(f"p{t.index}")
         new_state = state.selectExpr(*fixed, *pcols, *[f"0 AS n{t.index}" for t in trials])
         rnd += 1
-        if checkpoint_every and rnd % checkpoint_every == 0:
+        if checkpoint_every and rnd % checkpoint_every == 0 and (can_checkpoint or own_scratch):
             # Written while the previous state is still cached; later passes
             # read the written copy, whose plan is a plain scan.
             if can_checkpoint:
                 state = new_state.checkpoint(eager=True)
-            elif own_scratch:
+            else:
                 path = f"{own_scratch}/round-{rnd:05d}"
                 new_state.write.parquet(path)
                 state = spark.read.parquet(path)

@@ -110,6 +110,11 @@ PATIENT_COUNTS: dict[str, str] = {
 COUNT_COLUMNS = list(PATIENT_COUNTS.values())
 
 
+def time_without_zone(moment) -> Column:
+    """A moment as written, whatever the time zones of Python and the session."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
 def patient_facts(tables: dict[str, DataFrame], before=None) -> list[Fact]:
     """The five activity tables as count specifications. With ``before`` (a
     timestamp), only rows whose event times are all earlier count."""
@@ -119,7 +124,7 @@ def patient_facts(tables: dict[str, DataFrame], before=None) -> list[Fact]:
         cond = None
         if before is not None:
             for c in EVENT_TIME[name]:
-                term = F.col(c) < F.lit(before)
+                term = F.col(c) < time_without_zone(before)
                 cond = term if cond is None else (cond & term)
         facts.append(Fact(df, PATIENT_KEY[name], count, name, cond))
     return facts
@@ -140,39 +145,30 @@ def patient_features_asof(tables: dict[str, DataFrame], cutoff) -> DataFrame:
     feats = entity_count_features(
         tables["patients"], "Id", patient_facts(tables, before=cutoff), PATIENT_ATTRIBUTES, output_key="PatientId"
     )
-    return feats.withColumn("as_of", F.lit(cutoff).cast("timestamp_ntz"))
-
-
-# The same prepared table as one SQL statement over views named after the raw
-# tables: one count per activity table, then left joins to the patients.
-PATIENT_COUNT_FEATURES_SQL = """
-WITH claim_counts AS (
-    SELECT PatientId AS key, COUNT(*) AS n FROM claims WHERE PatientId IS NOT NULL GROUP BY PatientId
-), immunization_counts AS (
-    SELECT Patient AS key, COUNT(*) AS n FROM immunizations WHERE Patient IS NOT NULL GROUP BY Patient
-), encounter_counts AS (
-    SELECT Patient AS key, COUNT(*) AS n FROM encounters WHERE Patient IS NOT NULL GROUP BY Patient
-), medication_counts AS (
-    SELECT Patient AS key, COUNT(*) AS n FROM medications WHERE Patient IS NOT NULL GROUP BY Patient
-), procedure_counts AS (
-    SELECT Patient AS key, COUNT(*) AS n FROM procedures WHERE Patient IS NOT NULL GROUP BY Patient
-)
-SELECT
-    pa.Id AS PatientId,
-    pa.BirthDate, pa.DeathDate, pa.Marital, pa.Race, pa.Ethnicity, pa.Gender, pa.Zip,
-    pa.Healthcare_Expenses, pa.Healthcare_Coverage,
-    CAST(COALESCE(c.n, 0) AS BIGINT) AS ClaimCount,
-    CAST(COALESCE(i.n, 0) AS BIGINT) AS ImmunizationCount,
-    CAST(COALESCE(e.n, 0) AS BIGINT) AS EncounterCount,
-    CAST(COALESCE(m.n, 0) AS BIGINT) AS MedicationCount,
-    CAST(COALESCE(p.n, 0) AS BIGINT) AS ProcedureCount
-FROM patients pa
-LEFT JOIN claim_counts c ON c.key = pa.Id
-LEFT JOIN immunization_counts i ON i.key = pa.Id
-LEFT JOIN encounter_counts e ON e.key = pa.Id
-LEFT JOIN medication_counts m ON m.key = pa.Id
-LEFT JOIN procedure_counts p ON p.key = pa.Id
-"""
+    return feats.withColumn("as_of", time_without_zone(cutoff))
+
+
+def patient_counts_sql(before: str | None = None) -> str:
+    """The prepared patient table as a SQL statement over views named after the
+    raw tables. With ``before`` (a timestamp as text), only earlier activity
+    counts and ``as_of`` is added."""
+    rows, sums = [], []
+    for table, count in PATIENT_COUNTS.items():
+        limits = [f"{c} < TIMESTAMP '{before}'" for c in EVENT_TIME[table]] if before else []
+        where = " AND ".join([f"{PATIENT_KEY[table]} IS NOT NULL", *limits])
+        rows.append(f"SELECT {PATIENT_KEY[table]} AS patient, '{table}' AS activity FROM {table} WHERE {where}")
+        sums.append(f"COUNT(*) FILTER (WHERE activity = '{table}') AS {count}")
+    columns = ["Id AS PatientId", *PATIENT_ATTRIBUTES, *(f"COALESCE({c}, 0) AS {c}" for c in COUNT_COLUMNS)]
+    if before:
+        columns.append(f"TIMESTAMP '{before}' AS as_of")
+    return (
+        f"WITH activities AS ({' UNION ALL '.join(rows)}), "
+        f"totals AS (SELECT patient, {', '.join(sums)} FROM activities GROUP BY patient) "
+        f"SELECT {', '.join(columns)} FROM patients LEFT JOIN totals ON patient = Id"
+    )
+
+
+PATIENT_COUNT_FEATURES_SQL = patient_counts_sql()
 
 
 # ---------------------------------------------------------------- encounters

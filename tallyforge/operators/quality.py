@@ -55,31 +55,20 @@ def orphan_fact_rows(tables: dict[str, DataFrame], names=FACT_TABLES) -> DataFra
     )
 
 
-# Orphan key sets up to this many values are broadcast to the activity scan.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
-def unattributed_rows(tables: dict[str, DataFrame], fact: str, orphan_keys: DataFrame | None = None,
-                      n_unknown: int | None = None) -> DataFrame:
+def unattributed_rows(tables: dict[str, DataFrame], fact: str, orphan_keys: DataFrame | None = None) -> DataFrame:
     """The full rows of one activity table whose patient key is null or
     matches no patient, for a quarantine table.
 
     The keys that match no patient are found on the per-key counts (small),
-    then the activity rows are filtered against them. When that key set is
-    proven small it is broadcast, so the activity table is scanned once
-    without a shuffle; otherwise a semi join on the key is used (adaptive
-    execution splits a skewed key). ``n_unknown`` is the size of that key
-    set when the caller already knows it."""
+    then the activity rows are filtered against them. Spark
+    chooses the join by the size it measures, and splits a skewed key."""
     df = tables[fact]
     key = PATIENT_KEY[fact]
     if orphan_keys is None:
         orphan_keys = orphan_fact_rows(tables, (fact,))
     unknown = orphan_keys.where((F.col("fact_table") == fact) & F.col("patient_key").isNotNull()).select(
         F.col("patient_key").alias("_orphan"))
-    if n_unknown is None:
-        n_unknown = unknown.count()
-    unknown_side = F.broadcast(unknown) if n_unknown <= BROADCAST_KEY_LIMIT else unknown
-    matched_unknown = df.join(unknown_side, df[key] == unknown_side["_orphan"], "left_semi")
+    matched_unknown = df.join(unknown, df[key] == unknown["_orphan"], "left_semi")
     return df.where(F.col(key).isNull()).unionByName(matched_unknown)
 
 

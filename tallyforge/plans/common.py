@@ -3,6 +3,8 @@ raw tables are read."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.sources.raw import RAW_TABLES, read_parquet_tables
@@ -10,10 +12,13 @@ from tallyforge.sources.warehouse import Warehouse
 
 
 def default_warehouse(spark: SparkSession) -> Warehouse:
-    """The table store under the session's warehouse folder
-    (``spark.sql.warehouse.dir``), which a cluster points at shared storage."""
+    """A new table store under the session's warehouse folder
+    (``spark.sql.warehouse.dir``), which a cluster points at shared storage.
+
+    Each job that names no store gets its own, so the runs and versions of one
+    job never mix with another's."""
     root = spark.conf.get("spark.sql.warehouse.dir")
-    return Warehouse(spark, f"{root.rstrip('/')}/tallyforge")
+    return Warehouse(spark, f"{root.rstrip('/')}/tallyforge/{uuid.uuid4().hex}")
 
 
 def warehouse_for(spark: SparkSession, warehouse: Warehouse | str | None) -> Warehouse:

@@ -24,8 +24,7 @@ def patient_count_features(spark: SparkSession, source_dir: str, warehouse=None)
 
 def patient_count_features_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """The prepared patient table from its SQL statement, run by Spark over
-    temporary views of the raw tables (the same plan shape as the DataFrame
-    job: counts per key first, then left joins)."""
+    temporary views of the raw tables."""
     for name, df in raw_tables(spark, source_dir).items():
         df.createOrReplaceTempView(name)
     return spark.sql(feat.PATIENT_COUNT_FEATURES_SQL)
@@ -46,28 +45,7 @@ def encounter_count_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 PATIENT_COUNT_FEATURES_SQL = feat.PATIENT_COUNT_FEATURES_SQL
 
-PATIENT_FEATURES_ASOF_SQL = """
-WITH cut AS (SELECT TIMESTAMP '2024-01-01 00:00:00' AS t),
-claim_counts AS (SELECT PatientId AS key, COUNT(*) AS n FROM claims, cut
-                 WHERE PatientId IS NOT NULL AND ServiceDate < cut.t AND LoadedAt < cut.t GROUP BY 1),
-immunization_counts AS (SELECT Patient AS key, COUNT(*) AS n FROM immunizations, cut
-                        WHERE Patient IS NOT NULL AND Date < cut.t GROUP BY 1),
-encounter_counts AS (SELECT Patient AS key, COUNT(*) AS n FROM encounters, cut
-                     WHERE Patient IS NOT NULL AND Start < cut.t GROUP BY 1),
-medication_counts AS (SELECT Patient AS key, COUNT(*) AS n FROM medications, cut
-                      WHERE Patient IS NOT NULL AND Start < cut.t GROUP BY 1),
-procedure_counts AS (SELECT Patient AS key, COUNT(*) AS n FROM procedures, cut
-                     WHERE Patient IS NOT NULL AND Start < cut.t GROUP BY 1)
-SELECT pa.Id AS PatientId, pa.BirthDate, pa.DeathDate, pa.Marital, pa.Race, pa.Ethnicity, pa.Gender, pa.Zip,
-       pa.Healthcare_Expenses, pa.Healthcare_Coverage,
-       CAST(COALESCE(c.n, 0) AS BIGINT) AS ClaimCount, CAST(COALESCE(i.n, 0) AS BIGINT) AS ImmunizationCount,
-       CAST(COALESCE(e.n, 0) AS BIGINT) AS EncounterCount, CAST(COALESCE(m.n, 0) AS BIGINT) AS MedicationCount,
-       CAST(COALESCE(p.n, 0) AS BIGINT) AS ProcedureCount, TIMESTAMP '2024-01-01 00:00:00' AS as_of
-FROM patients pa
-LEFT JOIN claim_counts c ON c.key = pa.Id LEFT JOIN immunization_counts i ON i.key = pa.Id
-LEFT JOIN encounter_counts e ON e.key = pa.Id LEFT JOIN medication_counts m ON m.key = pa.Id
-LEFT JOIN procedure_counts p ON p.key = pa.Id
-"""
+PATIENT_FEATURES_ASOF_SQL = feat.patient_counts_sql("2024-01-01 00:00:00")
 
 ENCOUNTER_COUNT_FEATURES_SQL = """
 WITH visits AS (SELECT DISTINCT Id, Patient, Start, EncounterClass FROM encounters),

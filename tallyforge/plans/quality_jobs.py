@@ -21,12 +21,10 @@ def orphan_fact_rows(spark: SparkSession, source_dir: str, warehouse=None) -> Da
     (``<table>_quarantine``)."""
     wh = warehouse_for(spark, warehouse)
     tables = raw_tables(spark, source_dir)
-    report = q.orphan_fact_rows(tables)
-    # Sizes of the unknown-key sets, for all tables in one aggregate.
-    sizes = {r["fact_table"]: r["n"] for r in
-             report.where("patient_key IS NOT NULL").groupBy("fact_table").count().withColumnRenamed("count", "n").collect()}
+    wh.overwrite("orphan_keys", q.orphan_fact_rows(tables))
+    report = wh.read("orphan_keys")
     for fact in FACT_TABLES:
-        wh.overwrite(f"{fact}_quarantine", q.unattributed_rows(tables, fact, n_unknown=sizes.get(fact, 0)))
+        wh.overwrite(f"{fact}_quarantine", q.unattributed_rows(tables, fact, report))
     return report
 
 

@@ -113,8 +113,8 @@ def approx_label_quantiles(spark: SparkSession, source_dir: str, warehouse=None)
 def feature_quantile_bins(spark: SparkSession, source_dir: str, max_bins: int = bst.MAX_BINS) -> DataFrame:
     """Bin upper bounds of each count feature for histogram boosting."""
     prepared = feat.patient_count_features(raw_tables(spark, source_dir))
-    bounds = bst.feature_bin_bounds(prepared, pm.FEATURES, max_bins)
-    rows = [(f, i + 1, float(b)) for f in pm.FEATURES for i, b in enumerate(bounds[f])]
+    bounds = bst.numbered_bin_bounds(prepared, pm.FEATURES, max_bins)
+    rows = [(f, i, b) for f in pm.FEATURES for b, i in bounds[f].items()]
     return spark.createDataFrame(rows, "feature string, bin int, upper_bound double")
 
 

@@ -92,19 +92,19 @@ def quarantine_late_claims(stream: DataFrame, wh: Warehouse, checkpoint: str, ma
     _run(stream, batch, checkpoint)
 
 
-# ---------------------------------------------------------------- claim upsert
+def _settle(wh: Warehouse, table: str, merged) -> None:
+    """Leave a table merged when its stream ends, so that an ordinary read has one row per key."""
+    if wh.appends_since_full(table):
+        last = max(int(t[1:]) for t in wh.tags(table) if t[:1] in ("b", "c") and t[1:].isdigit())
+        wh.overwrite(table, merged(wh, table), _compaction_tag(last))
 
-# Key sets up to this many values are broadcast when merging on read.
-BROADCAST_KEY_LIMIT = 1_000_000
 
+# ---------------------------------------------------------------- claim upsert
 
 def _split_by_keys(base: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """``(untouched, touched)`` rows of ``base`` against a key set, which is
-    broadcast when it is proven small."""
-    n = keys.count()
-    side = F.broadcast(keys) if n <= BROADCAST_KEY_LIMIT else keys
+    """``(untouched, touched)`` rows of ``base`` against a key set."""
     cols = base.columns
-    return base.join(side, key, "left_anti").select(*cols), base.join(side, key, "left_semi").select(*cols)
+    return base.join(keys, key, "left_anti").select(*cols), base.join(keys, key, "left_semi").select(*cols)
 
 
 def current_claims(wh: Warehouse, table: str = "current_claims") -> DataFrame:
@@ -139,9 +139,9 @@ def upsert_current_claims(stream: DataFrame, wh: Warehouse, checkpoint: str, tab
         wh.append(table, claims_latest_version(df), _tag(batch_id))
         if wh.appends_since_full(table) >= compact_every:
             wh.overwrite(table, current_claims(wh, table), _compaction_tag(batch_id))
-            wh.vacuum(table)
 
     _run(stream, batch, checkpoint)
+    _settle(wh, table, current_claims)
 
 
 # ---------------------------------------------------------------- running counts
@@ -238,6 +238,6 @@ def upsert_patient_features(streams: dict[str, DataFrame], patients: DataFrame,
         wh.append(table, delta.select(*FEATURE_COUNTS, "PatientId"), _tag(batch_id))
         if wh.appends_since_full(table) >= compact_every:
             wh.overwrite(table, patient_features(wh, table), _compaction_tag(batch_id))
-            wh.vacuum(table)
 
     _run(union, batch, checkpoint)
+    _settle(wh, table, patient_features)
