@@ -56,8 +56,9 @@ class ToxicityModel:
         """Logit of every window, its text, and the inputs that made it."""
         text, index = windows(words)
         table, row = self.inputs(words)
-        rows = np.concatenate([row, [len(table) - 1]])[index]
-        return _forward(self.weights, table, rows, learn=False)[0], text, table, rows
+        rows = np.concatenate([row, [len(table) - 1]]).astype(np.int32)[index]
+        parts = [_forward(self.weights, table, rows[i : i + 2048], learn=False)[0] for i in range(0, len(rows), 2048)]
+        return np.concatenate([*parts, np.zeros(0, np.float32)]), text, table, rows
 
     def scores(self, words: Words) -> np.ndarray:
         """Score from 0 to 1 for each text; one without words gets the share of toxic training texts."""

@@ -97,7 +97,14 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         codes = _CODES[_LOWER] if self.lower else _CODES
-        return span_hashes(codes[self.data], self.starts, self.ends)
+        out, at = np.zeros(len(self.starts), np.uint64), 0
+        while at < len(out):  # in pieces, so that a very long text needs no more memory than others
+            low = self.starts[at]
+            end = max(at + 1, int(np.searchsorted(self.ends, low + SLICE_BYTES, "right")))
+            part = codes[self.data[low : self.ends[end - 1]]]
+            out[at:end] = span_hashes(part, self.starts[at:end] - low, self.ends[at:end] - low)
+            at = end
+        return out
 
     def windows(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words from each word on; see :meth:`whole`."""
