@@ -183,6 +183,20 @@ def _batch_metrics(df: DataFrame, label: str, fits: list[tuple[int, FitResult]],
     return long.groupBy("trial", "split").agg(*metric_columns(F.col("label"), F.col("prediction")))
 
 
+def _fit_trials(data: DataFrame, features: list[str], label: str, settings: list[BoostSettings], split_col: str,
+                scratch_dir: str) -> list[FitResult]:
+    """Fit all trials together; if that fails, each alone, so that only trials
+    whose own settings or data fail are marked. Errors of the cluster are raised:
+    a resumed search then fits these trials again."""
+    try:
+        return fit_boosted_trees(data, features, label, settings, split_col=split_col, scratch_dir=scratch_dir)
+    except (ValueError, ArithmeticError, LookupError) as exc:
+        if len(settings) > 1:
+            return [_fit_trials(data, features, label, [s], split_col, scratch_dir)[0] for s in settings]
+        log.warning("fit failed for %s: %s", settings[0], exc)
+        return [FitResult(settings[0], None, error=str(exc))]
+
+
 def hyperparameter_search(
     df: DataFrame,
     registry: Registry,
@@ -239,12 +253,7 @@ def hyperparameter_search(
                                                        None if r["max_leaves"] is None else int(r["max_leaves"]))
                         for r in proposals.collect()}
             order = sorted(settings)
-            try:
-                fits = fit_boosted_trees(data, features, label, [settings[i] for i in order], split_col=split_col,
-                                         scratch_dir=f"{registry.wh.root}/_scratch")
-            except Exception as exc:  # a failed fit is logged as failed runs
-                log.warning("fit failed for trials %s: %s", order, exc)
-                fits = [FitResult(settings[i], None, error=str(exc)) for i in order]
+            fits = _fit_trials(data, features, label, [settings[i] for i in order], split_col, f"{registry.wh.root}/_scratch")
             run_ids = {i: uuid.uuid4().hex for i in order}
             ok = [(i, f) for i, f in zip(order, fits) if f.error is None]
             metric_rows, losses = [], {}

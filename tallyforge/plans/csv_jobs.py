@@ -3,12 +3,15 @@ the whole training job."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators import registry as reg
 from tallyforge.operators import search as srch
 from tallyforge.plans import patient_model as pm
+from tallyforge.plans import scoring_jobs as sj
 from tallyforge.plans.common import warehouse_for
 from tallyforge.plans.training_jobs import register_highest_test_rmse, registered_row
 from tallyforge.sources.csv import infer_csv_types, ingest_csv_tables
@@ -22,6 +25,38 @@ def ingest_raw_tables(spark: SparkSession, csv_root: str, warehouse=None, names=
     return ingest_csv_tables(spark, warehouse_for(spark, warehouse), csv_root, list(names), RAW_SCHEMAS)
 
 
+def ingest_undeclared_tables(spark: SparkSession, csv_root: str, names, warehouse=None) -> DataFrame:
+    """Load each ``<csv_root>/<name>.csv`` into table ``<name>`` with types taken
+    from its values; returns one row per column with its type and how many rows
+    and distinct values it has. Each column is counted from a scan of itself."""
+    wh = warehouse_for(spark, warehouse)
+    ingest_csv_tables(spark, wh, csv_root, list(names))
+    columns = []
+    for name in names:
+        table = wh.read(name)
+        for i, field in enumerate(table.schema):
+            value = F.col(f"`{field.name}`")
+            columns.append(table.agg(
+                F.lit(name).alias("table_name"), F.lit(i).alias("position"), F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString().removesuffix("_ntz")).alias("column_type"), F.count("*").alias("row_count"),
+                F.count(value).alias("filled_rows"), F.count_distinct(value).alias("distinct_values")))
+    return reduce(DataFrame.unionByName, columns)
+
+
+def refresh_and_score_named_tables(spark: SparkSession, csv_root: str, warehouse=None, model_name: str = pm.MODEL_NAME) -> DataFrame:
+    """The regular refresh: load the raw tables, rebuild the prepared and the
+    feature table, and score with the newest registered model. Returns name, rows
+    and columns of all nine tables, read by name as a SQL user would."""
+    wh = warehouse_for(spark, warehouse)
+    ingest_raw_tables(spark, csv_root, wh)
+    pm.publish_features(wh, pm.build_prepared(spark, _tables_from_warehouse(wh), wh))
+    sj.score_latest_model(wh, model_name)
+    named = {n: spark.table(n) for n in (*RAW_TABLES, pm.PREPARED_TABLE, pm.FEATURE_TABLE, sj.PREDICTIONS_TABLE)}
+    return reduce(DataFrame.unionByName, [
+        t.agg(F.lit(n).alias("table_name"), F.count("*").alias("row_count"), F.array(*map(F.lit, t.columns)).alias("column_names"))
+        for n, t in named.items()])
+
+
 def csv_type_inference(spark: SparkSession, csv_root: str, names=("patients", "encounters", "claims")) -> DataFrame:
     """Inferred type per column of each ``<name>.csv``."""
     return infer_csv_types(spark, {f"{n}.csv": f"{csv_root.rstrip('/')}/{n}.csv" for n in names})

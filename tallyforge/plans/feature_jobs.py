@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators import features as feat
 from tallyforge.plans.common import raw_tables, warehouse_for
+from tallyforge.sources.raw import RAW_TABLES
 
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1)
 
@@ -27,7 +28,10 @@ def patient_count_features_sql(spark: SparkSession, source_dir: str) -> DataFram
     temporary views of the raw tables."""
     for name, df in raw_tables(spark, source_dir).items():
         df.createOrReplaceTempView(name)
-    return spark.sql(feat.PATIENT_COUNT_FEATURES_SQL)
+    prepared = spark.sql(feat.PATIENT_COUNT_FEATURES_SQL)
+    for name in RAW_TABLES:  # the views would hide tables of the same names
+        spark.catalog.dropTempView(name)
+    return prepared
 
 
 def patient_features_asof(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.metrics import regression_metrics
 from tallyforge.functions.trees import TreeModel, feature_importance, score
 from tallyforge.operators import feature_tables as ft
+from tallyforge.operators.drift import score_drift
 from tallyforge.operators.registry import Registry
 from tallyforge.plans import patient_model as pm
 from tallyforge.sources.warehouse import Warehouse
@@ -77,6 +78,13 @@ def compare_versions(wh: Warehouse, rows: DataFrame, model_name: str = pm.MODEL_
                               names=["example_count", "root_mean_squared_error", "mean_absolute_error"])
 
 
+def score_drift_by_version(wh: Warehouse, rows: DataFrame, model_name: str = pm.MODEL_NAME) -> DataFrame:
+    """How each registered version shifts the predictions of the one before it."""
+    registry = Registry(wh)
+    versions = registry.table("model_versions").where(F.col("name") == model_name).select("version").distinct().collect()
+    return score_drift(rows, {v: registry.load_registered(model_name, v)[1] for (v,) in versions})
+
+
 def error_by_segment(rows: DataFrame, model: TreeModel, by=("Gender", "Race"), label: str = pm.LABEL) -> DataFrame:
     """Error metrics per segment; null is a segment of its own."""
     return regression_metrics(score(rows, model), label, "prediction", by=list(by),

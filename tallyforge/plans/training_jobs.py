@@ -299,6 +299,32 @@ def train_from_feature_table(wh: Warehouse, patients: DataFrame, experiment_name
     return registered_row(registry, registered)
 
 
+def retrain_and_promote_if_better(spark: SparkSession, source_dir: str, warehouse, n_trials: int = 32, seed: int = pm.SEED,
+                                  experiment: str = pm.EXPERIMENT, model_name: str = pm.MODEL_NAME) -> DataFrame:
+    """Search on current data, and register the search's best run on validation
+    rows only if its error on test rows is below that of the version in use."""
+    wh, df = _split_training_set(spark, source_dir, warehouse, seed)
+    registry = reg.Registry(wh)
+    version, current = registry.load_registered(model_name)
+    result = srch.hyperparameter_search(df, registry, pm.FEATURES, pm.LABEL, pm.KEY, experiment, n_trials, seed)
+    best = reg.best_runs(registry.table("runs"), registry.table("run_metrics"), experiment, search_id=result.search_id)
+    run_id = next((r["run_id"] for r in best.select("run_id").collect()), None)
+
+    def test_rmse(model) -> float | None:
+        scored = score(df.where("split = 'test'"), model)
+        found = regression_metrics(scored, pm.LABEL, "prediction", names=["root_mean_squared_error"]).first()
+        return found["root_mean_squared_error"]
+
+    before = test_rmse(current)
+    after = None if run_id is None else test_rmse(registry.load_model(run_id))
+    promoted = before is not None and after is not None and after < before
+    if promoted:
+        registry.register(model_name, run_id)
+    row = (version, before, run_id, after, promoted, registry.resolve(model_name)[0])
+    return spark.createDataFrame([row], "current_version int, current_test_rmse double, candidate_run_id string, "
+                                        "candidate_test_rmse double, promoted boolean, newest_version int")
+
+
 def tpe_propose(spark: SparkSession, source_dir: str, warehouse=None, n_startup: int = 8, n_proposals: int = 4,
                 seed: int = pm.SEED) -> DataFrame:
     """Fit ``n_startup`` random trials, then propose the next settings from

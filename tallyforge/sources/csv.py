@@ -8,8 +8,6 @@ the cost of one task per file.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,9 +46,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def ingest_csv_tables(spark: SparkSession, wh: Warehouse, csv_root: str, names: list[str] | str,
-                      schemas: dict[str, str | StructType], multiline: bool = False) -> DataFrame:
+                      schemas: dict[str, str | StructType] | None = None, multiline: bool = False) -> DataFrame:
     """Load ``<csv_root>/<name>.csv`` into table ``<name>`` for each name,
-    replacing its contents. Names must be plain identifiers. A table whose
+    replacing its contents. Without ``schemas``, column types come from the
+    values. Names must be plain identifiers. A table whose
     file is missing or unreadable fails without touching its old contents;
     the others still load. Returns ``(table_name, row_count)``; raises after
     loading the rest if any table failed."""
@@ -61,7 +60,7 @@ def ingest_csv_tables(spark: SparkSession, wh: Warehouse, csv_root: str, names:
     for n in names:
         path = f"{csv_root.rstrip('/')}/{n}.csv"
         try:
-            df = read_csv(spark, path, schemas[n], multiline)
+            df = read_undeclared_csv(spark, path) if schemas is None else read_csv(spark, path, schemas[n], multiline)
             wh.overwrite(n, df)
             done.append((n, wh.read(n).count()))
         except Exception as exc:
@@ -80,42 +79,42 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
 
 
+def column_types(text: DataFrame) -> list[tuple[str, str]]:
+    """Each column with the narrowest of int, bigint, double, date, timestamp
+    that every non-empty value fits, else string (also for an all-empty
+    column), from one aggregate over all rows."""
+    aggs = []
+    for i, c in enumerate(text.columns):
+        v = F.col(f"`{c}`")
+        present = v.isNotNull() & (v != "")
+        checks = {
+            "n": present,
+            "int": v.rlike(_INT) & F.expr(f"try_cast(`{c}` AS INT)").isNotNull(),
+            "bigint": v.rlike(_INT) & F.expr(f"try_cast(`{c}` AS BIGINT)").isNotNull(),
+            "double": v.rlike(_DECIMAL),
+            "date": v.rlike(_DATE) & F.expr(f"try_to_date(`{c}`, 'yyyy-MM-dd')").isNotNull(),
+            "datetime": v.rlike(_DATETIME) & F.expr(f"try_to_timestamp(`{c}`)").isNotNull(),
+        }
+        aggs += [F.count_if(present & cond).alias(f"{k}_{i}") for k, cond in checks.items()]
+    row, found = text.agg(*aggs).first(), []
+    for i, c in enumerate(text.columns):
+        n = row[f"n_{i}"]
+        kind = next((k for k in ("int", "bigint", "double", "date") if n and row[f"{k}_{i}"] == n), "string")
+        if kind == "string" and n and row[f"date_{i}"] + row[f"datetime_{i}"] == n:
+            kind = "timestamp"
+        found.append((c, kind))
+    return found
+
+
 def infer_csv_types(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """One row per (file, column): the narrowest of int, bigint, double,
-    date, timestamp that every non-empty value fits, else string (also for
-    an all-empty column). One aggregate pass per file."""
-    parts = []
-    for file_name, path in files.items():
-        text = read_csv(spark, path)
-        aggs = []
-        for i, c in enumerate(text.columns):
-            v = F.col(f"`{c}`")
-            present = v.isNotNull() & (v != "")
-            checks = {
-                "n": present,
-                "int": v.rlike(_INT) & F.expr(f"try_cast(`{c}` AS INT)").isNotNull(),
-                "bigint": v.rlike(_INT) & F.expr(f"try_cast(`{c}` AS BIGINT)").isNotNull(),
-                "double": v.rlike(_DECIMAL),
-                "date": v.rlike(_DATE) & F.expr(f"try_to_date(`{c}`, 'yyyy-MM-dd')").isNotNull(),
-                "datetime": v.rlike(_DATETIME) & F.expr(f"try_to_timestamp(`{c}`)").isNotNull(),
-            }
-            aggs += [F.count_if(present & cond).alias(f"{k}_{i}") for k, cond in checks.items()]
-        row = text.agg(*aggs).first()
-        rows = []
-        for i, c in enumerate(text.columns):
-            n = row[f"n_{i}"]
-            kind = "string"
-            if n:
-                if row[f"int_{i}"] == n:
-                    kind = "int"
-                elif row[f"bigint_{i}"] == n:
-                    kind = "bigint"
-                elif row[f"double_{i}"] == n:
-                    kind = "double"
-                elif row[f"date_{i}"] == n:
-                    kind = "date"
-                elif row[f"date_{i}"] + row[f"datetime_{i}"] == n and row[f"datetime_{i}"] > 0:
-                    kind = "timestamp"
-            rows.append((file_name, c, kind))
-        parts.append(spark.createDataFrame(rows, "file_name string, column_name string, inferred_type string"))
-    return reduce(DataFrame.unionByName, parts)
+    """``(file_name, column_name, inferred_type)`` for each column of each file."""
+    rows = [(name, *column) for name, path in files.items() for column in column_types(read_csv(spark, path))]
+    return spark.createDataFrame(rows, "file_name string, column_name string, inferred_type string")
+
+
+def read_undeclared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file of unknown columns, typed by its values. Quoted text may
+    hold line breaks; empty fields are nulls; times have no zone."""
+    text = read_csv(spark, path, multiline=True)
+    types = [(c, "timestamp_ntz" if kind == "timestamp" else kind) for c, kind in column_types(text)]
+    return text.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).cast(kind).alias(c) for c, kind in types])

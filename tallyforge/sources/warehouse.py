@@ -1,16 +1,14 @@
-"""Named Parquet tables with atomic replace, idempotent appends and
-per-bucket upserts, on any Hadoop-compatible filesystem.
+"""Named Parquet tables with atomic replace and idempotent appends, on any
+Hadoop-compatible filesystem. SQL finds a replaced table by its bare name.
 
 Plain Parquet has no transactions, so every write goes to a fresh folder
 and becomes visible only when Spark's job commit drops ``_SUCCESS`` in it.
 A table folder holds one sub-folder per write, named
 ``<sequence>.<operation>.<tag>``:
 
-* ``full``    - the complete contents; older writes stop counting.
-* ``append``  - rows added to the contents so far.
-* ``buckets`` - for bucketed tables: replaces the contents of the buckets it
-                holds (``bucket=<k>`` sub-folders), leaving the others.
-* ``drop``    - the table reads as absent until the next ``full`` write.
+* ``full``   - the complete contents; older writes stop counting.
+* ``append`` - rows added to the contents so far.
+* ``drop``   - the table reads as absent until the next ``full`` write.
 
 A reader resolves the newest complete ``full`` write plus what follows it;
 ``read_parts`` returns the two separately for tables merged on read.
@@ -27,6 +25,7 @@ per table at a time is assumed.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from dataclasses import dataclass
@@ -36,9 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-_WRITE_DIR = re.compile(r"^(\d{12})\.(full|append|buckets|drop)\.([A-Za-z0-9_\-]+)$")
+_WRITE_DIR = re.compile(r"^(\d{12})\.(full|append|drop)\.([A-Za-z0-9_\-]+)$")
 _DEFINITION_FILE = re.compile(r"^_table(?:\.(\d{12}))?\.json$")
-BUCKET_COLUMN = "bucket"
+log = logging.getLogger(__name__)
 
 
 def check_identifier(name: str) -> str:
@@ -50,13 +49,11 @@ def check_identifier(name: str) -> str:
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """What a table is declared as: schema, keys, description and layout."""
+    """What a table is declared as: schema, keys and description."""
 
     schema: StructType
     primary_keys: tuple[str, ...] = ()
     description: str = ""
-    buckets: int = 0
-    bucket_keys: tuple[str, ...] = ()
 
     def to_json(self) -> str:
         return json.dumps(
@@ -64,8 +61,6 @@ class TableDefinition:
                 "schema": json.loads(self.schema.json()),
                 "primary_keys": list(self.primary_keys),
                 "description": self.description,
-                "buckets": self.buckets,
-                "bucket_keys": list(self.bucket_keys),
             },
             sort_keys=True,
         )
@@ -77,15 +72,12 @@ class TableDefinition:
             schema=StructType.fromJson(raw["schema"]),
             primary_keys=tuple(raw.get("primary_keys", ())),
             description=raw.get("description", ""),
-            buckets=int(raw.get("buckets", 0)),
-            bucket_keys=tuple(raw.get("bucket_keys", ())),
         )
 
     def same_as(self, other: "TableDefinition") -> bool:
         def shape(d: TableDefinition):
             fields = [(f.name.lower(), f.dataType.simpleString()) for f in d.schema.fields]
-            return (fields, [k.lower() for k in d.primary_keys], d.description, d.buckets,
-                    [k.lower() for k in d.bucket_keys])
+            return fields, [k.lower() for k in d.primary_keys], d.description
 
         return shape(self) == shape(other)
 
@@ -157,15 +149,6 @@ class Warehouse:
             found.append(_Write(int(m.group(1)), m.group(2), m.group(3), path, bool(done_fs.exists(done))))
         return sorted(found, key=lambda w: w.seq)
 
-    def _bucket_dirs(self, path: str) -> dict[int, str]:
-        fs, p = self._fs(path)
-        dirs = {}
-        for status in fs.listStatus(p):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith(f"{BUCKET_COLUMN}="):
-                dirs[int(leaf.split("=", 1)[1])] = f"{path}/{leaf}"
-        return dirs
-
     def _next_path(self, name: str, op: str, tag: str | None) -> str:
         writes = self._writes(name)
         used = [w.seq for w in writes]
@@ -231,33 +214,12 @@ class Warehouse:
 
     # ------------------------------------------------------------ reading
     def _resolve(self, name: str) -> list[str] | None:
-        writes = [w for w in self._writes(name) if w.complete]
-        base = None
-        for i, w in enumerate(writes):
-            if w.op in ("full", "drop"):
-                base = i
-        if base is None:
-            appends = [w.path for w in writes if w.op == "append"]
-            if not appends and not [w for w in writes if w.op == "buckets"]:
-                return None
-            start, paths, buckets = 0, [], {}
-        else:
-            if writes[base].op == "drop" and base == len(writes) - 1:
-                return None
-            start = base + 1
-            paths, buckets = [], {}
-            if writes[base].op == "full":
-                defn = self.definition(name)
-                if defn and defn.buckets:
-                    buckets = self._bucket_dirs(writes[base].path)
-                else:
-                    paths.append(writes[base].path)
-        for w in writes[start:]:
-            if w.op == "append":
-                paths.append(w.path)
-            elif w.op == "buckets":
-                buckets.update(self._bucket_dirs(w.path))
-        return paths + [buckets[k] for k in sorted(buckets)]
+        """Paths of the current contents; None if the table is absent."""
+        done = [w for w in self._writes(name) if w.complete]
+        if not done or done[-1].op == "drop":
+            return None
+        base, appended = self._parts(name)
+        return base + appended
 
     def _parts(self, name: str) -> tuple[list[str], list[str]]:
         """Paths of the newest complete full write and of the appends after it."""
@@ -327,10 +289,6 @@ class Warehouse:
             cols.append(F.col(f"`{src.name}`").alias(f.name))
         return df.select(*cols)
 
-    def _with_bucket(self, defn: TableDefinition, df: DataFrame) -> DataFrame:
-        keys = [F.col(k) for k in defn.bucket_keys]
-        return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(defn.buckets)).cast("int"))
-
     def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Replace the whole contents. The old contents stay readable until the
         new write commits. A table declared with primary keys keeps its
@@ -339,15 +297,32 @@ class Warehouse:
         path = self._next_path(name, "full", tag)
         if not defn.primary_keys and not _same_columns(defn.schema, df.schema):
             seq = int(path.rsplit("/", 1)[-1].split(".", 1)[0])
-            defn = TableDefinition(df.schema, (), defn.description, defn.buckets, defn.bucket_keys)
+            defn = TableDefinition(df.schema, (), defn.description)
             self._write_text_once(f"{self.table_path(name)}/_table.{seq:012d}.json", defn.to_json())
-        out = self._conform(defn, df)
-        if defn.buckets:
-            self._with_bucket(defn, out).write.partitionBy(BUCKET_COLUMN).parquet(path)
-        else:
-            out.write.parquet(path)
+        self._conform(defn, df).write.parquet(path)
+        self._name_in_catalog(name, path, defn.schema)
         return path
 
+    def _name_in_catalog(self, name: str, path: str, schema: StructType) -> None:
+        """Point the catalog's table ``name`` at the folder just written.
+
+        A table of that name whose rows the catalog itself keeps is somebody
+        else's and stays as it is. Appended rows join the named table with the
+        next overwrite."""
+        catalog = self.spark.catalog
+        full_name = f"`{catalog.currentDatabase()}`.`{name}`"
+        if catalog.tableExists(full_name):
+            if catalog.getTable(full_name).tableType != "EXTERNAL":
+                log.warning("the catalog has a table %s of its own; it does not show %s", name, path)
+                return
+            if [(f.name, f.dataType) for f in self.spark.table(full_name).schema] == [(f.name, f.dataType) for f in schema]:
+                location = path.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{location}'")
+                catalog.refreshTable(full_name)
+                return
+            self.spark.sql(f"DROP TABLE {full_name}")  # only the name: the rows are outside the catalog
+        catalog.createTable(full_name, path=path, source="parquet", schema=schema)
+
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> str | None:
         """Add rows. With a tag, a second append under the same tag is skipped."""
         if tag is not None and self.has_tag(name, tag):
@@ -357,32 +332,6 @@ class Warehouse:
         self._conform(defn, df).write.parquet(path)
         return path
 
-    def replace_buckets(self, name: str, df: DataFrame, tag: str | None = None) -> str | None:
-        """Replace the contents of exactly the buckets that ``df`` has rows in.
-        ``df`` must hold the complete new contents of those buckets."""
-        if tag is not None and self.has_tag(name, tag):
-            return None
-        defn = self.definition(name)
-        if defn is None or not defn.buckets:
-            raise ValueError(f"table {name} is not declared as bucketed")
-        path = self._next_path(name, "buckets", tag)
-        self._with_bucket(defn, self._conform(defn, df)).write.partitionBy(BUCKET_COLUMN).parquet(path)
-        return path
-
-    def bucket_of(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` with the bucket number its keys fall into."""
-        return self._with_bucket(self.definition(name), df)
-
-    def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
-        """The current rows of the listed buckets only."""
-        defn = self.definition(name)
-        paths = self._resolve(name) or []
-        wanted = {f"{BUCKET_COLUMN}={b}" for b in buckets}
-        chosen = [p for p in paths if p.rsplit("/", 1)[-1] in wanted]
-        if not chosen:
-            return self.spark.createDataFrame([], defn.schema)
-        return self.spark.read.schema(defn.schema).parquet(*chosen)
-
     def vacuum(self, name: str) -> int:
         """Remove write folders of ``name`` that this object created in this
         run and that a newer complete full write has superseded. Folders from

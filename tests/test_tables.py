@@ -4,8 +4,9 @@ from pyspark.sql.types import StructType
 
 from tallyforge.operators import feature_tables as ft
 from tallyforge.operators.registry import Registry, best_runs, latest_versions
+from tallyforge.plans.csv_jobs import ingest_undeclared_tables
 from tallyforge.sources.csv import infer_csv_types, ingest_csv_tables, read_csv, write_csv
-from tallyforge.sources.warehouse import TableDefinition
+from tallyforge.sources.warehouse import TableDefinition, Warehouse
 
 
 def test_overwrite_is_atomic_and_appends_are_idempotent(spark, wh):
@@ -25,17 +26,28 @@ def test_overwrite_is_atomic_and_appends_are_idempotent(spark, wh):
         wh.table_path("bad name; drop")
 
 
-def test_bucket_replace(spark, wh):
-    schema = StructType.fromDDL("k string, v bigint")
-    wh.define("kv", TableDefinition(schema, ("k",), "", 4, ("k",)))
-    wh.overwrite("kv", spark.createDataFrame([(f"k{i}", i) for i in range(20)], schema))
-    touched = spark.createDataFrame([("k3", 300)], schema)
-    buckets = [r["bucket"] for r in wh.bucket_of("kv", touched).select("bucket").distinct().collect()]
-    current = wh.read_buckets("kv", buckets)
-    new = current.where("k != 'k3'").unionByName(touched)
-    wh.replace_buckets("kv", new, "x1")
-    out = {r["k"]: r["v"] for r in wh.read("kv").collect()}
-    assert len(out) == 20 and out["k3"] == 300 and out["k4"] == 4
+def test_sql_finds_the_rows_last_written(spark, wh, scratch):
+    wh.overwrite("named_rows", spark.range(5))
+    assert spark.sql("select count(*) from named_rows").first()[0] == 5
+    wh.overwrite("named_rows", spark.range(3))
+    assert spark.sql("select count(*) from named_rows").first()[0] == 3
+    wh.overwrite("named_rows", spark.createDataFrame([("a", 1)], "k string, v int"))
+    assert spark.table("named_rows").collect() == [("a", 1)]
+    Warehouse(spark, f"{scratch}/other").overwrite("named_rows", spark.range(2))
+    assert spark.table("named_rows").count() == 2 and wh.read("named_rows").count() == 1
+
+
+def test_undeclared_csv_types(spark, wh, scratch):
+    # Made-up rows with a line break, a comma, quotes and blanks inside text.
+    rows = [(1, 'two\nlines, "quoted" ', None), (2, " x", 2.5), (2, None, 2.5)]
+    write_csv(spark.createDataFrame(rows, "n int, said string, x double"), f"{scratch}/notes.csv")
+    found = {r.column_name: r for r in ingest_undeclared_tables(spark, scratch, ["notes"], wh).collect()}
+    assert sorted(map(tuple, wh.read("notes").collect()), key=str) == sorted(rows, key=str)
+    assert [found[c].column_type for c in ("n", "said", "x")] == ["int", "string", "double"]
+    assert [(r.position, r.row_count, r.filled_rows, r.distinct_values) for r in (found["n"], found["x"])] == [(0, 3, 3, 2), (2, 3, 2, 1)]
+    with pytest.raises(RuntimeError):
+        ingest_undeclared_tables(spark, f"{scratch}/missing", ["notes"], wh)
+    assert wh.read("notes").count() == 3
 
 
 def test_feature_table_refusals_keep_old_rows(spark, wh):
