@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.features import resolve_column
@@ -59,17 +59,14 @@ def unattributed_rows(tables: dict[str, DataFrame], fact: str, orphan_keys: Data
     """The full rows of one activity table whose patient key is null or
     matches no patient, for a quarantine table.
 
-    The keys that match no patient are found on the per-key counts (small),
-    then the activity rows are filtered against them. Spark
-    chooses the join by the size it measures, and splits a skewed key."""
+    ``orphan_keys`` is the stored result of ``orphan_fact_rows``, null key
+    included, so the activity table is read once. Spark chooses the join by the
+    size it measures, and splits a skewed key."""
     df = tables[fact]
-    key = PATIENT_KEY[fact]
     if orphan_keys is None:
         orphan_keys = orphan_fact_rows(tables, (fact,))
-    unknown = orphan_keys.where((F.col("fact_table") == fact) & F.col("patient_key").isNotNull()).select(
-        F.col("patient_key").alias("_orphan"))
-    matched_unknown = df.join(unknown, df[key] == unknown["_orphan"], "left_semi")
-    return df.where(F.col(key).isNull()).unionByName(matched_unknown)
+    orphans = orphan_keys.where(F.col("fact_table") == fact).select(F.col("patient_key").alias("_orphan"))
+    return df.join(orphans, df[PATIENT_KEY[fact]].eqNullSafe(orphans["_orphan"]), "left_semi")
 
 
 def repeated_fact_rows(tables: dict[str, DataFrame], names, id_tables=("patients", "encounters", "claims")) -> DataFrame:
@@ -120,7 +117,8 @@ def entity_key_violations(tables: dict[str, DataFrame], keys: dict[str, str]) ->
 _EDGE_BLANKS = r"^\s+|\s+$"
 
 
-def _normalise(c):
+def normalised_key(c: Column) -> Column:
+    """A key without letter case and outer white space."""
     return F.lower(F.regexp_replace(c, _EDGE_BLANKS, ""))
 
 
@@ -131,11 +129,11 @@ def near_miss_patient_keys(tables: dict[str, DataFrame]) -> DataFrame:
     ids = _patient_ids(tables)
     misses = per_key.join(ids, per_key["raw_key"] == ids["_id"], "left_anti")
     norm_ids = (
-        ids.groupBy(_normalise(F.col("_id")).alias("_norm"))
+        ids.groupBy(normalised_key(F.col("_id")).alias("_norm"))
         .agg(F.count(F.lit(1)).alias("_m"), F.min("_id").alias("matched_id"))
         .where(F.col("_m") == 1)
     )
-    keyed = misses.withColumn("_norm", _normalise(F.col("raw_key")))
+    keyed = misses.withColumn("_norm", normalised_key(F.col("raw_key")))
     return keyed.join(norm_ids, "_norm", "inner").select("fact_table", "raw_key", "matched_id", "row_count")
 
 

@@ -7,15 +7,20 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyforge.functions.trees import TreeModel, score
 from tallyforge.operators import feature_tables as ft
+from tallyforge.operators.boosting import BoostSettings, fit_boosted_trees
 from tallyforge.operators.history import counts_at_label_time, recent_activity
+from tallyforge.plans import patient_model as pm
 from tallyforge.plans.common import raw_tables, warehouse_for
 from tallyforge.plans.feature_jobs import DEFAULT_CUTOFF
 
 log = logging.getLogger(__name__)
 
 RECENT_TABLE = "patient_recent_activity_features"
+DATED_ROWS_TABLE = "dated_training_rows"
 
 
 def recent_activity_features(spark: SparkSession, source_dir: str, warehouse=None, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -37,6 +42,35 @@ def feature_table_point_in_time_lookup(spark: SparkSession, source_dir: str) ->
     return counts_at_label_time(labels.where("Healthcare_Coverage is not null"), raw_tables(spark, source_dir))
 
 
+def backtest_by_year(spark: SparkSession, source_dir: str, warehouse=None, first_year: int = 2016,
+                     settings: BoostSettings = BoostSettings(n_estimators=10, max_depth=3)) -> DataFrame:
+    """How the model would have done in each year: fitted on labels taken before
+    it, tested on the labels of the year.
+
+    Returns ``test_year, earlier_rows, tested_rows, baseline_rmse, model_rmse`` for
+    years that have both; the baseline predicts the mean of all earlier labels.
+    Earlier rows in the validation split only decide when to stop. If no others
+    exist, the mean is the model."""
+    wh = warehouse_for(spark, warehouse)
+    dated = pm.with_hash_split(feature_table_point_in_time_lookup(spark, source_dir))
+    use = F.when(F.col("split") == "val", F.lit("val")).otherwise(F.lit("train"))
+    wh.overwrite(DATED_ROWS_TABLE, dated.select(F.year("LabelledAt").alias("year"), *pm.FEATURES, pm.LABEL, use.alias("split")))
+    rows = wh.read(DATED_ROWS_TABLE)
+    per_year = rows.groupBy("year").agg(F.count("*").alias("n"), F.sum(pm.LABEL).alias("total")).orderBy("year").collect()
+    results, earlier, total = [], 0, 0.0
+    for year, n, label_sum in per_year:
+        if earlier and year >= first_year:
+            mean = total / earlier
+            fit = fit_boosted_trees(rows.where(F.col("year") < year), pm.FEATURES, pm.LABEL, [settings], scratch_dir=f"{wh.root}/_scratch")[0]
+            model = fit.model if fit.error is None else TreeModel(mean, pm.FEATURES)
+            rmse = lambda guess: F.sqrt(F.avg((F.col(pm.LABEL) - guess) ** 2))
+            errors = score(rows.where(F.col("year") == year), model).agg(rmse(F.lit(mean)), rmse(F.col("prediction"))).first()
+            results.append((year, earlier, n, *errors))
+        earlier, total = earlier + n, total + label_sum
+    return spark.createDataFrame(
+        results, "test_year int, earlier_rows bigint, tested_rows bigint, baseline_rmse double, model_rmse double")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over views named after the raw tables.
 

@@ -54,6 +54,14 @@ PATIENT_KEY: dict[str, str] = {
     "procedures": "Patient",
 }
 
+# The column of the other activity tables that points at encounters.Id.
+VISIT_KEY: dict[str, str] = {
+    "claims": "AppointmentId",
+    "immunizations": "Encounter",
+    "medications": "Encounter",
+    "procedures": "Encounter",
+}
+
 # When each activity row happened (and, for claims, when it arrived).
 EVENT_TIME: dict[str, tuple[str, ...]] = {
     "claims": ("ServiceDate", "LoadedAt"),
