@@ -103,6 +103,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._created: set[str] = set()
+        self._complete: set[str] = set()  # a committed write stays committed
 
     # ------------------------------------------------------------ filesystem
     def _fs(self, path: str):
@@ -145,8 +146,9 @@ class Warehouse:
             if not m:
                 continue
             path = f"{self.table_path(name)}/{status.getPath().getName()}"
-            done_fs, done = self._fs(f"{path}/_SUCCESS")
-            found.append(_Write(int(m.group(1)), m.group(2), m.group(3), path, bool(done_fs.exists(done))))
+            if path not in self._complete and fs.exists(self._fs(f"{path}/_SUCCESS")[1]):
+                self._complete.add(path)
+            found.append(_Write(int(m.group(1)), m.group(2), m.group(3), path, path in self._complete))
         return sorted(found, key=lambda w: w.seq)
 
     def _next_path(self, name: str, op: str, tag: str | None) -> str:

@@ -73,10 +73,26 @@ def _applied(wh: Warehouse, table: str, batch_id: int) -> bool:
     return False
 
 
+def _append_batch(wh: Warehouse, table: str, rows: DataFrame, batch_id: int, compact_every: int) -> None:
+    """Add a batch's rows once to a table that only grows.
+
+    Every ``compact_every`` batches the table is written anew as one, if at least
+    half of it has been added since the last time. So the number of files stays
+    small, and a row is rewritten only when the table has doubled."""
+    if _applied(wh, table, batch_id):
+        return
+    wh.append(table, rows, _tag(batch_id))
+    if wh.appends_since_full(table) % compact_every == 0:
+        base, added = wh.read_parts(table)
+        if base is None or added.count() >= base.count():
+            wh.overwrite(table, wh.read(table), _compaction_tag(batch_id))
+
+
 # ---------------------------------------------------------------- late claims
 
 def quarantine_late_claims(stream: DataFrame, wh: Warehouse, checkpoint: str, max_delay_days: int = 30,
-                           on_time_table: str = "on_time_claims", late_table: str = "late_claims") -> None:
+                           on_time_table: str = "on_time_claims", late_table: str = "late_claims",
+                           compact_every: int = 16) -> None:
     """Route each claim row to ``late_table`` when it arrived more than
     ``max_delay_days`` after its service date, else to ``on_time_table``.
     Both tables keep every column unchanged; together they equal the feed."""
@@ -86,8 +102,8 @@ def quarantine_late_claims(stream: DataFrame, wh: Warehouse, checkpoint: str, ma
 
     def batch(df: DataFrame, batch_id: int) -> None:
         on_time, late = split_late(df, max_delay_days)
-        wh.append(late_table, late, _tag(batch_id))
-        wh.append(on_time_table, on_time, _tag(batch_id))
+        _append_batch(wh, late_table, late, batch_id, compact_every)
+        _append_batch(wh, on_time_table, on_time, batch_id, compact_every)
 
     _run(stream, batch, checkpoint)
 
@@ -149,7 +165,8 @@ def upsert_current_claims(stream: DataFrame, wh: Warehouse, checkpoint: str, tab
 PAIR_COUNTS_SCHEMA = "PatientId string, Id string, rows bigint, batch bigint"
 
 
-def count_claims_per_patient(stream: DataFrame, wh: Warehouse, checkpoint: str, table: str = "claim_pair_counts") -> None:
+def count_claims_per_patient(stream: DataFrame, wh: Warehouse, checkpoint: str, table: str = "claim_pair_counts",
+                             compact_every: int = 16) -> None:
     """Keep running row counts per (patient key as stored, claim Id) in the
     streaming state store; each batch appends the pairs it updated with their
     new totals. Null keys are not counted."""
@@ -158,7 +175,7 @@ def count_claims_per_patient(stream: DataFrame, wh: Warehouse, checkpoint: str,
     running = stream.where(F.col("PatientId").isNotNull()).groupBy("PatientId", "Id").agg(F.count(F.lit(1)).alias("rows"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        wh.append(table, df.withColumn("batch", F.lit(int(batch_id)).cast("bigint")), _tag(batch_id))
+        _append_batch(wh, table, df.withColumn("batch", F.lit(int(batch_id)).cast("bigint")), batch_id, compact_every)
 
     _run(running, batch, checkpoint, output_mode="update")
 
@@ -173,14 +190,15 @@ def claims_per_patient(wh: Warehouse, table: str = "claim_pair_counts") -> DataF
 
 # ---------------------------------------------------------------- dedup
 
-def dedup_encounters(stream: DataFrame, wh: Warehouse, checkpoint: str, table: str = "encounters_dedup") -> None:
+def dedup_encounters(stream: DataFrame, wh: Warehouse, checkpoint: str, table: str = "encounters_dedup",
+                     compact_every: int = 16) -> None:
     """Keep the first copy of each visit Id; seen Ids live in the state store
     across batches and restarts."""
     if wh.definition(table) is None:
         wh.define(table, TableDefinition(stream.schema))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        wh.append(table, df, _tag(batch_id))
+        _append_batch(wh, table, df, batch_id, compact_every)
 
     _run(stream.dropDuplicates(["Id"]), batch, checkpoint)
 

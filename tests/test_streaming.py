@@ -58,7 +58,19 @@ def test_late_quarantine_is_a_partition(spark, scratch):
     assert _rows_of(on_time.unionByName(late)) == _rows_of(everything)
 
 
-def test_running_counts_and_dedup(spark, scratch):
+def test_growing_tables_are_compacted_without_loss(spark, scratch):
+    wh, everything = _two_phases(spark, scratch, lambda s, w, c: feeds.quarantine_late_claims(s, w, c, compact_every=1))
+    assert any(t.startswith("c") for t in wh.tags("on_time_claims"))
+    assert _rows_of(wh.read("on_time_claims").unionByName(wh.read("late_claims"))) == _rows_of(everything)
+
+
+def test_dedup_keeps_one_row_per_visit_across_restart(spark, scratch):
+    wh, everything = _two_phases(spark, scratch, lambda s, w, c: feeds.dedup_encounters(s, w, c, compact_every=1))
+    kept = [r["Id"] for r in wh.read("encounters_dedup").collect()]
+    assert sorted(kept) == sorted({r["Id"] for r in everything.collect()})
+
+
+def test_running_counts(spark, scratch):
     wh, _ = _two_phases(spark, scratch, feeds.count_claims_per_patient)
     got = {r["PatientId"]: (r["claim_rows"], r["distinct_claims"]) for r in feeds.claims_per_patient(wh).collect()}
     assert got == {"p1": (5, 2), "P1 ": (1, 1)}
