@@ -1,10 +1,11 @@
-"""Find license notices by an exact set-similarity join of text lines with templates.
-
-A line holds a notice when it has a large enough part of the template's words. The
-words are ordered by how often they occur in all documents. Then a matching line
-must have one of the template's rarest words (prefix filter), enough words at all
-(length filter), and enough template words from its first match on (positional
-filter). Only lines that pass are counted in full.
+"""Find license notices by an exact set-similarity join of text blocks with templates.
+
+A block is a run of words, up to twice as long as the template, from any of the
+template's words on. Line breaks don't end it, as notices are often wrapped. It holds
+a notice when it has a large enough part of the template's words. The words are
+ordered by how often they occur in all documents. Then a matching block must have one
+of the template's rarest words (prefix filter) and enough words at all (length
+filter), and only words in reach of a rare one are counted (positional filter).
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ TEMPLATES = (
     ("This Source Code Form is subject to the terms of the Mozilla Public License", "mpl"),
     ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
     ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("Licensed under the Creative Commons Attribution 4.0 International License", "cc-by"),
 )
+#: Greatest length of a block, in lengths of the template: leaves room for names, links and comment marks.
+ROOM = 2
 
 
 def _hashes(texts: Sequence[str]) -> list[np.ndarray]:
@@ -59,6 +63,24 @@ def _word_counts(docs: DataFrame, text: str, vocabulary: np.ndarray) -> np.ndarr
     return counts
 
 
+def _any(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether one of the sorted places lies in each range ``low`` to ``high - 1``."""
+    return np.searchsorted(places, low) < np.searchsorted(places, high)
+
+
+def _distinct(at: np.ndarray, kind: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """How many kinds of words the block from each place in ``at`` on holds.
+
+    The word at a place is in the blocks that start from ``low`` on. It counts in
+    those that start after the last word of its kind.
+    """
+    order = np.argsort(kind, kind="stable")
+    again = kind[order[1:]] == kind[order[:-1]]
+    begin = np.searchsorted(at, low)
+    begin[order[1:][again]] = np.maximum(begin[order[1:][again]], order[:-1][again] + 1)
+    return np.cumsum(np.bincount(begin, minlength=len(at))) - np.arange(len(at))
+
+
 def with_licenses(
     docs: DataFrame,
     containment: float = 0.8,
@@ -71,11 +93,12 @@ def with_licenses(
     New columns (others of these names are replaced): ``n_words``; ``n_base``, the
     places of the phrases, with ``first_word`` and ``last_word``, the least and
     greatest start; ``base_labels``, from phrases; ``labels``, from phrases and from
-    lines with at least ``containment`` of a template's words; and ``score``, the
-    best containment of any line that has a template's rare words, or 1 with a
+    blocks with at least ``containment`` of a template's words; and ``score``, the
+    best containment of any block that has a template's rare words, or 1 with a
     phrase. Letter case doesn't count. A null text is empty.
     """
-    sets = [np.unique(h) for h in _hashes([t for t, _ in templates])]
+    spoken = _hashes([t for t, _ in templates])
+    sets = [np.unique(h) for h in spoken]
     vocabulary = np.unique(np.concatenate(sets))
     order = np.lexsort((vocabulary, _word_counts(docs, text, vocabulary)))
     rank = np.empty(len(order), np.int64)
@@ -105,22 +128,19 @@ def with_licenses(
 
         place = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
         used = np.flatnonzero(vocabulary[place] == words.hashes)
-        breaks = np.flatnonzero(words.data == 10)
-        line = np.searchsorted(breaks, words.starts) + words.text
-        size = np.bincount(line) if len(line) else line
-        hits = np.unique(np.stack([line[used], rank[place[used]], words.text[used]], axis=1), axis=0)
-        for own, (_, label) in zip(ranked, templates):
-            need = math.ceil(containment * len(own) - 1e-9)
-            held = hits[np.isin(hits[:, 1], own)]
-            rare = np.unique(held[np.isin(held[:, 1], own[: len(own) - need + 1]), 0])
-            rare = rare[size[rare] >= need]
-            held = held[np.isin(held[:, 0], rare)]
-            lines, at_first, common = np.unique(held[:, 0], return_index=True, return_counts=True)
-            left = len(own) - np.searchsorted(own, held[at_first, 1])
-            for doc, share in zip(held[at_first, 2][left >= need], common[left >= need] / len(own)):
-                score[doc] = max(score[doc], share)
-                if share >= containment - 1e-9:
-                    more[doc].add(label)
+        ranks = rank[place[used]]
+        for own, said, (_, label) in zip(ranked, spoken, templates):
+            need, most = math.ceil(containment * len(own) - 1e-9), ROOM * len(said)
+            rare = used[np.isin(ranks, own[: len(own) - need + 1])]
+            near = _any(rare, used - most + 1, used + most) & np.isin(ranks, own)
+            at, kind = used[near], ranks[near]
+            doc = words.text[at]
+            end = np.minimum(at + most, words.first[1:][doc])
+            share = _distinct(at, kind, np.maximum(at - most + 1, words.first[doc])) / len(own)
+            fit = _any(rare, at, end) & (end - at >= need)
+            np.maximum.at(score, doc[fit], share[fit])
+            for i in np.unique(doc[fit & (share >= containment - 1e-9)]):
+                more[i].add(label)
         joined = [pa.array([",".join(sorted(x)) for x in v], pa.string()) for v in (base, [a | b for a, b in zip(base, more)])]
         return [pa.array(words.counts), pa.array(n_base), pa.array(first, mask=none), pa.array(last, mask=none), *joined, pa.array(score)]
 

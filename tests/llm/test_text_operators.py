@@ -104,6 +104,32 @@ def test_licenses(spark):
     assert got == {0: (1, 4, "mit", "mit"), 1: (0, None, "", "apache"), 2: (0, None, "", ""), 3: (1, 0, "mit", "mit"), 4: (0, None, "", "")}
 
 
+def test_wrapped_license_notices(spark):
+    rows = {
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that": "bsd",
+        "This work is licensed under the Creative Commons Attribution 4.0\nInternational License": "cc-by",
+        "licensed under the Creative Commons Attribution 4.0\r\nInternational License": "cc-by",
+        "Redistribution and use in source and binary forms, with or without": "",
+        "modification, are permitted": "",  # the rest of the notice, but in another document
+        "Redistribution and use in source and binary forms," + " word" * 30 + " with or without modification, are permitted": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.labels for r in licenses.with_licenses(docs).collect()}
+    assert got == dict(enumerate(rows.values()))
+
+
+def test_license_blocks_against_brute_force(spark):
+    rng = random.Random(8)
+    template = "a b c d e f a g h"
+    texts = [" ".join(rng.choice("abcdefghxyz") for _ in range(rng.randrange(50))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.with_licenses(docs, templates=[(template, "t")], phrases={}).collect()}
+    for i, text in enumerate(texts):
+        words = text.split()
+        most = max((len(set(words[j : j + 18]) & set(template.split())) for j in range(len(words))), default=0)
+        assert got[i] == ("t" if most >= 7 else "")
+
+
 def test_warc_round_trip_and_pushdown(spark, tmp_path):
     rows = [(1, "http://a/1", "<p>ü</p>"), (2, "http://a/2", "<p>ü</p>"), (3, None, None), (4, "http://a\r\nX: y", ""), (5, "u", "x\r\n\r\n" * 9000)]
     warc.archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}/w")
