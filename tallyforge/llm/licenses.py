@@ -6,6 +6,8 @@ a notice when it has a large enough part of the template's words. The words are
 ordered by how often they occur in all documents. Then a matching block must have one
 of the template's rarest words (prefix filter) and enough words at all (length
 filter), and only words in reach of a rare one are counted (positional filter).
+Where the template names its license, the block must name it too: notices of other
+licenses often differ in that word alone.
 """
 
 from __future__ import annotations
@@ -31,12 +33,15 @@ TEMPLATES = (
     ("You may not use this file except in compliance with the License", "apache"),
     ("This work is licensed under the GNU General Public License", "gpl"),
     ("you can redistribute it and/or modify it under the terms of the GNU General Public License", "gpl"),
+    ("Released under the BSD License", "bsd"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
     ("This Source Code Form is subject to the terms of the Mozilla Public License", "mpl"),
     ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
     ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
     ("Licensed under the Creative Commons Attribution 4.0 International License", "cc-by"),
 )
+#: Words that name a license. A notice must have them if its template does.
+NAMES = {"mit": "mit", "apache": "apache", "gpl": "gnu public", "bsd": "bsd", "mpl": "mozilla", "cc-by-nc": "nc", "cc-by": "attribution"}
 #: Greatest length of a block, in lengths of the template: leaves room for names, links and comment marks.
 ROOM = 2
 
@@ -86,6 +91,7 @@ def with_licenses(
     containment: float = 0.8,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
+    names: Mapping[str, str] = NAMES,
     text: str = "text",
 ) -> DataFrame:
     """Add the licenses that each text mentions.
@@ -93,9 +99,9 @@ def with_licenses(
     New columns (others of these names are replaced): ``n_words``; ``n_base``, the
     places of the phrases, with ``first_word`` and ``last_word``, the least and
     greatest start; ``base_labels``, from phrases; ``labels``, from phrases and from
-    blocks with at least ``containment`` of a template's words; and ``score``, the
-    best containment of any block that has a template's rare words, or 1 with a
-    phrase. Letter case doesn't count. A null text is empty.
+    blocks with at least ``containment`` of a template's words, its license's
+    ``names`` among them; and ``score``, the best containment of any block that has
+    these and a template's rare words, or 1 with a phrase. Letter case doesn't count. A null text is empty.
     """
     spoken = _hashes([t for t, _ in templates])
     sets = [np.unique(h) for h in spoken]
@@ -105,6 +111,8 @@ def with_licenses(
     rank[order] = np.arange(len(order))
     ranked = [np.sort(rank[np.searchsorted(vocabulary, s)]) for s in sets]
     spelled = _hashes(list(phrases))
+    naming = [np.unique(h) for h in _hashes([names.get(label, "") for _, label in templates])]
+    naming = [rank[np.searchsorted(vocabulary, n)] if np.isin(n, s).all() else [] for n, s in zip(naming, sets)]
 
     def find(part: pa.RecordBatch) -> list[pa.Array]:
         words = Words.of(part.column(text), ALNUM, lower=True)
@@ -129,7 +137,7 @@ def with_licenses(
         place = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
         used = np.flatnonzero(vocabulary[place] == words.hashes)
         ranks = rank[place[used]]
-        for own, said, (_, label) in zip(ranked, spoken, templates):
+        for own, said, named, (_, label) in zip(ranked, spoken, naming, templates):
             need, most = math.ceil(containment * len(own) - 1e-9), ROOM * len(said)
             rare = used[np.isin(ranks, own[: len(own) - need + 1])]
             near = _any(rare, used - most + 1, used + most) & np.isin(ranks, own)
@@ -138,6 +146,8 @@ def with_licenses(
             end = np.minimum(at + most, words.first[1:][doc])
             share = _distinct(at, kind, np.maximum(at - most + 1, words.first[doc])) / len(own)
             fit = _any(rare, at, end) & (end - at >= need)
+            for name in named:
+                fit &= _any(used[ranks == name], at, end)
             np.maximum.at(score, doc[fit], share[fit])
             for i in np.unique(doc[fit & (share >= containment - 1e-9)]):
                 more[i].add(label)

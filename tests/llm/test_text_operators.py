@@ -118,6 +118,20 @@ def test_wrapped_license_notices(spark):
     assert got == dict(enumerate(rows.values()))
 
 
+def test_notices_name_their_license(spark):
+    rows = {
+        "Released under the MIT licence": "mit",
+        "Released under the Apache License.": "apache",
+        "Released under the BSD License.": "bsd",
+        "Released under the Sample License.": "",
+        "This work is licensed under the Eclipse Public License": "",
+        "It was released" + " word" * 30 + " under review by the board of MIT" + " word" * 30 + " without a license": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score >= 0.8) for r in licenses.with_licenses(docs).collect()}
+    assert got == {i: (label, label != "") for i, label in enumerate(rows.values())}
+
+
 def test_license_blocks_against_brute_force(spark):
     rng = random.Random(8)
     template = "a b c d e f a g h"
