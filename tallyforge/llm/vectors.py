@@ -2,8 +2,9 @@
 
 Every shard's vectors are searched for in its own graph and in those of all later
 shards of the label. A sample of each search is held against a full comparison;
-the beam is widened until enough of the true neighbours are found. Cosines are
-then computed in double precision, and links are joined to components.
+the beam is widened until enough of the true neighbours are found. Shards with few
+links are compared in full, as a sample could miss them. Cosines are then computed
+in double precision, and links are joined to components.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tallyforge.llm.store import stored
 
 #: Vectors in a shard, about; neighbours of a node; vectors that join a graph or are searched for at once.
 SHARD, NEIGHBOURS, BATCH = 2048, 16, 512
-#: Share of the true links that each audit must find, and searches in an audit.
+#: Share of the true links that each audit must find, and searches with true links in an audit.
 AUDIT_RECALL, AUDIT = 0.99, 64
 
 
@@ -109,39 +110,51 @@ class SmallWorld:
         return self._beam(self.layers[0], queries, entry, width, vectors)
 
 
-def near_pairs(vectors: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
+def _compared(vectors: np.ndarray, queries: np.ndarray, at: np.ndarray, least: float) -> np.ndarray:
+    """Pairs (query, vector) by a full comparison of the queries ``at``."""
+    row, column = np.nonzero(queries[at] @ vectors.T >= least)
+    return np.stack([at[row], column], axis=1)
+
+
+def _searched(graph: SmallWorld, queries: np.ndarray, at: np.ndarray, least: float, width: int) -> np.ndarray:
+    """Pairs (query, vector) by the graph; the beam doubles for queries whose whole beam is near."""
+    found = []
+    while len(at) and width < len(graph.vectors):
+        beam = graph.search(at, queries, width)
+        near = (beam >= 0) & (np.einsum("bd,bkd->bk", queries[at], graph.vectors[beam]) >= least)
+        whole = near.all(axis=1)
+        row, column = np.nonzero(near & ~whole[:, None])
+        found.append(np.stack([at[row], beam[row, column]], axis=1))
+        at, width = at[whole], width * 2
+    return np.concatenate([*found, _compared(graph.vectors, queries, at, least)])
+
+
+def near_pairs(vectors: np.ndarray, queries: np.ndarray, least: float, same: bool = False) -> np.ndarray:
     """Pairs (query, vector) whose unit vectors have a dot product of at least ``least``.
 
-    The beam doubles for queries whose whole beam is near, and for all queries
-    while the audit finds too few; a beam as wide as the shard is a full comparison.
+    With ``same``, the queries are the vectors, and none is paired with itself.
+    Searches are audited until enough of them have true links. The beam doubles
+    while they find too few, of all links or of a search's own on average, so that
+    neither large nor small groups hide a loss. A beam as wide as the shard is a
+    full comparison. So is an audit that meets few links: then its pairs are the result.
     """
-    graph, rng, found = SmallWorld(vectors), np.random.default_rng(1), []
-    audit = rng.permutation(len(queries))[:AUDIT]
-    truth = queries[audit] @ vectors.T >= least
-    width = 2 * NEIGHBOURS
-    while width < len(vectors) and truth.any():
-        beam = graph.search(audit, queries, width)
-        hit = np.zeros(truth.shape, bool)
-        row, column = np.nonzero(beam >= 0)
-        hit[row, beam[row, column]] = True
-        full = (truth.sum(axis=1) >= width)  # these are searched again anyway
-        if (hit & truth)[~full].sum() >= AUDIT_RECALL * truth[~full].sum():
+    order, truth, linked, end = np.random.default_rng(1).permutation(len(queries)), [np.zeros((0, 2), np.int64)], 0, 0
+    while linked < AUDIT and end < len(queries):
+        pairs = _compared(vectors, queries, order[end : end + AUDIT], least)
+        truth.append(pairs[pairs[:, 0] != pairs[:, 1]] if same else pairs)
+        linked, end = linked + len(np.unique(truth[-1][:, 0])), end + AUDIT
+    true = np.concatenate(truth)
+    if end >= len(queries):
+        return true
+    graph, width = SmallWorld(vectors), 2 * NEIGHBOURS
+    audit, own, links = np.unique(true[:, 0], return_inverse=True, return_counts=True)
+    while width < len(vectors):
+        hit = np.isin(true @ [len(vectors), 1], _searched(graph, queries, audit, least, width) @ [len(vectors), 1])
+        if min(hit.mean(), (np.bincount(own, hit) / links).mean()) >= AUDIT_RECALL:
             break
         width *= 2
-    for start in range(0, len(queries), BATCH):
-        at, own = np.arange(start, min(start + BATCH, len(queries))), width
-        while len(at):
-            if own >= len(vectors):
-                row, column = np.nonzero(queries[at] @ vectors.T >= least)
-                found.append(np.stack([at[row], column], axis=1))
-                break
-            beam = graph.search(at, queries, own)
-            near = (beam >= 0) & (np.einsum("bd,bkd->bk", queries[at], vectors[beam]) >= least)
-            whole = near.all(axis=1)
-            row, column = np.nonzero(near & ~whole[:, None])
-            found.append(np.stack([at[row], beam[row, column]], axis=1))
-            at, own = at[whole], own * 2
-    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+    found = np.concatenate([_searched(graph, queries, np.arange(i, min(i + BATCH, len(queries))), least, width) for i in range(0, len(queries), BATCH)])
+    return found[found[:, 0] != found[:, 1]] if same else found
 
 
 def _spanning(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -190,7 +203,7 @@ def near_duplicate_vectors(
         task = table.column("task")[0].as_py()
         if task["i"] != task["j"] and own.min() == own.max():
             one = one[:0]
-        pairs = near_pairs(unit[other], unit[one], cosine - 1e-5) if len(one) else np.zeros((0, 2), np.int64)
+        pairs = near_pairs(unit[other], unit[one], cosine - 1e-5, task["i"] == task["j"]) if len(one) else np.zeros((0, 2), np.int64)
         a, b = one[pairs[:, 0]], other[pairs[:, 1]]
         a, b = np.divmod(np.unique(np.minimum(a, b)[a != b] * len(table) + np.maximum(a, b)[a != b]), len(table))
         sure = [np.einsum("bd,bd->b", exact[a[i : i + 65536]], exact[b[i : i + 65536]]) >= cosine for i in range(0, len(a), 65536)]

@@ -181,6 +181,24 @@ def test_vector_links(spark):
     assert (got.n_links[1200:] == 0).all() and (got.component_id[1200:] == got.index[1200:]).all()
 
 
+def test_narrow_searches_that_miss_links_are_widened(monkeypatch):
+    class Lossy(vectors.SmallWorld):
+        def search(self, queries, values, width):
+            beam = super().search(queries, values, width)
+            beam[:, 1 if width < 512 else width :] = -1
+            return beam
+
+    monkeypatch.setattr(vectors, "SmallWorld", Lossy)
+    rng = np.random.default_rng(5)
+    unit = lambda x: (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    groups = unit(np.repeat(rng.normal(size=(10, 16)), 100, axis=0) + rng.normal(size=(1000, 16)) * 0.01)
+    found = vectors.near_pairs(groups, groups, 0.98, same=True)
+    assert len(np.unique(found, axis=0)) >= 0.99 * 1000 * 99 and (found[:, 0] != found[:, 1]).all()
+    few = unit(rng.normal(size=(1000, 16)))
+    few[[3, 500]] = groups[[8, 900]]  # the only two with links
+    assert len(vectors.near_pairs(groups, few, 0.98)) == 200
+
+
 def test_toxicity_learns_held_out_texts():
     rng = random.Random(3)
     toxic = np.array([i % 4 == 0 for i in range(500)], float)
