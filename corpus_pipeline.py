@@ -16,6 +16,19 @@ from tallyforge.llm.toxicity import fit_toxicity, with_toxicity
 REPEATED_WORDS = 50
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a key of each row's own in the order of ``doc_id``.
+
+    That is ``doc_id`` itself unless some are null or repeated; then the rows are
+    numbered, null last.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    place = F.monotonically_increasing_id()
+    ordered = docs.withColumn("_row", place).sort(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "_row")
+    return stored(ordered.withColumn("_row", place))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity network scores below one half."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -24,8 +37,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies (four fifths of five-word shingles in common)."""
-    later = near_duplicates(docs, percent=80).where("doc_id > component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    rows = _rows(docs)
+    later = near_duplicates(rows, percent=80, key="_row").where("_row > component_id").select("_row")
+    return rows.join(later, "_row", "left_anti").select(docs.columns)
 
 
 def _cut(docs: DataFrame, found: DataFrame, spans: str) -> DataFrame:
@@ -37,7 +51,7 @@ def _cut(docs: DataFrame, found: DataFrame, spans: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that already stand in an earlier document."""
-    return _cut(docs, repeated_spans(docs, min_words=REPEATED_WORDS, anchor_words=8), "repeats")
+    return _cut(docs, repeated_spans(_rows(docs), min_words=REPEATED_WORDS, anchor_words=8, key="_row"), "repeats")
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +62,9 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Say how many copies of each document the mix takes; those it doesn't take go."""
-    copies = mixed(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id")
+    rows = _rows(docs)
+    copies = mixed(rows, key="_row").where("copies > 0").select("_row", "copies")
+    return rows.join(copies, "_row").select(*docs.columns, "copies")
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tallyforge.llm import chat, decontamination, language, licenses, minhash, mixing, repeats, toxicity, vectors, warc
 
 SHAPE = "doc_id long, text string, key string, id int"  # the last two clash with names inside the operators
@@ -97,6 +98,22 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_pipeline_keeps_rows_with_null_or_repeated_ids(spark):
+    rng = random.Random(7)
+    text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))
+    once, shared = text(), text()
+    rows = [(1, once), (1, once), (2, text()), (2, text()), (None, text()), (None, text()), (None, once), (3, shared + " x"), (3, text() + " " + shared)]
+    docs = spark.createDataFrame([(i, t, "a", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_near_copy(spark, docs, "")
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=key) == sorted([rows[0], *rows[2:6], *rows[7:]], key=key)
+    cut = corpus_pipeline.cut_repeats(spark, docs.where("doc_id = 3"), "").collect()
+    assert sum(shared in r.text for r in cut) == 1 and len(cut) == 2
+    mix = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    words = sum(len(t.split()) for _, t in rows)
+    assert len(mix) == len(rows) and abs(sum(r.copies * len(r.text.split()) for r in mix) - 1.5 * words) <= 120
+
+
 def test_licenses(spark):
     rows = ["x\nReleased under the MIT License.", "Licensed under Apache, Version 2.0, the license", None, "mit\nlicense", "mit"]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
