@@ -96,7 +96,11 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        codes = _CODES[_LOWER] if self.lower else _CODES
+        return self.hashes_by(_CODES)
+
+    def hashes_by(self, codes: np.ndarray) -> np.ndarray:
+        """Hash of each word, given a number for each byte."""
+        codes = codes[_LOWER] if self.lower else codes
         out, at = np.zeros(len(self.starts), np.uint64), 0
         while at < len(out):  # in pieces, so that a very long text needs no more memory than others
             low = self.starts[at]
