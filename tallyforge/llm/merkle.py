@@ -25,22 +25,25 @@ from tallyforge.llm.store import stored
 LINK_LEVELS = 10
 ROOT = "root"
 
-_PAIR = T.StructType().add("before", "string").add("after", "string")
-_LINK = T.StructType().add("up", "string").add("siblings", T.ArrayType(_PAIR))
+_PAIR = T.StructType().add("before", "binary").add("after", "binary")
+_LINK = T.StructType().add("up", "binary").add("siblings", T.ArrayType(_PAIR))
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-CLIMB_SQL = """
+#: Fold a digest with the siblings of one link; digests are hashed as lower-case hex text.
+_FOLD = "aggregate({siblings}, {start}, (h, s) -> unhex(sha2(lower(hex(concat(s.before, h, s.after))), 256)))"
+_PROOF = "aggregate({siblings}, {start}, (p, s) -> concat(p, s.before, s.after))"
+
+CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
-    SELECT key, leaf, node, folded, proof, subroot, digest AS root FROM {leaves}
+    SELECT key, leaf, node, folded, proof, subroot, up AS root FROM {{leaves}}
     UNION ALL
-    SELECT c.key, c.leaf, n.parent,
-           aggregate(n.siblings, c.folded, (h, s) -> sha2(concat(s.before, h, s.after), 256)),
-           concat(c.proof, array_join(transform(n.siblings, s -> concat(s.before, s.after)), '')),
-           coalesce(c.subroot, n.subroot), n.up
-    FROM climb c JOIN {nodes} n ON c.node = n.node
+    SELECT c.key, c.leaf, n.parent, {_FOLD.format(siblings="n.siblings", start="c.folded")},
+           {_PROOF.format(siblings="n.siblings", start="c.proof")}, coalesce(c.subroot, n.subroot), n.up
+    FROM climb c JOIN {{nodes}} n ON c.node = n.node
 )
-SELECT key, leaf, subroot, root, sha2(proof, 256) AS proof_sha256, folded AS folded_root, folded = root AS verified
-FROM climb WHERE node = 'root'
+SELECT key, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, lower(hex(root)) AS root,
+       sha2(lower(hex(proof)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root, folded = root AS verified
+FROM climb WHERE node = '{ROOT}'
 """
 
 
@@ -68,14 +71,14 @@ def _link(rows: pa.Table, link_levels: int) -> pa.Table:
     """Hash neighbouring nodes of one tree together, level by level, and give each node its siblings on the way up."""
     rows = rows.sort_by("at")
     nodes, levels = rows["digest"].to_pylist(), min(link_levels, (rows["size"][0].as_py() - 1).bit_length())
-    known, at = [""], np.arange(len(nodes))
+    known, at = [b""], np.arange(len(nodes))
     before, after = np.zeros((2, len(at), levels), np.int64)
     for level in range(levels):
         first, other = len(known), at ^ 1
         known += nodes
         found = np.where(other < len(nodes), first + other, 0)
         before[:, level], after[:, level] = np.where(at % 2, found, 0), np.where(at % 2, 0, found)
-        nodes = [hashlib.sha256("".join(nodes[i : i + 2]).encode()).hexdigest() for i in range(0, len(nodes), 2)]
+        nodes = [hashlib.sha256(b"".join(nodes[i : i + 2]).hex().encode()).digest() for i in range(0, len(nodes), 2)]
         at = at // 2
     digests = pa.array(known)
     pairs = pa.StructArray.from_arrays([digests.take(pa.array(x.ravel())) for x in (before, after)], ["before", "after"])
@@ -113,14 +116,14 @@ def manifest(
     """
     rows = docs.select(
         F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"),
-        F.col(key).alias("key"), leaf.alias("digest"), (F.col(found) if found else leaf).alias("found"),
+        F.col(key).alias("key"), F.unhex(leaf).alias("digest"), F.unhex(F.col(found) if found else leaf).alias("found"),
     )
     trees = _grown(_numbered(rows, "key", "digest"), "subroot", link_levels)
     tops = [t.where("is_top AND at = 0").select(F.lit("").alias("tree"), F.col("parent").alias("node"), F.col("up").alias("digest")) for t in trees]
     last = _grown(_numbered(reduce(DataFrame.union, tops), "node"), ROOT, link_levels)
     subroot = F.when(F.col("is_top"), F.col("up"))
     inner = [t.select("node", "parent", "up", "siblings", subroot.alias("subroot")) for t in trees[1:]]
-    inner += [t.select("node", "parent", "up", "siblings", F.lit(None).cast("string").alias("subroot")) for t in last]
+    inner += [t.select("node", "parent", "up", "siblings", F.lit(None).cast("binary").alias("subroot")) for t in last]
     return trees[0].withColumn("subroot", subroot), reduce(DataFrame.union, inner)
 
 
@@ -133,9 +136,9 @@ def audited(docs: DataFrame, leaf: Column, key: str = "doc_id", group: str = "la
     """
     leaves, nodes = manifest(docs, leaf, key, group, found, link_levels)
     first = leaves.select(
-        "key", F.col("digest").alias("leaf"), F.col("parent").alias("node"), F.col("up").alias("digest"),
-        F.expr("aggregate(siblings, found, (h, s) -> sha2(concat(s.before, h, s.after), 256))").alias("folded"),
-        F.expr("array_join(transform(siblings, s -> concat(s.before, s.after)), '')").alias("proof"), "subroot",
+        "key", F.col("digest").alias("leaf"), F.col("parent").alias("node"), "up", "subroot",
+        F.expr(_FOLD.format(siblings="siblings", start="found")).alias("folded"),
+        F.expr(_PROOF.format(siblings="siblings", start="CAST('' AS BINARY)")).alias("proof"),
     )
     spark = docs.sparkSession
     before = spark.conf.get(_ROW_LIMIT)
