@@ -1,8 +1,8 @@
 """Keyed feature tables: declare, publish, look up, assemble training sets,
 and compare versions.
 
-A feature table is a warehouse table declared with primary keys, a schema
-and a description. Publishing checks that the rows have the declared
+A feature table is a catalog table declared with primary keys, a schema
+and a description, and stored in buckets by its keys. Publishing checks that the rows have the declared
 columns and types (matched by name, case-insensitively) and that the keys
 are non-null and unique; a refused write leaves the old rows in place.
 Lookups are left joins on the key, so label rows are never lost and never
@@ -14,67 +14,62 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.operators.features import resolve_column
-from tallyforge.sources.warehouse import TableDefinition, Warehouse
+from tallyforge.sources.warehouse import Warehouse
 
 
 class FeatureTableError(ValueError):
     """A feature table write or lookup that breaks the table's contract."""
 
 
-def create_feature_table(wh: Warehouse, name: str, primary_keys: list[str], schema: StructType, description: str = "") -> TableDefinition:
+def create_feature_table(wh: Warehouse, name: str, primary_keys: list[str], schema: StructType, description: str = "") -> None:
     """Declare the table. The same definition again is a no-op; a different
     one is an error."""
     for k in primary_keys:
         if k.lower() not in [f.name.lower() for f in schema.fields]:
             raise FeatureTableError(f"primary key {k} is not a column of the schema")
-    try:
-        return wh.define(name, TableDefinition(schema, tuple(primary_keys), description))
-    except ValueError as e:
-        raise FeatureTableError(str(e)) from e
-
-
-def key_problems(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row with the number of rows with a null key and of key values
-    held by more than one row."""
-    cols = [resolve_column(df, k) for k in keys]
-    null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"), F.max(null_key.cast("int")).alias("_null"))
-    return per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("_null") == 1, F.col("_n"))), F.lit(0)).alias("null_keys"),
-        F.coalesce(F.sum(F.when((F.col("_null") == 0) & (F.col("_n") > 1), F.lit(1))), F.lit(0)).alias("repeated_keys"),
-    )
+    wh.create(name, schema, primary_keys, description)
+    shape = lambda s: [(f.name.lower(), f.dataType) for f in s]
+    found = shape(wh.read(name).schema), wh.primary_keys(name), wh.described(name).get("Comment", "")
+    if found != (shape(schema), list(primary_keys), description):
+        raise FeatureTableError(f"table {name} is already declared with a different definition")
 
 
 def write_feature_table(wh: Warehouse, name: str, df: DataFrame, mode: str = "overwrite") -> None:
     """Replace all rows of a declared feature table with ``df``.
 
     Refused (old rows kept) when the columns differ by name or type from the
-    declaration, or when a key is null or repeated."""
+    declaration, or when a key is null or repeated. The input is computed once:
+    null keys are counted while it is written, and repeated ones are looked for in
+    the written buckets, before the new rows become visible."""
     if mode != "overwrite":
         raise FeatureTableError(f"unsupported write mode {mode!r}")
-    defn = wh.definition(name)
-    if defn is None or not defn.primary_keys:
+    keys = wh.primary_keys(name) if wh.exists(name) else []
+    if not keys:
         raise FeatureTableError(f"feature table {name} is not declared")
-    declared = {f.name.lower(): f.dataType for f in defn.schema.fields}
+    schema = wh.read(name).schema
+    declared = {f.name.lower(): f.dataType for f in schema.fields}
     given = {f.name.lower(): f.dataType for f in df.schema.fields}
-    if set(declared) != set(given) or any(declared[c] != given[c] for c in declared):
+    if declared != given:
         raise FeatureTableError(
             f"columns of the write {sorted((c, t.simpleString()) for c, t in given.items())} differ from "
             f"the declared {sorted((c, t.simpleString()) for c, t in declared.items())}"
         )
-    rows = df.select(*[F.col(f"`{resolve_column(df, f.name)}`").alias(f.name) for f in defn.schema.fields])
-    problems = key_problems(rows, list(defn.primary_keys)).first()
-    if problems["null_keys"] or problems["repeated_keys"]:
-        raise FeatureTableError(
-            f"refusing write to {name}: {problems['null_keys']} rows with a null key, "
-            f"{problems['repeated_keys']} repeated key values"
-        )
-    wh.overwrite(name, rows)
+    rows = df.select(*[F.col(f"`{resolve_column(df, f.name)}`").alias(f.name) for f in schema.fields])
+    seen = Observation()
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+
+    def check(written: DataFrame) -> None:
+        nulls = seen.get["null_keys"]
+        repeated = written.groupBy(*keys).count().where("count > 1").count()
+        if nulls or repeated:
+            raise FeatureTableError(f"refusing write to {name}: {nulls} rows with a null key, {repeated} repeated key values")
+
+    wh.overwrite(name, rows.observe(seen, F.count_if(null_key).alias("null_keys")), check)
 
 
 @dataclass(frozen=True)
@@ -91,9 +86,8 @@ class FeatureLookup:
 
 
 def _lookup_frame(wh: Warehouse, lookup: FeatureLookup) -> tuple[DataFrame, list[str], list[str]]:
-    defn = wh.definition(lookup.table)
     table = wh.read(lookup.table)
-    table_keys = list(defn.primary_keys) if defn and defn.primary_keys else lookup.keys()
+    table_keys = wh.primary_keys(lookup.table) or lookup.keys()
     table_keys = [resolve_column(table, k) for k in table_keys]
     non_key = [c for c in table.columns if c not in table_keys]
     if lookup.feature_names is None:

@@ -1,8 +1,10 @@
 """Runs, metrics, models and model versions as ordinary tables.
 
-Tables (all append-only):
+Tables (all append-only, with a partition for each run or version, so that jobs
+can log at the same time):
 
 * ``runs``           - one row per trial: settings, status, best round, loss.
+* ``run_times``      - when a run's fit started and ended.
 * ``run_metrics``    - long-form metrics per run, split and metric; ``round``
                        is null for final metrics and set for per-round curves.
 * ``models``         - base score, feature names, label, signature and input
@@ -17,15 +19,20 @@ join through ``runs``.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from itertools import count
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyforge.functions.trees import NODE_SCHEMA, TreeModel
+from tallyforge.sources.warehouse import Warehouse
 
 __all__ = ["NODE_SCHEMA", "Registry", "best_runs", "final_metric", "latest_versions", "leaderboard", "lineage"]
-from tallyforge.sources.warehouse import TableDefinition, Warehouse
 
 RUNS_SCHEMA = (
     "experiment string, search_id string, run_id string, trial int, status string, n_estimators int, "
@@ -37,15 +44,17 @@ MODELS_SCHEMA = (
     "input_example_json string"
 )
 MODEL_VERSIONS_SCHEMA = "name string, version int, run_id string"
-EXPERIMENTS_SCHEMA = "experiment string"
-
-TABLE_SCHEMAS = {
-    "experiments": EXPERIMENTS_SCHEMA,
-    "runs": RUNS_SCHEMA,
-    "run_metrics": RUN_METRICS_SCHEMA,
-    "models": MODELS_SCHEMA,
-    "model_nodes": NODE_SCHEMA,
-    "model_versions": MODEL_VERSIONS_SCHEMA,
+EXPERIMENTS_SCHEMA = "experiment string, created_at timestamp"
+
+#: Columns and partition columns of each table.
+TABLES = {
+    "experiments": (EXPERIMENTS_SCHEMA, ["experiment"]),
+    "runs": (RUNS_SCHEMA, ["experiment", "run_id"]),
+    "run_times": ("run_id string, started_at timestamp, finished_at timestamp", ["run_id"]),
+    "run_metrics": (RUN_METRICS_SCHEMA, ["experiment", "run_id"]),
+    "models": (MODELS_SCHEMA, ["run_id"]),
+    "model_nodes": (NODE_SCHEMA, ["run_id"]),
+    "model_versions": (MODEL_VERSIONS_SCHEMA, ["name", "version"]),
 }
 
 
@@ -56,31 +65,21 @@ class Registry:
         self.wh = wh
         self.spark = wh.spark
 
-    def _schema(self, name: str):
-        from pyspark.sql.types import StructType
-
-        return StructType.fromDDL(TABLE_SCHEMAS[name])
-
-    def ensure(self) -> None:
-        for name in TABLE_SCHEMAS:
-            if self.wh.definition(name) is None:
-                self.wh.define(name, TableDefinition(self._schema(name)))
-
     def table(self, name: str) -> DataFrame:
-        return self.wh.read_or_empty(name, self._schema(name))
+        schema = StructType.fromDDL(TABLES[name][0])
+        return self.wh.read_or_empty(name, schema).select(schema.names)
 
-    def append(self, name: str, rows, tag: str | None = None) -> None:
-        df = rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, TABLE_SCHEMAS[name])
-        if self.wh.definition(name) is None:
-            self.wh.define(name, TableDefinition(self._schema(name)))
-        self.wh.append(name, df, tag)
+    def append(self, name: str, rows) -> None:
+        schema, partitions = TABLES[name]
+        df = rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, schema)
+        self.wh.replace_partitions(name, df, partitions)
 
     # ------------------------------------------------------------ experiments
     def create_experiment(self, experiment: str) -> None:
         """Create the experiment on first use; a second call is a no-op."""
         exists = self.table("experiments").where(F.col("experiment") == experiment).limit(1).count() > 0
         if not exists:
-            self.append("experiments", [(experiment,)])
+            self.append("experiments", [(experiment, dt.datetime.now())])
 
     # ------------------------------------------------------------ models
     def save_models(self, entries: list[tuple[str, TreeModel, str, str, str]]) -> None:
@@ -109,16 +108,35 @@ class Registry:
         return json.loads(meta[0]["signature_json"]) if meta and meta[0]["signature_json"] else {}
 
     # ------------------------------------------------------------ versions
+    def _claim(self, name: str, version: int) -> bool:
+        """Take a version number; only one job can create the file that stands for it."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.wh.root}/model_versions_taken/{quote(name, safe='')}/{version}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.getScheme() == "file":  # Hadoop's local files are not created atomically
+            fs.mkdirs(path.getParent())
+            return jvm.java.io.File(path.toUri().getPath()).createNewFile()
+        try:
+            fs.create(path, False).close()
+        except Py4JJavaError:
+            if fs.exists(path):
+                return False
+            raise
+        return True
+
     def register(self, name: str, run_id: str) -> DataFrame:
-        """Append ``run_id`` as version ``1 + max(version)`` of ``name``."""
-        current = self.table("model_versions").where(F.col("name") == name).agg(F.max("version")).first()[0]
-        version = int(current or 0) + 1
+        """Add ``run_id`` as the next version of ``name``. Jobs that register at the
+        same time get different numbers."""
+        newest = self.table("model_versions").where(F.col("name") == name).agg(F.max("version")).first()[0]
+        version = next(v for v in count(int(newest or 0) + 1) if self._claim(name, v))
         row = self.spark.createDataFrame([(name, version, run_id)], MODEL_VERSIONS_SCHEMA)
         self.append("model_versions", row)
         return row
 
     def register_version(self, name: str, version: int, run_id: str) -> None:
-        """Append a version row with an explicit version number."""
+        """Add ``run_id`` under a version number of the caller's choice."""
+        if not self._claim(name, int(version)):
+            raise ValueError(f"version {version} of {name} is taken")
         self.append("model_versions", [(name, int(version), run_id)])
 
     def latest_versions(self) -> DataFrame:

@@ -22,10 +22,13 @@ Space: ``n_estimators`` uniform integer 5..100, ``max_depth`` one of 3, 4, 5,
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
 import math
 import uuid
+from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 import numpy as np
@@ -197,6 +200,33 @@ def _fit_trials(data: DataFrame, features: list[str], label: str, settings: list
         return [FitResult(settings[0], None, error=str(exc))]
 
 
+def _log_trials(registry: Registry, data: DataFrame, label: str, split_col: str, search: tuple[str, str],
+                fits: dict[int, FitResult], about: tuple[str, str]) -> dict[int, str]:
+    """Log finished trials: models and metrics first, the ``runs`` rows last. Returns their run ids.
+
+    ``search`` is the experiment and the search id, ``about`` the models' signature and input example."""
+    experiment, search_id = search
+    run_ids = {i: uuid.uuid4().hex for i in fits}
+    ok = [(i, f) for i, f in fits.items() if f.error is None]
+    metric_rows, losses = [], {}
+    if ok:
+        for r in _batch_metrics(data, label, ok, split_col).collect():
+            i = int(r["trial"])
+            metric_rows += [(experiment, run_ids[i], r["split"], m, None, None if r[m] is None else float(r[m])) for m in METRIC_NAMES]
+            if r["split"] == "val":
+                losses[i] = float(r["root_mean_squared_error"])
+        metric_rows += [(experiment, run_ids[i], "val", "root_mean_squared_error", rnd, float(v)) for i, f in ok for rnd, v in enumerate(f.curve)]
+        registry.save_models([(run_ids[i], f.model, label, *about) for i, f in ok])
+        registry.append("run_metrics", metric_rows)
+    rows = []
+    for i, f in fits.items():
+        done, s = f.error is None, f.settings
+        rows.append((experiment, search_id, run_ids[i], i, "ok" if done else "failed", s.n_estimators, s.max_depth, s.max_leaves,
+                     f.best_round if done else None, losses.get(i, math.nan) if done else None))
+    registry.append("runs", rows)
+    return run_ids
+
+
 def hyperparameter_search(
     df: DataFrame,
     registry: Registry,
@@ -220,7 +250,6 @@ def hyperparameter_search(
     spark = df.sparkSession
     features = [resolve_column(df, f) for f in features]
     search_id = search_id or uuid.uuid4().hex
-    registry.ensure()
     registry.create_experiment(experiment)
     signature = signature_json(df, features, label)
     example_rows = input_example(df.where(F.col(split_col) == "train"), key, features).toPandas()
@@ -254,31 +283,7 @@ def hyperparameter_search(
                         for r in proposals.collect()}
             order = sorted(settings)
             fits = _fit_trials(data, features, label, [settings[i] for i in order], split_col, f"{registry.wh.root}/_scratch")
-            run_ids = {i: uuid.uuid4().hex for i in order}
-            ok = [(i, f) for i, f in zip(order, fits) if f.error is None]
-            metric_rows, losses = [], {}
-            if ok:
-                wide = _batch_metrics(data, label, ok, split_col).collect()
-                for r in wide:
-                    i = int(r["trial"])
-                    for m in METRIC_NAMES:
-                        v = r[m]
-                        metric_rows.append((experiment, run_ids[i], r["split"], m, None, None if v is None else float(v)))
-                    if r["split"] == "val":
-                        losses[i] = float(r["root_mean_squared_error"])
-                for i, f in ok:
-                    for rnd, v in enumerate(f.curve):
-                        metric_rows.append((experiment, run_ids[i], "val", "root_mean_squared_error", rnd, float(v)))
-                registry.save_models([(run_ids[i], f.model, label, signature, example) for i, f in ok])
-                registry.append("run_metrics", metric_rows)
-            run_rows = []
-            for i, f in zip(order, fits):
-                s = f.settings
-                status = "ok" if f.error is None else "failed"
-                best = f.best_round if f.error is None else None
-                run_rows.append((experiment, search_id, run_ids[i], i, status, s.n_estimators, s.max_depth,
-                                 s.max_leaves, best, losses.get(i, math.nan) if status == "ok" else None))
-            registry.append("runs", run_rows)
+            _log_trials(registry, data, label, split_col, (experiment, search_id), dict(zip(order, fits)), (signature, example))
             logged += len(order)
             if stop_after is not None and logged >= stop_after:
                 break
@@ -286,3 +291,88 @@ def hyperparameter_search(
         data.unpersist()
     runs = registry.table("runs").where((F.col("experiment") == experiment) & (F.col("search_id") == search_id))
     return SearchResult(search_id, runs)
+
+
+def propose_open(spark: SparkSession, history: list[tuple], running: list[BoostSettings], trial: int, seed: int) -> BoostSettings:
+    """Settings for one more trial while others run.
+
+    ``history`` holds ``(n_estimators, max_depth, max_leaves, loss)`` of finished trials.
+    A running one counts as if it ended with the worst loss so far, so that the next
+    proposal keeps away from it, and is never proposed again."""
+    worst = max((h[3] for h in history), default=0.0)
+    assumed = [(s.n_estimators, s.max_depth, s.max_leaves, worst) for s in running]
+    known = spark.createDataFrame([*history, *assumed], "n_estimators int, max_depth int, max_leaves int, loss double")
+    proposed = propose_tpe(spark, known, len(running) + 1, seed, trial).orderBy("trial").collect()
+    return _first_new([BoostSettings(r["n_estimators"], r["max_depth"], r["max_leaves"]) for r in proposed], running)
+
+
+def _first_new(proposed: list[BoostSettings], running: list[BoostSettings]) -> BoostSettings:
+    return next(s for s in proposed if s not in running)
+
+
+def parallel_search(
+    df: DataFrame,
+    registry: Registry,
+    features: list[str],
+    label: str,
+    key: str,
+    experiment: str,
+    n_trials: int = 32,
+    seed: int = 42,
+    search_id: str | None = None,
+    n_startup: int = 20,
+    max_running: int = 4,
+    split_col: str = "split",
+    fit: Callable[[int, BoostSettings], FitResult] | None = None,
+) -> SearchResult:
+    """Run (or continue) a search with up to ``max_running`` trials at a time.
+
+    Each trial is fitted by Spark jobs of its own and logged as soon as it ends, so a
+    stop costs only the trials that are running. A trial whose own settings or data
+    fail is logged as failed and the search goes on; errors of the cluster end it once
+    the running trials are done. :func:`hyperparameter_search` fits trials together,
+    which takes fewer jobs in all. ``fit`` replaces the fit of a trial."""
+    spark = df.sparkSession
+    features = [resolve_column(df, f) for f in features]
+    search_id = search_id or uuid.uuid4().hex
+    registry.create_experiment(experiment)
+    example = input_example(df.where(F.col(split_col) == "train"), key, features).toPandas().to_json(orient="records")
+    about, data = (signature_json(df, features, label), example), df.persist()
+    fit = fit or (lambda _, s: fit_boosted_trees(data, features, label, [s], split_col=split_col, scratch_dir=f"{registry.wh.root}/_scratch")[0])
+
+    def run(trial: int, settings: BoostSettings) -> None:
+        started = dt.datetime.now()
+        try:
+            found = fit(trial, settings)
+        except (ValueError, ArithmeticError, LookupError) as exc:
+            log.warning("fit failed for %s: %s", settings, exc)
+            found = FitResult(settings, None, error=str(exc))
+        finished = dt.datetime.now()
+        run_ids = _log_trials(registry, data, label, split_col, (experiment, search_id), {trial: found}, about)
+        registry.append("run_times", [(run_ids[trial], started, finished)])
+
+    mine = lambda: registry.table("runs").where((F.col("experiment") == experiment) & (F.col("search_id") == search_id))
+    done = {r["trial"] for r in mine().select("trial").collect()}
+    draws = {r["trial"]: BoostSettings(r["n_estimators"], r["max_depth"], r["max_leaves"])
+             for r in sample_trials(spark, n_trials + max_running, seed).collect()}
+    running: dict[Future, BoostSettings] = {}
+    try:
+        with ThreadPoolExecutor(max_running) as pool:
+            for trial in (t for t in range(n_trials) if t not in done):
+                if len(running) == max_running:
+                    ended, _ = wait(running, return_when=FIRST_COMPLETED)
+                    for future in ended:
+                        del running[future]
+                        future.result()
+                now = list(running.values())
+                if trial < n_startup:
+                    settings = _first_new([draws[trial], *(draws[n_trials + i] for i in range(max_running))], now)
+                else:
+                    ok = mine().where("status = 'ok' AND NOT isnan(loss)").select("n_estimators", "max_depth", "max_leaves", "loss")
+                    settings = propose_open(spark, [tuple(r) for r in ok.collect()], now, trial, seed)
+                running[pool.submit(run, trial, settings)] = settings
+            for future in running:
+                future.result()
+    finally:
+        data.unpersist()
+    return SearchResult(search_id, mine())

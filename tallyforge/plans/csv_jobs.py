@@ -31,6 +31,11 @@ def ingest_undeclared_tables(spark: SparkSession, csv_root: str, names, warehous
     and distinct values it has. Each column is counted from a scan of itself."""
     wh = warehouse_for(spark, warehouse)
     ingest_csv_tables(spark, wh, csv_root, list(names))
+    return column_report(wh, names)
+
+
+def column_report(wh: Warehouse, names) -> DataFrame:
+    """One row per column of each table: type, rows, filled rows and distinct values."""
     columns = []
     for name in names:
         table = wh.read(name)
@@ -46,12 +51,13 @@ def ingest_undeclared_tables(spark: SparkSession, csv_root: str, names, warehous
 def refresh_and_score_named_tables(spark: SparkSession, csv_root: str, warehouse=None, model_name: str = pm.MODEL_NAME) -> DataFrame:
     """The regular refresh: load the raw tables, rebuild the prepared and the
     feature table, and score with the newest registered model. Returns name, rows
-    and columns of all nine tables, read by name as a SQL user would."""
+    and columns of all nine tables. SQL users find them by their bare names if the
+    warehouse is in their current database."""
     wh = warehouse_for(spark, warehouse)
     ingest_raw_tables(spark, csv_root, wh)
     pm.publish_features(wh, pm.build_prepared(spark, _tables_from_warehouse(wh), wh))
     sj.score_latest_model(wh, model_name)
-    named = {n: spark.table(n) for n in (*RAW_TABLES, pm.PREPARED_TABLE, pm.FEATURE_TABLE, sj.PREDICTIONS_TABLE)}
+    named = {n: wh.read(n) for n in (*RAW_TABLES, pm.PREPARED_TABLE, pm.FEATURE_TABLE, sj.PREDICTIONS_TABLE)}
     return reduce(DataFrame.unionByName, [
         t.agg(F.lit(n).alias("table_name"), F.count("*").alias("row_count"), F.array(*map(F.lit, t.columns)).alias("column_names"))
         for n, t in named.items()])
@@ -89,8 +95,13 @@ def train_model_from_prepared(spark: SparkSession, csv_root: str, warehouse=None
     its validation and test RMSE."""
     wh = warehouse_for(spark, warehouse)
     ingest_raw_tables(spark, csv_root, wh, [table_name] if isinstance(table_name, str) else table_name)
-    prepared = pm.build_prepared(spark, _tables_from_warehouse(wh), wh)
-    rows = pm.prepared_training_rows(prepared, seed)
+    pm.build_prepared(spark, _tables_from_warehouse(wh), wh)
+    return train_from_prepared(wh, experiment_name, n_trials, model_name, seed)
+
+
+def train_from_prepared(wh: Warehouse, experiment_name: str, n_trials: int, model_name: str, seed: int = pm.SEED) -> DataFrame:
+    """The training part of :func:`train_model_from_prepared`, from the prepared table as it is."""
+    rows = pm.prepared_training_rows(wh.read(pm.PREPARED_TABLE), seed)
     registry = reg.Registry(wh)
     srch.hyperparameter_search(rows, registry, pm.FEATURES, pm.LABEL, pm.KEY, experiment_name, n_trials, seed)
     return registered_row(registry, register_highest_test_rmse(registry, experiment_name, model_name))

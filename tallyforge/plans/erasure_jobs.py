@@ -38,9 +38,9 @@ def erase_patients(wh: Warehouse, patient_keys: DataFrame, model_name: str = pm.
     ``table_name, rows_removed, rows_left``.
 
     Each table is replaced whole, and visits go after all rows that are found
-    through them, so a stopped run can be started again. Superseded files of this
-    run's own writes are removed at the end; those of earlier runs are for the
-    store's retention job to remove, and hold erased rows until then.
+    through them, so a stopped run can be started again. Superseded files that ``wh``
+    wrote are deleted at the end. Those of earlier runs still hold erased rows: a
+    warning names their folders, for the owner of the store to delete.
     """
     key = patient_keys.columns[0]
     patients = patient_keys.where(F.col(key).isNotNull()).select(_subject(key).alias("_subject")).distinct()
@@ -65,7 +65,8 @@ def erase_patients(wh: Warehouse, patient_keys: DataFrame, model_name: str = pm.
     sj.score_latest_model(wh, model_name)
     left = {name: wh.read(name).count() for name in before}
     for name in before:
-        log.info("%s: removed %d superseded writes", name, wh.vacuum(name))
+        for folder in wh.vacuum(name):
+            log.warning("delete %s: it still holds erased rows of %s", folder, name)
     return wh.spark.createDataFrame(
         [(name, n - left[name], left[name]) for name, n in before.items()],
         "table_name string, rows_removed bigint, rows_left bigint")

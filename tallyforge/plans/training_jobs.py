@@ -97,14 +97,15 @@ def split_exact_sizes(spark: SparkSession, source_dir: str, warehouse=None) -> D
     return pm.with_exact_split(ts.df).select(pm.KEY, "split")
 
 
-def _split_training_set(spark, source_dir, warehouse=None, seed: int = pm.SEED) -> tuple[Warehouse, DataFrame]:
+def split_training_set(spark, source_dir, warehouse=None, seed: int = pm.SEED) -> tuple[Warehouse, DataFrame]:
+    """The training set from the feature table, with each row's split."""
     wh, ts = _training_set(spark, source_dir, warehouse)
     return wh, pm.with_hash_split(ts.df, seed)
 
 
 def approx_label_quantiles(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Approximate median, p90 and p99 of the label in each split."""
-    _, df = _split_training_set(spark, source_dir, warehouse)
+    _, df = split_training_set(spark, source_dir, warehouse)
     q = F.percentile_approx(pm.LABEL, [0.5, 0.9, 0.99], 20000)
     return df.groupBy("split").agg(q.alias("_q")).select(
         "split", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
@@ -120,14 +121,14 @@ def feature_quantile_bins(spark: SparkSession, source_dir: str, max_bins: int =
 
 def model_input_example(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """The five train rows with the smallest key: key and features."""
-    _, df = _split_training_set(spark, source_dir, warehouse)
+    _, df = split_training_set(spark, source_dir, warehouse)
     return srch.input_example(df.where(F.col("split") == "train"), pm.KEY, pm.FEATURES)
 
 
 def model_signature(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Input and output schema of a model trained on the training set: all
     columns but the key and label, in feature-table order, and the label."""
-    _, df = _split_training_set(spark, source_dir, warehouse)
+    _, df = split_training_set(spark, source_dir, warehouse)
     train = df.where(F.col("split") == "train")
     inputs = [c for c in train.columns if c not in (pm.KEY, pm.LABEL, "split")]
     rows = srch.signature_rows(srch.signature_json(train, inputs, pm.LABEL))
@@ -138,12 +139,12 @@ def model_signature(spark: SparkSession, source_dir: str, warehouse=None) -> Dat
 
 def best_first_split(spark: SparkSession, source_dir: str, warehouse=None, feature: str = "EncounterCount") -> DataFrame:
     """Best first-round split of one feature on the train rows."""
-    _, df = _split_training_set(spark, source_dir, warehouse)
+    _, df = split_training_set(spark, source_dir, warehouse)
     return bst.best_first_split(df.where(F.col("split") == "train"), feature, pm.LABEL)
 
 
 def _fit(spark, source_dir, warehouse, settings: bst.BoostSettings):
-    wh, df = _split_training_set(spark, source_dir, warehouse)
+    wh, df = split_training_set(spark, source_dir, warehouse)
     fit = bst.fit_boosted_trees(df, pm.FEATURES, pm.LABEL, [settings], scratch_dir=f"{wh.root}/_scratch")[0]
     return wh, df, fit
 
@@ -199,7 +200,7 @@ def run_search(spark, source_dir, warehouse=None, n_trials: int = 32, seed: int
                experiment: str = pm.EXPERIMENT, search_id: str | None = None, stop_after: int | None = None):
     """Training set from the feature table, hash split, search, logged runs;
     one seed drives both the split and the search."""
-    wh, df = _split_training_set(spark, source_dir, warehouse, seed)
+    wh, df = split_training_set(spark, source_dir, warehouse, seed)
     registry = reg.Registry(wh)
     result = srch.hyperparameter_search(df, registry, pm.FEATURES, pm.LABEL, pm.KEY, experiment, n_trials, seed,
                                         search_id=search_id, stop_after=stop_after)
@@ -303,7 +304,7 @@ def retrain_and_promote_if_better(spark: SparkSession, source_dir: str, warehous
                                   experiment: str = pm.EXPERIMENT, model_name: str = pm.MODEL_NAME) -> DataFrame:
     """Search on current data, and register the search's best run on validation
     rows only if its error on test rows is below that of the version in use."""
-    wh, df = _split_training_set(spark, source_dir, warehouse, seed)
+    wh, df = split_training_set(spark, source_dir, warehouse, seed)
     registry = reg.Registry(wh)
     version, current = registry.load_registered(model_name)
     result = srch.hyperparameter_search(df, registry, pm.FEATURES, pm.LABEL, pm.KEY, experiment, n_trials, seed)

@@ -1,43 +1,27 @@
-"""Named Parquet tables with atomic replace and idempotent appends, on any
-Hadoop-compatible filesystem. SQL finds a replaced table by its bare name.
-
-Plain Parquet has no transactions, so every write goes to a fresh folder
-and becomes visible only when Spark's job commit drops ``_SUCCESS`` in it.
-A table folder holds one sub-folder per write, named
-``<sequence>.<operation>.<tag>``:
-
-* ``full``   - the complete contents; older writes stop counting.
-* ``append`` - rows added to the contents so far.
-* ``drop``   - the table reads as absent until the next ``full`` write.
-
-A reader resolves the newest complete ``full`` write plus what follows it;
-``read_parts`` returns the two separately for tables merged on read.
-A write that stops part way leaves a folder without ``_SUCCESS``, which
-readers ignore, so they see the whole old or the whole new contents. Tags
-make replays idempotent: a streaming batch writes under a tag derived from
-its batch id and is skipped if that tag already committed.
-
-Nothing is deleted except by ``vacuum``, which removes only superseded
-folders that the same ``Warehouse`` object wrote in the same run. One writer
-per table at a time is assumed.
+"""Named tables in one database of Spark's catalog.
+
+Spark keeps the tables' names, columns, keys, comments and partitions; SQL users find
+them there. With a metastore that outlasts the session, so do the tables. Rows are
+Parquet files in folders under the store's root.
+
+A table is replaced by writing a new folder and then pointing its name there, so
+readers see all old rows or all new ones, and a write that stops part way changes
+nothing. Dropping a table takes its name away. Folders of earlier runs are never
+deleted; ``vacuum`` removes those that this object wrote and that no name shows.
 """
 
 from __future__ import annotations
 
-import json
-import logging
+import hashlib
 import re
 import uuid
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-_WRITE_DIR = re.compile(r"^(\d{12})\.(full|append|drop)\.([A-Za-z0-9_\-]+)$")
-_DEFINITION_FILE = re.compile(r"^_table(?:\.(\d{12}))?\.json$")
-log = logging.getLogger(__name__)
 
 
 def check_identifier(name: str) -> str:
@@ -47,316 +31,140 @@ def check_identifier(name: str) -> str:
     return name
 
 
-@dataclass(frozen=True)
-class TableDefinition:
-    """What a table is declared as: schema, keys and description."""
-
-    schema: StructType
-    primary_keys: tuple[str, ...] = ()
-    description: str = ""
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def to_json(self) -> str:
-        return json.dumps(
-            {
-                "schema": json.loads(self.schema.json()),
-                "primary_keys": list(self.primary_keys),
-                "description": self.description,
-            },
-            sort_keys=True,
-        )
 
-    @staticmethod
-    def from_json(text: str) -> "TableDefinition":
-        raw = json.loads(text)
-        return TableDefinition(
-            schema=StructType.fromJson(raw["schema"]),
-            primary_keys=tuple(raw.get("primary_keys", ())),
-            description=raw.get("description", ""),
-        )
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name.lower(), f.dataType.simpleString()) for f in schema]
 
-    def same_as(self, other: "TableDefinition") -> bool:
-        def shape(d: TableDefinition):
-            fields = [(f.name.lower(), f.dataType.simpleString()) for f in d.schema.fields]
-            return fields, [k.lower() for k in d.primary_keys], d.description
 
-        return shape(self) == shape(other)
+class Warehouse:
+    """The tables of one database, with their files under ``root``.
 
+    Without ``database``, the store has a database of its own, named after its root,
+    and never changes what a name means elsewhere. Name a shared one, such as
+    ``default``, to let SQL users find the tables there.
+    """
 
-def _same_columns(a: StructType, b: StructType) -> bool:
-    shape = lambda s: sorted((f.name.lower(), f.dataType.simpleString()) for f in s.fields)
-    return shape(a) == shape(b)
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.database = check_identifier(database or f"store_{hashlib.md5(self.root.encode()).hexdigest()[:16]}")
+        self._made: dict[str, set[str]] = defaultdict(set)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_text(self.root)}")
 
+    def full_name(self, name: str) -> str:
+        return f"`{self.database}`.`{check_identifier(name)}`"
 
-@dataclass(frozen=True)
-class _Write:
-    seq: int
-    op: str
-    tag: str
-    path: str
-    complete: bool
+    def _new_folder(self, name: str, label: str) -> str:
+        folder = f"{self.root}/{name}/{label}-{uuid.uuid4().hex[:12]}"
+        self._made[name].add(folder)
+        return folder
 
+    # ------------------------------------------------------------ looking up
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(name))
 
-class Warehouse:
-    """A folder of named tables, all read and written through Spark."""
+    def read(self, name: str) -> DataFrame:
+        if not self.exists(name):
+            raise LookupError(f"table {name} does not exist in {self.database}")
+        return self.spark.table(self.full_name(name))
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._created: set[str] = set()
-        self._complete: set[str] = set()  # a committed write stays committed
-
-    # ------------------------------------------------------------ filesystem
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _write_text_once(self, path: str, text: str) -> bool:
-        """Publish a small text file atomically; False if it already exists."""
-        fs, target = self._fs(path)
-        if fs.exists(target):
-            return False
-        jvm = self.spark.sparkContext._jvm
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-        out = fs.create(tmp, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        return bool(fs.rename(tmp, target))
-
-    def _read_text(self, path: str) -> str | None:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        return self.read(name) if self.exists(name) else self.spark.createDataFrame([], schema)
+
+    def described(self, name: str) -> dict[str, str]:
+        """What the catalog says about a table, such as its ``Location`` and ``Comment``."""
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(name)}").collect()
+        return {r["col_name"]: r["data_type"] for r in rows[len(self.read(name).columns) :]}
+
+    def primary_keys(self, name: str) -> list[str]:
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)}").where("key = 'primary_keys'").first()
+        return found["value"].split(",") if found else []
+
+    # ------------------------------------------------------------ changing
+    def create(self, name: str, schema: StructType, keys: Sequence[str] = (), description: str = "",
+               partitions: Sequence[str] = (), buckets: int | None = None) -> None:
+        """Declare an empty table, unless there is one of that name.
+
+        A table with ``keys`` is stored in buckets by them, so that joins on the keys
+        need not move its rows."""
+        quoted = lambda names: ", ".join(f"`{n}`" for n in names)
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark.sql(" ".join([
+            f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in schema)})",
+            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')",
+            f"PARTITIONED BY ({quoted(partitions)})" if partitions else "",
+            f"CLUSTERED BY ({quoted(keys)}) SORTED BY ({quoted(keys)}) INTO {buckets} BUCKETS" if keys else "",
+            f"LOCATION {_text(self._new_folder(name, 'rows'))} COMMENT {_text(description)}",
+            f"TBLPROPERTIES ('primary_keys' = {_text(','.join(keys))})" if keys else "",
+        ]))
+
+    def overwrite(self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None, label: str = "rows") -> None:
+        """Replace all rows, and the columns too if they differ.
+
+        ``check`` gets the new rows as written and may refuse them by an error before
+        anyone sees them. ``label`` begins the name of the new folder."""
+        table, staged = self.full_name(name), self.full_name(f"{name}__{uuid.uuid4().hex[:12]}")
+        known = self.exists(name)
+        if known and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} belongs to somebody else: its rows are kept by the catalog itself")
+        keys, folder = self.primary_keys(name) if known else [], self._new_folder(name, label)
+        if keys:
+            buckets = int(self.described(name)["Num Buckets"])
+            writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        else:
+            writer = df.write
+        writer.option("path", folder).saveAsTable(staged)
         try:
-            jvm = self.spark.sparkContext._jvm
-            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            if check:
+                check(self.spark.table(staged))
+            if known and _columns(self.spark.table(table).schema) == _columns(df.schema):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
+                self.spark.catalog.refreshTable(table)
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
         finally:
-            stream.close()
-
-    def _writes(self, name: str) -> list[_Write]:
-        fs, p = self._fs(self.table_path(name))
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            if not status.isDirectory():
-                continue
-            m = _WRITE_DIR.match(status.getPath().getName())
-            if not m:
-                continue
-            path = f"{self.table_path(name)}/{status.getPath().getName()}"
-            if path not in self._complete and fs.exists(self._fs(f"{path}/_SUCCESS")[1]):
-                self._complete.add(path)
-            found.append(_Write(int(m.group(1)), m.group(2), m.group(3), path, path in self._complete))
-        return sorted(found, key=lambda w: w.seq)
-
-    def _next_path(self, name: str, op: str, tag: str | None) -> str:
-        writes = self._writes(name)
-        used = [w.seq for w in writes]
-        fs, p = self._fs(self.table_path(name))
-        if fs.exists(p):
-            for status in fs.listStatus(p):
-                m = _DEFINITION_FILE.match(status.getPath().getName())
-                if m and m.group(1):
-                    used.append(int(m.group(1)))
-        seq = max(used) + 1 if used else 1
-        tag = tag or uuid.uuid4().hex[:12]
-        if not re.match(r"^[A-Za-z0-9_\-]+$", tag):
-            raise ValueError(f"bad write tag {tag!r}")
-        path = f"{self.table_path(name)}/{seq:012d}.{op}.{tag}"
-        self._created.add(path)
-        return path
-
-    # ------------------------------------------------------------ catalog
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{check_identifier(name)}"
-
-    def definition(self, name: str) -> TableDefinition | None:
-        """The table's definition as of its newest complete write. A table
-        without primary keys may change shape when it is overwritten; the new
-        shape is recorded as ``_table.<sequence>.json`` before that write
-        starts, so it takes effect exactly when the write commits."""
-        fs, p = self._fs(self.table_path(name))
-        versions = {}
-        if fs.exists(p):
-            for status in fs.listStatus(p):
-                m = _DEFINITION_FILE.match(status.getPath().getName())
-                if m and not status.isDirectory():
-                    versions[int(m.group(1) or 0)] = status.getPath().getName()
-        if not versions:
-            return None
-        done = [w.seq for w in self._writes(name) if w.complete]
-        upto = max(done) if done else 0
-        usable = [v for v in versions if v <= upto] or [min(versions)]
-        text = self._read_text(f"{self.table_path(name)}/{versions[max(usable)]}")
-        return TableDefinition.from_json(text) if text else None
-
-    def define(self, name: str, definition: TableDefinition) -> TableDefinition:
-        """Declare a table once. Repeating the same definition is a no-op; a
-        different one is an error."""
-        existing = self.definition(name)
-        if existing is None:
-            if self._write_text_once(f"{self.table_path(name)}/_table.json", definition.to_json()):
-                return definition
-            existing = self.definition(name)
-        if not existing.same_as(definition):
-            raise ValueError(f"table {name} is already declared with a different definition")
-        return existing
+            self.spark.sql(f"DROP TABLE IF EXISTS {staged}")  # only the name: the rows stay in their folder
 
-    def exists(self, name: str) -> bool:
-        return self._resolve(name) is not None
-
-    def has_tag(self, name: str, tag: str) -> bool:
-        """Whether a write under ``tag`` has committed (for idempotent replays)."""
-        return any(w.complete and w.tag == tag for w in self._writes(name))
-
-    def tags(self, name: str) -> list[str]:
-        return [w.tag for w in self._writes(name) if w.complete]
-
-    # ------------------------------------------------------------ reading
-    def _resolve(self, name: str) -> list[str] | None:
-        """Paths of the current contents; None if the table is absent."""
-        done = [w for w in self._writes(name) if w.complete]
-        if not done or done[-1].op == "drop":
-            return None
-        base, appended = self._parts(name)
-        return base + appended
-
-    def _parts(self, name: str) -> tuple[list[str], list[str]]:
-        """Paths of the newest complete full write and of the appends after it."""
-        writes = [w for w in self._writes(name) if w.complete]
-        base = max((i for i, w in enumerate(writes) if w.op in ("full", "drop")), default=None)
-        start = 0 if base is None else base + 1
-        base_paths = [writes[base].path] if base is not None and writes[base].op == "full" else []
-        return base_paths, [w.path for w in writes[start:] if w.op == "append"]
-
-    def read_parts(self, name: str) -> tuple[DataFrame | None, DataFrame | None]:
-        """``(base, appended)``: the last full contents and the rows appended
-        since, each None when absent - for tables merged on read."""
-        base, deltas = self._parts(name)
-        schema = self.definition(name).schema
-        read = lambda paths: self.spark.read.schema(schema).parquet(*paths) if paths else None
-        return read(base), read(deltas)
-
-    def appends_since_full(self, name: str) -> int:
-        return len(self._parts(name)[1])
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows, found by column name; they are visible at once."""
+        if not self.exists(name):
+            self.create(name, df.schema)
+        df.select(self.read(name).columns).write.insertInto(self.full_name(name))
 
-    def read(self, name: str) -> DataFrame:
-        paths = self._resolve(name)
-        if paths is None:
-            raise LookupError(f"table {name} does not exist under {self.root}")
-        defn = self.definition(name)
-        if defn is None:
-            raise LookupError(f"table {name} has no definition")
-        schema = defn.schema
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def replace_partitions(self, name: str, df: DataFrame, partitions: Sequence[str]) -> None:
+        """Write the partitions that ``df`` has rows for, replacing what they held.
 
-    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        if self.exists(name):
-            return self.read(name)
-        return self.spark.createDataFrame([], schema)
-
-    def view(self, name: str, view_name: str | None = None) -> DataFrame:
-        """Read a table and expose it to SQL as a temporary view."""
-        df = self.read(name)
-        df.createOrReplaceTempView(view_name or name)
-        return df
-
-    # ------------------------------------------------------------ writing
-    def _ensure_definition(self, name: str, df: DataFrame) -> TableDefinition:
-        defn = self.definition(name)
-        if defn is None:
-            defn = self.define(name, TableDefinition(schema=df.schema))
-        return defn
-
-    def _conform(self, defn: TableDefinition, df: DataFrame) -> DataFrame:
-        """Select the declared columns by name (case-insensitively), cast to
-        the declared types; refuse missing or extra columns."""
-        by_lower = {c.lower(): c for c in df.columns}
-        declared = [f.name.lower() for f in defn.schema.fields]
-        missing = [f.name for f in defn.schema.fields if f.name.lower() not in by_lower]
-        extra = [c for c in df.columns if c.lower() not in declared]
-        if missing or extra:
-            raise ValueError(f"columns differ from the declared table: missing {missing}, extra {extra}")
-        cols = []
-        for f in defn.schema.fields:
-            src = df.schema[by_lower[f.name.lower()]]
-            if src.dataType != f.dataType:
-                raise ValueError(
-                    f"column {f.name} is {src.dataType.simpleString()}, declared {f.dataType.simpleString()}"
-                )
-            cols.append(F.col(f"`{src.name}`").alias(f.name))
-        return df.select(*cols)
-
-    def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> str:
-        """Replace the whole contents. The old contents stay readable until the
-        new write commits. A table declared with primary keys keeps its
-        declared columns; any other table takes the shape of the new rows."""
-        defn = self._ensure_definition(name, df)
-        path = self._next_path(name, "full", tag)
-        if not defn.primary_keys and not _same_columns(defn.schema, df.schema):
-            seq = int(path.rsplit("/", 1)[-1].split(".", 1)[0])
-            defn = TableDefinition(df.schema, (), defn.description)
-            self._write_text_once(f"{self.table_path(name)}/_table.{seq:012d}.json", defn.to_json())
-        self._conform(defn, df).write.parquet(path)
-        self._name_in_catalog(name, path, defn.schema)
-        return path
-
-    def _name_in_catalog(self, name: str, path: str, schema: StructType) -> None:
-        """Point the catalog's table ``name`` at the folder just written.
-
-        A table of that name whose rows the catalog itself keeps is somebody
-        else's and stays as it is. Appended rows join the named table with the
-        next overwrite."""
-        catalog = self.spark.catalog
-        full_name = f"`{catalog.currentDatabase()}`.`{name}`"
-        if catalog.tableExists(full_name):
-            if catalog.getTable(full_name).tableType != "EXTERNAL":
-                log.warning("the catalog has a table %s of its own; it does not show %s", name, path)
-                return
-            if [(f.name, f.dataType) for f in self.spark.table(full_name).schema] == [(f.name, f.dataType) for f in schema]:
-                location = path.replace("\\", "\\\\").replace("'", "\\'")
-                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{location}'")
-                catalog.refreshTable(full_name)
-                return
-            self.spark.sql(f"DROP TABLE {full_name}")  # only the name: the rows are outside the catalog
-        catalog.createTable(full_name, path=path, source="parquet", schema=schema)
-
-    def append(self, name: str, df: DataFrame, tag: str | None = None) -> str | None:
-        """Add rows. With a tag, a second append under the same tag is skipped."""
-        if tag is not None and self.has_tag(name, tag):
-            return None
-        defn = self._ensure_definition(name, df)
-        path = self._next_path(name, "append", tag)
-        self._conform(defn, df).write.parquet(path)
-        return path
-
-    def vacuum(self, name: str) -> int:
-        """Remove write folders of ``name`` that this object created in this
-        run and that a newer complete full write has superseded. Folders from
-        other runs or writers are never touched. Returns how many went."""
-        writes = self._writes(name)
-        fulls = [w.seq for w in writes if w.complete and w.op == "full"]
-        if not fulls:
-            return 0
-        newest = max(fulls)
-        removed = 0
-        for w in writes:
-            if w.seq < newest and w.path in self._created:
-                fs, p = self._fs(w.path)
-                if fs.delete(p, True):
-                    removed += 1
-                self._created.discard(w.path)
-        return removed
+        Doing it again changes nothing, and jobs that write other partitions at the
+        same time don't disturb each other."""
+        order = [c for c in df.columns if c not in partitions] + list(partitions)
+        self.create(name, df.select(order).schema, partitions=partitions)
+        df.select(order).write.insertInto(self.full_name(name), overwrite=True)
 
     def drop(self, name: str) -> None:
-        """Make the table read as absent; no error if it does not exist."""
-        if not self.exists(name):
-            return
-        path = self._next_path(name, "drop", None)
-        fs, p = self._fs(path)
-        fs.mkdirs(p)
-        self._write_text_once(f"{path}/_SUCCESS", "")
+        """Take the table's name away; no error if there is none."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+
+    def _unseen(self, name: str) -> list:
+        """Paths of the table's folders that its name doesn't show."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{check_identifier(name)}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        current = self.described(name)["Location"].rsplit("/", 1)[-1] if self.exists(name) else ""
+        found = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return [p for p in found if p.getName() != current]
+
+    def vacuum(self, name: str) -> list[str]:
+        """Delete the folders this object wrote for a table that its name no longer
+        shows. Frames read from them before can't be used any more. Returns the
+        superseded folders of earlier runs, which stay for their owner to delete."""
+        mine = {folder.rsplit("/", 1)[-1] for folder in self._made[name]}
+        left = []
+        for path in self._unseen(name):
+            if path.getName() in mine:
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            else:
+                left.append(path.toString())
+        return left

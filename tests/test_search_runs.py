@@ -1,11 +1,14 @@
 import math
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.functions.trees import score
+from tallyforge.functions.trees import TreeModel, score
 from tallyforge.operators import registry as reg
-from tallyforge.operators.search import hyperparameter_search
+from tallyforge.operators.boosting import BoostSettings, FitResult
+from tallyforge.operators.search import hyperparameter_search, parallel_search, propose_open
 
 
 def _data(spark, n=240, seed=11):
@@ -25,11 +28,12 @@ def test_search_logs_complete_runs_and_resumes(spark, wh):
     first = hyperparameter_search(df, registry, ["a", "b"], "y", "key", "exp", n_trials=3, seed=1,
                                   search_id="s1", stop_after=1)
     assert [r["trial"] for r in first.runs.collect()] == [0]
+    first_id = first.runs.first()["run_id"]
     done = hyperparameter_search(df, registry, ["a", "b"], "y", "key", "exp", n_trials=3, seed=1, search_id="s1")
     runs = done.runs.orderBy("trial").collect()
     assert [r["trial"] for r in runs] == [0, 1, 2]
     assert len({r["run_id"] for r in runs}) == 3
-    assert runs[0]["run_id"] == first.runs.first()["run_id"]
+    assert runs[0]["run_id"] == first_id
     metrics = registry.table("run_metrics")
     for r in runs:
         assert r["status"] == "ok"
@@ -46,3 +50,39 @@ def test_search_logs_complete_runs_and_resumes(spark, wh):
     board = reg.leaderboard(registry.table("runs"), metrics, "exp").collect()
     assert [r["rank"] for r in board] == [1, 2, 3]
     assert [r["val_rmse"] for r in board] == sorted(r["loss"] for r in runs)
+
+
+def test_parallel_trials_are_logged_one_by_one(spark, wh):
+    # Made-up fits: trial 2 fails, trial 3 stops the search while others run.
+    df, registry, tried = _data(spark), reg.Registry(wh), []
+    model = TreeModel(10.0, ["a", "b"], [])
+
+    def fit(trial, settings):
+        tried.append(trial)
+        if trial == 2:
+            raise ValueError("made to fail")
+        if trial == 3 and tried.count(3) == 1:
+            raise ConnectionError("made to stop")
+        time.sleep(0.5)
+        return FitResult(settings, model, curve=[1.0], best_round=0)
+
+    search = lambda: parallel_search(df, registry, ["a", "b"], "y", "key", "exp", 8, seed=3, search_id="s", n_startup=4, max_running=2, fit=fit)
+    with pytest.raises(ConnectionError):
+        search()
+    logged = {r["trial"] for r in registry.table("runs").collect()}
+    assert {0, 1, 2} <= logged and 3 not in logged
+    runs = {r["trial"]: r for r in search().runs.collect()}
+    assert sorted(runs) == list(range(8)) and all(tried.count(t) == 1 for t in range(8) if t != 3)
+    assert [t for t in runs if runs[t]["status"] == "failed"] == [2] and runs[2]["loss"] is None
+    times = {r["run_id"]: (r["started_at"], r["finished_at"]) for r in registry.table("run_times").collect()}
+    assert set(times) == {r["run_id"] for r in runs.values()}
+    open_at = lambda moment: sum(a <= moment < b for a, b in times.values())
+    assert max(open_at(a) for a, _ in times.values()) == 2
+
+
+def test_open_trials_are_not_proposed_again(spark):
+    history = [(10 * i + 5, 3 + i % 3, None, float(i)) for i in range(8)]
+    opened = []
+    for trial in range(20, 24):
+        opened.append(propose_open(spark, history, opened, trial, seed=1))
+    assert len(set(opened)) == 4 and all(isinstance(s, BoostSettings) for s in opened)

@@ -58,14 +58,8 @@ def test_late_quarantine_is_a_partition(spark, scratch):
     assert _rows_of(on_time.unionByName(late)) == _rows_of(everything)
 
 
-def test_growing_tables_are_compacted_without_loss(spark, scratch):
-    wh, everything = _two_phases(spark, scratch, lambda s, w, c: feeds.quarantine_late_claims(s, w, c, compact_every=1))
-    assert any(t.startswith("c") for t in wh.tags("on_time_claims"))
-    assert _rows_of(wh.read("on_time_claims").unionByName(wh.read("late_claims"))) == _rows_of(everything)
-
-
 def test_dedup_keeps_one_row_per_visit_across_restart(spark, scratch):
-    wh, everything = _two_phases(spark, scratch, lambda s, w, c: feeds.dedup_encounters(s, w, c, compact_every=1))
+    wh, everything = _two_phases(spark, scratch, feeds.dedup_encounters)
     kept = [r["Id"] for r in wh.read("encounters_dedup").collect()]
     assert sorted(kept) == sorted({r["Id"] for r in everything.collect()})
 
@@ -102,8 +96,9 @@ def test_feature_upsert_counts_and_column_order(spark, scratch):
     write(0)
     run()
     write(1)
+    patients = patients.union(spark.createDataFrame([("new",)], "Id string"))
     run()
     out = feeds.patient_features(wh)
     assert out.columns == ["ClaimCount", "ImmunizationCount", "EncounterCount", "MedicationCount", "ProcedureCount", "PatientId"]
     got = {r["PatientId"]: tuple(r)[:5] for r in out.collect()}
-    assert got == {"p1": (3, 0, 0, 1, 0), "p2": (1, 0, 2, 0, 0), "p3": (0, 0, 0, 0, 1)}
+    assert got == {"p1": (3, 0, 0, 1, 0), "p2": (1, 0, 2, 0, 0), "p3": (0, 0, 0, 0, 1), "new": (0, 0, 0, 0, 0)}

@@ -1,3 +1,6 @@
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -6,35 +9,50 @@ from tallyforge.operators import feature_tables as ft
 from tallyforge.operators.registry import Registry, best_runs, latest_versions
 from tallyforge.plans.csv_jobs import ingest_undeclared_tables
 from tallyforge.sources.csv import infer_csv_types, ingest_csv_tables, read_csv, write_csv
-from tallyforge.sources.warehouse import TableDefinition, Warehouse
+from tallyforge.sources.warehouse import Warehouse
+
 
+def _broken(spark):
+    """Rows whose computation fails part way."""
+    return spark.range(1000).select(F.when(F.col("id") == 999, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("bigint").alias("id"))
 
-def test_overwrite_is_atomic_and_appends_are_idempotent(spark, wh):
+
+def test_tables_are_replaced_whole_and_appended_rows_are_visible(spark, wh):
     wh.overwrite("t", spark.range(5))
-    # A write that died part way: a folder without _SUCCESS.
-    path = wh._next_path("t", "full", None)
-    spark.range(100).write.parquet(f"{path}/_temporary_attempt")
+    with pytest.raises(Exception, match="stopped"):
+        wh.overwrite("t", _broken(spark))
     assert wh.read("t").count() == 5
     wh.overwrite("t", wh.read("t").where("id < 2"))
-    assert wh.read("t").count() == 2
-    wh.append("t", spark.range(3), "b1")
-    wh.append("t", spark.range(3), "b1")
-    assert wh.read("t").count() == 5
-    wh.drop("t")
-    assert not wh.exists("t")
+    wh.append("t", spark.range(3))
+    assert wh.read("t").count() == 5 and spark.table(wh.full_name("t")).count() == 5
+    for _ in range(2):
+        wh.drop("t")
+        assert not wh.exists("t") and not spark.catalog.tableExists(wh.full_name("t"))
+    with pytest.raises(LookupError):
+        wh.read("t")
     with pytest.raises(ValueError):
-        wh.table_path("bad name; drop")
+        wh.read("bad name; drop")
+    assert [r.tableName for r in spark.sql(f"SHOW TABLES IN {wh.database}").collect()] == []
 
 
-def test_sql_finds_the_rows_last_written(spark, wh, scratch):
-    wh.overwrite("named_rows", spark.range(5))
-    assert spark.sql("select count(*) from named_rows").first()[0] == 5
-    wh.overwrite("named_rows", spark.range(3))
-    assert spark.sql("select count(*) from named_rows").first()[0] == 3
-    wh.overwrite("named_rows", spark.createDataFrame([("a", 1)], "k string, v int"))
-    assert spark.table("named_rows").collect() == [("a", 1)]
+def test_partitions_are_replaced_once_and_at_the_same_time(spark, wh):
+    rows = lambda i, n: spark.createDataFrame([(f"r{i}", v) for v in range(n)], "run string, v int")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: wh.replace_partitions("p", rows(i, 3), ["run"]), range(4)))
+    wh.replace_partitions("p", rows(2, 5), ["run"])
+    assert {r["run"]: r["count"] for r in wh.read("p").groupBy("run").count().collect()} == {"r0": 3, "r1": 3, "r2": 5, "r3": 3}
+
+
+def test_sql_finds_the_tables_of_a_shared_database_only(spark, scratch):
+    shared = Warehouse(spark, f"{scratch}/shared", database="default")
+    shared.overwrite("named_rows", spark.range(5))
+    shared.append("named_rows", spark.range(1))
+    assert spark.sql("select count(*) from named_rows").first()[0] == 6
+    shared.overwrite("named_rows", spark.createDataFrame([("a", 1)], "k string, v int"))
     Warehouse(spark, f"{scratch}/other").overwrite("named_rows", spark.range(2))
-    assert spark.table("named_rows").count() == 2 and wh.read("named_rows").count() == 1
+    assert spark.table("named_rows").collect() == [("a", 1)]
+    shared.drop("named_rows")
+    assert not spark.catalog.tableExists("named_rows")
 
 
 def test_undeclared_csv_types(spark, wh, scratch):
@@ -110,10 +128,8 @@ def test_csv_round_trip_and_inference(spark, scratch, wh):
 
 def test_plain_tables_take_the_new_shape_on_overwrite(spark, wh):
     wh.overwrite("preds", spark.createDataFrame([(1, 2.0)], "a bigint, prediction double"))
-    path = wh._next_path("preds", "full", None)
-    # A replacement with another shape that dies part way changes nothing.
-    wh._write_text_once(f"{wh.table_path('preds')}/_table.{int(path.rsplit('/', 1)[-1][:12]):012d}.json",
-                        TableDefinition(StructType.fromDDL("k string")).to_json())
+    with pytest.raises(Exception, match="stopped"):
+        wh.overwrite("preds", _broken(spark))
     assert wh.read("preds").columns == ["a", "prediction"]
     wh.overwrite("preds", spark.createDataFrame([("p", 1, 2.0)], "k string, a bigint, prediction double"))
     assert wh.read("preds").columns == ["k", "a", "prediction"] and wh.read("preds").count() == 1
@@ -135,14 +151,46 @@ def test_raw_tables_round_trip_through_csv(spark, data_dir, scratch, wh):
         assert back.exceptAll(tables[name]).count() == 0 and tables[name].exceptAll(back).count() == 0
 
 
-def test_vacuum_removes_only_own_superseded_folders(spark, wh, scratch):
-    from tallyforge.sources.warehouse import Warehouse
-
+def test_vacuum_removes_only_own_superseded_folders(spark, wh):
     other = Warehouse(spark, wh.root)
     other.overwrite("v", spark.range(3))
-    wh.append("v", spark.range(2), "a1")
-    wh.overwrite("v", wh.read("v"))
-    wh.append("v", spark.range(1), "a2")
-    assert wh.vacuum("v") == 1
-    assert wh.read("v").count() == 6
-    assert len(other._writes("v")) == 3
+    wh.overwrite("v", wh.read("v").union(spark.range(1)))
+    wh.overwrite("v", wh.read("v").union(spark.range(1)))
+    left = wh.vacuum("v")
+    assert len(left) == 1 and len(os.listdir(f"{wh.root}/v")) == 2 and wh.read("v").count() == 5
+    assert other.vacuum("v") == [] and len(os.listdir(f"{wh.root}/v")) == 1
+
+
+def test_lookups_need_not_move_the_feature_table(spark, wh):
+    schema = StructType.fromDDL("ClaimCount bigint, PatientId string")
+    ft.create_feature_table(wh, "feats", ["PatientId"], schema, "it's described")
+    ft.write_feature_table(wh, "feats", spark.range(50).selectExpr("id AS ClaimCount", "concat('p', id) AS PatientId"))
+    assert (wh.described("feats")["Comment"], wh.primary_keys("feats")) == ("it's described", ["PatientId"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labels = spark.range(90).selectExpr("concat('p', id) AS PatientId")
+        found = ft.lookup_features(labels, wh, ft.FeatureLookup("feats", "PatientId"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and found.where("ClaimCount IS NOT NULL").count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_versions_registered_at_once_get_their_own_numbers(spark, wh):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: Registry(wh).register("a model/é", f"run{i}"), range(4)))
+    rows = Registry(wh).table("model_versions").collect()
+    assert sorted(r["version"] for r in rows) == [1, 2, 3, 4] and len({r["run_id"] for r in rows}) == 4
+    with pytest.raises(ValueError):
+        Registry(wh).register_version("a model/é", 2, "other")
+
+
+def test_best_runs_reads_one_experiment(spark, wh):
+    registry = Registry(wh)
+    registry.append("runs", [(e, "s", f"{e}{i}", i, "ok", 10, 3, None, 1, 0.0) for e in "xy" for i in range(2)])
+    registry.append("run_metrics", [(e, f"{e}{i}", "val", "root_mean_squared_error", None, 1.0 + i) for e in "xy" for i in range(2)])
+    best = best_runs(registry.table("runs"), registry.table("run_metrics"), "y")
+    assert best.first()["run_id"] == "y0"
+    scans = [line for line in best._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line]
+    assert len(scans) >= 2 and all("= y)" in line.split("PartitionFilters")[1] for line in scans)
