@@ -55,7 +55,8 @@ def conversations(messages: DataFrame, branches: int | None = None) -> DataFrame
     Messages have ``tree, id, parent, role, text, score``. A message whose parent is
     null or missing starts its tree. Paths are ranked by mean score, then by leaf;
     ``branches`` keeps the best ones of each tree. A null text is empty, a null
-    score is 0. Messages without a tree or id, and those in a circle, are left out.
+    score is 0. Messages without a tree or id are left out, and so are those in a
+    circle and those that reply to one.
     """
     nodes = messages.where("tree is not null and id is not null")
     ids = nodes.select("tree", "id")
@@ -63,11 +64,13 @@ def conversations(messages: DataFrame, branches: int | None = None) -> DataFrame
     jump = stored(jump.select("tree", "id", "up"))
     leaves = ids.join(jump.select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti")
     path, step = leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("back")), 1
-    while not jump.isEmpty():
+    longest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    while step <= longest and not jump.isEmpty():
         further = path.join(jump, ["tree", "id"]).select("tree", "leaf", F.col("up").alias("id"), (F.col("back") + step).alias("back"))
         path = stored(path.union(further))
         second = jump.select("tree", F.col("id").alias("up"), F.col("up").alias("top"))
-        jump, step = stored(jump.join(second, ["tree", "up"]).select("tree", "id", F.col("top").alias("up")).where("id != up")), step * 2
+        jump, step = stored(jump.join(second, ["tree", "up"]).select("tree", "id", F.col("top").alias("up"))), step * 2
+    path = path.join(jump.select("tree", F.col("id").alias("leaf")), ["tree", "leaf"], "left_anti")  # these never reach a root
     if branches is not None:
         scored = path.join(nodes.select("tree", "id", F.coalesce("score", F.lit(0.0)).alias("score")), ["tree", "id"])
         rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))

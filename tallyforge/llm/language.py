@@ -23,8 +23,6 @@ from tallyforge.llm.words import slices, text_bytes, with_columns
 
 #: Letter sequences are counted in this many slots, so the model has a fixed size per language.
 SLOTS = 1 << 14
-#: Languages that a model may have.
-MAX_LANGUAGES = 500
 _HIDDEN = re.compile(rb"<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
 #: Pages that a host or domain needs for its own counts to weigh as much as those above it.
 SMOOTHING = 5.0
@@ -46,15 +44,15 @@ def letter_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> tup
             for i, language in enumerate(part.column("lang").to_pylist()):
                 total[language] += np.bincount(_slots(data[offsets[i] : offsets[i + 1]]), minlength=SLOTS)
         for language, counts in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array([language] * SLOTS), pa.array(np.arange(SLOTS)), pa.array(counts)], ["lang", "slot", "n"])
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], ["lang", "slot", "n"])
 
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
-    languages = sorted(r[0] for r in known.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    languages = sorted(r[0] for r in known.select("lang").distinct().collect())
+    at = {language: i for i, language in enumerate(languages)}
     counts = np.full((len(languages), SLOTS), 0.5)
     for row in known.mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[languages.index(row["lang"]), row["slot"]] += row["n"]
+        counts[at[row["lang"]], row["slot"]] += row["n"]
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
@@ -70,7 +68,7 @@ def page_languages(pages: DataFrame, languages: list[str], letters: np.ndarray,
         out = []
         for page in part.column("html").to_pylist():
             slots = _slots(np.frombuffer(_HIDDEN.sub(b" ", (page or "").encode()), np.uint8))
-            score = shared.value[:, slots].sum(axis=1) / np.sqrt(1 + len(slots))  # neighbouring letters aren't independent
+            score = shared.value @ np.bincount(slots, minlength=SLOTS) / np.sqrt(1 + len(slots))  # neighbouring letters aren't independent
             chance = np.exp(score - score.max())
             out.append((chance / chance.sum()).tolist())
         return [pa.array(out, pa.list_(pa.float64()))]

@@ -15,11 +15,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyforge.llm.store import stored
+from tallyforge.llm.store import numbered, stored
 
 #: Levels of a tree that one stored link passes; a task holds 2 to this power nodes at a time.
 LINK_LEVELS = 10
@@ -53,20 +53,6 @@ def row_digest(*values: Column | str) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts)), 256)
 
 
-def _numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """Add ``at``, each row's place in its tree, and ``size``, the tree's number of rows.
-
-    Rows are sorted over all partitions; only each partition's count per tree is summed up further.
-    """
-    sorted_rows = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    placed = stored(sorted_rows.withColumns({"part": F.spark_partition_id(), "seq": F.monotonically_increasing_id()}))
-    tree = Window.partitionBy("tree")
-    before = F.sum("rows").over(tree.orderBy("part")) - F.col("rows")
-    runs = placed.groupBy("tree", "part").agg(F.min("seq").alias("low"), F.count("*").alias("rows"))
-    runs = runs.select("tree", "part", (before - F.col("low")).alias("shift"), F.sum("rows").over(tree).alias("size"))
-    return placed.join(runs, ["tree", "part"]).withColumn("at", F.col("seq") + F.col("shift")).drop("part", "seq", "shift")
-
-
 def _link(rows: pa.Table, link_levels: int) -> pa.Table:
     """Hash neighbouring nodes of one tree together, level by level, and give each node its siblings on the way up."""
     rows = rows.sort_by("at")
@@ -118,9 +104,9 @@ def manifest(
         F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"),
         F.col(key).alias("key"), F.unhex(leaf).alias("digest"), F.unhex(F.col(found) if found else leaf).alias("found"),
     )
-    trees = _grown(_numbered(rows, "key", "digest"), "subroot", link_levels)
+    trees = _grown(numbered(rows, "tree", "key", "digest"), "subroot", link_levels)
     tops = [t.where("is_top AND at = 0").select(F.lit("").alias("tree"), F.col("parent").alias("node"), F.col("up").alias("digest")) for t in trees]
-    last = _grown(_numbered(reduce(DataFrame.union, tops), "node"), ROOT, link_levels)
+    last = _grown(numbered(reduce(DataFrame.union, tops), "tree", "node"), ROOT, link_levels)
     subroot = F.when(F.col("is_top"), F.col("up"))
     inner = [t.select("node", "parent", "up", "siblings", subroot.alias("subroot")) for t in trees[1:]]
     inner += [t.select("node", "parent", "up", "siblings", F.lit(None).cast("binary").alias("subroot")) for t in last]

@@ -19,28 +19,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyforge.llm.store import stored
+from tallyforge.llm.store import numbered, stored
 from tallyforge.llm.words import SPACED, Words, with_columns
 
 #: Documents in a group of the first level, and groups whose leftovers meet on each later level.
 GROUP_DOCS, FAN_IN = 20_000, 64
-#: The list of sources with their sizes and targets is handled on the driver up to this length.
-MAX_SOURCES = 100_000
-
-
-def targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
-    """Share ``total`` by weight; what exceeds ``most`` times a source's size is shared again."""
-    size, weight = np.asarray(sizes, float), np.asarray(weights, float)
-    out, free = np.zeros(len(size)), np.ones(len(size), bool)
-    while free.any():
-        level = (total - out[~free].sum()) * weight / weight[free].sum()
-        over = free & (level > most * size)
-        if not over.any():
-            out[free] = level[free]
-            break
-        out[over] = most * size[over]
-        free &= ~over
-    return out.tolist()
+
+
+def with_targets(sources: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """Add ``rank`` and ``target`` to ``source, source_size``: shares of all words by weight.
+
+    What exceeds ``most`` times a source's size is shared again among those below that,
+    until none is above."""
+    named = sources.withColumns({"all": F.lit(0), "last": F.col("source").isNull()})
+    ranked = numbered(named, "all", "last", "source").withColumnRenamed("at", "rank")
+    weight = F.array(*map(F.lit, map(float, weights)))[(F.col("rank") % len(weights)).cast("int")]
+    rows = ranked.select("source", "source_size", "rank", weight.alias("weight"), F.lit(None).cast("double").alias("target"))
+    total = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    while True:
+        rows, open_ = stored(rows), F.col("target").isNull()
+        full, free = rows.agg(F.sum("target"), F.sum(F.when(open_, F.col("weight")))).first()
+        if free is None:
+            return rows.drop("weight")
+        level, limit = F.col("weight") * ((total - (full or 0.0)) / free), F.col("source_size") * float(most)
+        if rows.where(open_ & (level > limit)).isEmpty():
+            return rows.withColumn("target", F.coalesce("target", level)).drop("weight")
+        rows = rows.withColumn("target", F.when(open_ & (level > limit), limit).otherwise(F.col("target")))
 
 
 def _pivot(size: list[int], part: list[float], rng: np.random.Generator) -> tuple[list[float], int | None]:
@@ -105,24 +109,16 @@ def mixed(
 
     named = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"))
     sized = stored(with_columns(named, "text", [T.StructField("size", T.LongType())], count).drop("text"))
-    per_source = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).limit(MAX_SOURCES + 1).collect()
-    if len(per_source) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    per_source.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
-    sizes = [r["size"] for r in per_source]
-    wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
-    table = docs.sparkSession.createDataFrame(
-        [(r["source"], i, r["size"], t) for i, (r, t) in enumerate(zip(per_source, wanted))],
-        T.StructType([sized.schema["source"], *(T.StructField(n, k) for n, k in (("rank", T.LongType()), ("source_size", T.LongType()), ("target", T.DoubleType())))]),
-    )
+    per_source = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")))
+    table = with_targets(per_source.drop("n"), weights, share, most).withColumnRenamed("source", "_source")
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     order = F.xxhash64(F.lit(seed), "id", "size")
     level = (
-        sized.join(F.broadcast(table.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")))
+        sized.join(table, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("order", order)
         .select("id", "size", "rank", "source_size", "target", "order", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part"))
     )
-    groups = 1 + sum(r["n"] for r in per_source) // GROUP_DOCS
+    groups = 1 + (per_source.agg(F.sum("n")).first()[0] or 0) // GROUP_DOCS
     level = level.withColumn("group", F.pmod("order", F.lit(groups)))
     done = []
     while True:

@@ -122,7 +122,7 @@ def repeated_spans(
     windows = first.select(F.explode("windows").alias("key"), F.col("low").alias("id"))
     again = join_on_key(windows, windows.groupBy("key").agg(F.min("id").alias("low")), "key").where("id > low").select("key", "id")
     later = stored(later.union(again).groupBy("id").agg(F.collect_set("key").alias("_keys")))
-    joined = docs.join(later.withColumnRenamed("id", "_id"), F.col(key) == F.col("_id"), "left").drop("_id")
+    joined = docs.join(later.withColumnRenamed("id", key), key, "left").select(*docs.columns, "_keys")
     return with_columns(joined, text, [T.StructField("repeats", SPANS)], keep).drop("_keys")
 
 

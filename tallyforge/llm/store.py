@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -54,3 +54,17 @@ def join_on_key(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     left = rows.withColumn("_spread", spread)
     right = groups.withColumn("_spread", spread)
     return left.join(right, [key, "_spread"], how).drop("_spread")
+
+
+def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Add ``at``, each row's place in its group from 0, and ``size``, the group's number of rows.
+
+    Rows are sorted over all partitions; only each partition's count per group is summed up further.
+    """
+    sorted_rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    placed = stored(sorted_rows.withColumns({"part": F.spark_partition_id(), "seq": F.monotonically_increasing_id()}))
+    whole = Window.partitionBy(group)
+    before = F.sum("rows").over(whole.orderBy("part")) - F.col("rows")
+    runs = placed.groupBy(group, "part").agg(F.min("seq").alias("low"), F.count("*").alias("rows"))
+    runs = runs.select(group, "part", (before - F.col("low")).alias("shift"), F.sum("rows").over(whole).alias("size"))
+    return placed.join(runs, [group, "part"]).withColumn("at", F.col("seq") + F.col("shift")).drop("part", "seq", "shift")

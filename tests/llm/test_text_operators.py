@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyforge.llm import chat, decontamination, language, licenses, minhash, mixing, repeats, toxicity, vectors, warc
@@ -232,3 +233,38 @@ def test_page_languages(spark):
     names, letters = language.letter_model(known)
     got = {r.page_id: r.lang for r in language.page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), names, letters).collect()}
     assert all(got[i] == ("en" if i % 2 else "de") for i in range(10)) and len(got) == 11
+
+
+def test_messages_in_a_circle_are_left_out(spark):
+    # Made-up messages: a circle of three with a reply to it, one that replies to itself, and a sound thread.
+    rows = [("t", i, i % 3 + 1, "user", "round", 0.0) for i in (1, 2, 3)] + [("t", 4, 1, "assistant", "lost", 0.0), ("t", 9, 9, "user", "self", 0.0)]
+    rows += [("t", 5, None, "user", "hi", 0.0), ("t", 6, 5, "assistant", "ho", 0.0)]
+    messages = spark.createDataFrame(rows, "tree string, id long, parent long, role string, text string, score double")
+    assert [(r.leaf, chat.parse_turns(r.formatted)) for r in chat.conversations(messages).collect()] == [(6, [("user", "hi"), ("assistant", "ho")])]
+    assert chat.conversations(messages.limit(0)).count() == 0
+
+
+def test_any_number_of_sources_and_languages(spark):
+    sources = spark.range(100_001).selectExpr("concat('s', id) AS source", "5L AS source_size")
+    got = mixing.with_targets(sources, (5, 2, 1), 1.5, 2).selectExpr("count(*)", "max(rank)", "sum(target)", "max(target)").first()
+    assert tuple(got[:2]) == (100_001, 100_000) and got[2] == pytest.approx(1.5 * 5 * 100_001) and got[3] == 10
+    known = spark.range(501).selectExpr("repeat(concat('x', id, 'y'), 9) AS text", "concat('l', id) AS lang")
+    names, letters = language.letter_model(known)
+    page = spark.createDataFrame([(1, "http://a.b/", "x77y" * 30)], "page_id long, url string, html string")
+    assert len(names) == 501 and language.page_languages(page, names, letters).first().text_lang == "l77"
+
+
+def test_pipeline_stages_take_other_columns_and_none(spark, data_dir):
+    shared = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "one " + shared, "a"), (2, "two two two " + shared + " more words", "b"), (3, None, None)]
+    bare = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    names = ["n_words", "n_hit", "items", "leaks", "repeats", "toxicity", "_id", "key", "size"]
+    wide = bare.select("*", *(F.lit(i).alias(n) for i, n in enumerate(names)))
+    for docs in (bare, wide, bare.limit(0)):
+        for stage in (corpus_pipeline.keep_one_near_copy, corpus_pipeline.cut_repeats, corpus_pipeline.cut_benchmarks, corpus_pipeline.mix_sources):
+            out = stage(spark, docs, f"{data_dir}/sf0.001")
+            assert [c for c in out.columns if c != "copies"] == docs.columns
+            kept = out.collect()
+            assert all(r[n] == i for r in kept for i, n in enumerate(names) if n in docs.columns)
+            if stage is corpus_pipeline.cut_repeats and kept:
+                assert {r.doc_id: r.text for r in kept}[2].split() == ["two", "two", "two", "more", "words"]
