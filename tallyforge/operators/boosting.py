@@ -21,10 +21,9 @@ How the work is distributed
    table the loop touches. It stays distributed and is cached, with a
    reliable checkpoint every few rounds to bound the lineage.
 3. Per tree level, one aggregate builds the residual histogram by
-   ``(trial, node, feature, bin)`` (partial sums map-side). The histogram is
-   bounded by the settings, not the data - at most trials x 2^depth x
-   features x 257 rows - and comes back through Arrow; running sums over
-   its bins give every threshold's gain, with nulls tried on either side.
+   ``(trial, node, feature, bin)`` (partial sums map-side). Running sums over
+   its bins give every threshold's gain, with nulls tried on either side, and
+   only the best split of each trial and node comes back to the driver.
    The same pass also sums each trial's validation error of the previous
    round, so a round costs one job per level.
 4. Several trials are trained in the same pass: each has its own
@@ -39,6 +38,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -229,7 +229,7 @@ class _Trial:
     leaves: int = 1
 
 
-def _histograms(state: DataFrame, growing: list[_Trial], n_features: int, depth: int, sse_for: list[_Trial]) -> pd.DataFrame:
+def _histograms(state: DataFrame, growing: list[_Trial], n_features: int, depth: int, sse_for: list[_Trial]) -> DataFrame:
     """Residual histograms of the open nodes at ``depth`` for ``growing``
     trials (train rows), plus validation squared-error sums for ``sse_for``
     (as rows with node -1), in one scan of the state.
@@ -255,8 +255,10 @@ def _histograms(state: DataFrame, growing: list[_Trial], n_features: int, depth:
         .selectExpr("t", "node", "g", "c",
                     f"inline(IF(node >= 0, array({per_feature}), array(named_struct('f', -1, 'bin', -1))))")
     )
-    hist = cells.groupBy("t", "node", "f", "bin").agg(F.sum("g").alias("G"), F.sum("c").alias("N"))
-    return hist.toPandas()
+    return cells.groupBy("t", "node", "f", "bin").agg(F.sum("g").alias("G"), F.sum("c").alias("N"))
+
+
+_SPLIT_COLUMNS = ["t", "node", "Gt", "Nt", "f", "bin", "ml", "gain", "GL", "NL"]
 
 
 def _best_per_node(hist: pd.DataFrame, lam: float) -> pd.DataFrame:
@@ -265,7 +267,7 @@ def _best_per_node(hist: pd.DataFrame, lam: float) -> pd.DataFrame:
     cannot be split)."""
     h = hist[hist["node"] >= 0].sort_values(["t", "node", "f", "bin"]).reset_index(drop=True)
     if h.empty:
-        return pd.DataFrame(columns=["t", "node", "Gt", "Nt", "f", "bin", "ml", "gain", "GL", "NL"])
+        return pd.DataFrame(columns=_SPLIT_COLUMNS)
     keys = ["t", "node", "f"]
     grp = h.groupby(keys, sort=False)
     h["Gt"] = grp["G"].transform("sum")
@@ -291,7 +293,23 @@ def _best_per_node(hist: pd.DataFrame, lam: float) -> pd.DataFrame:
     h["NL"] = np.where(ml, h["Nc"] + h["Nn"], h["Nc"])
     h["_neg"] = -h["gain"].fillna(-np.inf)
     best = h.sort_values(["t", "node", "_neg", "f", "bin"]).groupby(["t", "node"], sort=False).head(1)
-    return best[["t", "node", "Gt", "Nt", "f", "bin", "ml", "gain", "GL", "NL"]]
+    return best[_SPLIT_COLUMNS]
+
+
+def _best_splits(hist: DataFrame, lam: float) -> pd.DataFrame:
+    """The best split of each trial and node, see :func:`_best_per_node`, chosen where
+    the node's histogram lies, so that only one row for each comes to the driver.
+    Rows with node -1 carry a trial's validation error in Gt."""
+
+    def choose(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = list(parts)
+        if held:
+            h = pd.concat(held)
+            yield _best_per_node(h, lam)
+            yield h[h["node"] < 0].rename(columns={"G": "Gt", "N": "Nt"}).assign(ml=False, gain=np.nan, GL=0.0, NL=0)[_SPLIT_COLUMNS]
+
+    shape = "t int, node int, Gt double, Nt long, f int, bin int, ml boolean, gain double, GL double, NL long"
+    return hist.repartition("t", "node").mapInPandas(choose, shape).toPandas()
 
 
 def _leaf_case(t: _Trial) -> str:
@@ -491,11 +509,11 @@ def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list
             break
         for t in starting:
             t.open_nodes, t.nodes, t.leaves = {0: (math.nan, 0)}, {}, 1
-        hist = _histograms(state, starting, len(features), 0, sse_for)
+        best = _best_splits(_histograms(state, starting, len(features), 0, sse_for), lam)
         for old in stale:
             old.unpersist()
         stale = []
-        errs = {int(r.t): float(r.G) for r in hist[hist["node"] < 0].itertuples()}
+        errs = {int(r.t): float(r.Gt) for r in best[best["node"] < 0].itertuples()}
         record(errs)
         pending = []
         active = [t for t in starting if not t.done]
@@ -507,9 +525,8 @@ def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list
             if not growing:
                 break
             if depth > 0:
-                hist = _histograms(state, growing, len(features), depth, [])
-            best = _best_per_node(hist, lam)
-            by_trial = {k: g for k, g in best.groupby("t")}
+                best = _best_splits(_histograms(state, growing, len(features), depth, []), lam)
+            by_trial = {k: g for k, g in best[best["node"] >= 0].groupby("t")}
             routes: dict[int, list] = {}
             for t in growing:
                 lr = t.settings.learning_rate
