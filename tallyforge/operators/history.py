@@ -12,6 +12,7 @@ from tallyforge.operators.features import COUNT_COLUMNS, PATIENT_COUNTS, time_wi
 from tallyforge.sources.raw import EVENT_TIME, PATIENT_KEY
 
 FIRST_VERSION = "2013-01-01 00:00:00"
+LAST_VERSION = "2027-01-01 00:00:00"
 
 
 def recent_activity(patients: DataFrame, encounters: DataFrame, medications: DataFrame, cutoff) -> DataFrame:
@@ -45,15 +46,11 @@ def recent_activity(patients: DataFrame, encounters: DataFrame, medications: Dat
     )
 
 
-def counts_at_label_time(labels: DataFrame, tables: dict[str, DataFrame], first_version: str = FIRST_VERSION) -> DataFrame:
-    """Dated labels with the activity counts published last before each label.
+def monthly_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``patient``, ``version`` and five counts: the activity that first counts at the
+    start of month ``version``, as it happened, and arrived, in the month before.
 
-    Counts are published at the start of every month from ``first_version`` on
-    and hold what happened, and arrived, before that moment. Labels from earlier
-    times, without a patient, or of an unknown patient have null counts.
-
-    Activity is first counted by patient and month, so the running sums see at
-    most one row per patient and month, however busy the patient is."""
+    Rows without a patient or a time are left out; unknown patients are not."""
     activity = []
     for table, count in PATIENT_COUNTS.items():
         times = [F.col(c) for c in EVENT_TIME[table]]
@@ -62,8 +59,51 @@ def counts_at_label_time(labels: DataFrame, tables: dict[str, DataFrame], first_
         version = F.add_months(F.trunc(known.cast("date"), "month"), 1)
         activity.append(tables[table].where(usable).select(
             F.col(PATIENT_KEY[table]).alias("patient"), version.alias("version"), F.lit(count).alias("activity")))
-    monthly = reduce(DataFrame.unionByName, activity).groupBy("patient", "version").agg(
-        *[F.count_if(F.col("activity") == c).alias(c) for c in COUNT_COLUMNS], F.lit(False).alias("wanted"))
+    return reduce(DataFrame.unionByName, activity).groupBy("patient", "version").agg(
+        *[F.count_if(F.col("activity") == c).alias(c) for c in COUNT_COLUMNS])
+
+
+def count_history(tables: dict[str, DataFrame], first_version: str = FIRST_VERSION, last_version: str = LAST_VERSION) -> DataFrame:
+    """Every published state of the patient counts, one row per patient and period.
+
+    Counts are published at the start of each month from ``first_version`` to
+    ``last_version``. A row holds from ``valid_from`` until another version with other
+    counts was published at ``valid_to``, null for the newest state. Patients without
+    activity have one row of zeros; activity of unknown patients is left out.
+
+    A patient has at most one row per month before the running sums, however busy."""
+    day = lambda moment: F.to_date(F.lit(moment))
+    changes = monthly_counts(tables).where(F.col("version") <= day(last_version)).withColumn("version", F.greatest("version", day(first_version)))
+    start = tables["patients"].select(
+        F.col("Id").alias("patient"), day(first_version).alias("version"), *[F.lit(0).cast("bigint").alias(c) for c in COUNT_COLUMNS], F.lit(1).alias("known"))
+    states = changes.withColumn("known", F.lit(0)).unionByName(start).groupBy("patient", "version").agg(
+        *[F.sum(c).alias(c) for c in (*COUNT_COLUMNS, "known")])
+    by_time = Window.partitionBy("patient").orderBy("version")
+    return states.select(
+        F.col("patient").alias("PatientId"),
+        F.col("version").cast("timestamp_ntz").alias("valid_from"),
+        F.lead("version").over(by_time).cast("timestamp_ntz").alias("valid_to"),
+        *[F.sum(c).over(by_time).alias(c) for c in (*COUNT_COLUMNS, "known")],
+    ).where("known > 0").drop("known")
+
+
+def counts_at(history: DataFrame, moment) -> DataFrame:
+    """The patient counts of a :func:`count_history` as they were published last by ``moment``."""
+    at = time_without_zone(moment)
+    current = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return history.where(current).select("PatientId", *COUNT_COLUMNS)
+
+
+def counts_at_label_time(labels: DataFrame, tables: dict[str, DataFrame], first_version: str = FIRST_VERSION) -> DataFrame:
+    """Dated labels with the activity counts published last before each label.
+
+    Counts are published at the start of every month from ``first_version`` on
+    and hold what happened, and arrived, before that moment. Labels from earlier
+    times, without a patient, or of an unknown patient have null counts.
+
+    Activity is first counted by patient and month, so the running sums see at
+    most one row per patient and month, however busy the patient is."""
+    monthly = monthly_counts(tables).withColumn("wanted", F.lit(False))
 
     month = F.trunc(F.col("LabelledAt").cast("date"), "month")
     dated = labels.select("LabelId", "PatientId", "LabelledAt", "Healthcare_Coverage").withColumn(

@@ -14,7 +14,7 @@ from tallyforge.plans import patient_model as pm
 from tallyforge.plans import scoring_jobs as sj
 from tallyforge.plans.common import warehouse_for
 from tallyforge.plans.training_jobs import register_highest_test_rmse, registered_row
-from tallyforge.sources.csv import infer_csv_types, ingest_csv_tables
+from tallyforge.sources.csv import infer_csv_types, ingest_csv_tables, ingest_damaged_csv
 from tallyforge.sources.raw import RAW_SCHEMAS, RAW_TABLES
 from tallyforge.sources.warehouse import Warehouse
 
@@ -114,3 +114,12 @@ def score_newest_version(wh: Warehouse, model_name: str = pm.MODEL_NAME) -> Data
 
     _, model = reg.Registry(wh).load_registered(model_name)
     return score(wh.read(pm.PREPARED_TABLE), model).select(pm.KEY, F.col("prediction"))
+
+
+def ingest_damaged_claims(spark: SparkSession, csv_root: str, warehouse=None) -> DataFrame:
+    """Load the sound lines of ``<csv_root>/claims.csv`` into table ``claims`` and keep
+    the damaged ones in ``claims_rejected``. Returns one row per line of the file: the
+    claim's keys as written, why the line was rejected, and ``Total`` as loaded."""
+    lines = ingest_damaged_csv(spark, warehouse_for(spark, warehouse), csv_root, "claims", RAW_SCHEMAS["claims"])
+    written = lambda c: F.when(F.col("reason").isNull(), F.col(c)).otherwise(F.col(f"texts.{c}")).alias(c)
+    return lines.select(written("Id"), written("PatientId"), "reason", "bad_column", F.when(F.col("reason").isNull(), F.col("Total")).alias("Total"))

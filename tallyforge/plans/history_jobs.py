@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.trees import TreeModel, score
 from tallyforge.operators import feature_tables as ft
 from tallyforge.operators.boosting import BoostSettings, fit_boosted_trees
-from tallyforge.operators.history import counts_at_label_time, recent_activity
+from tallyforge.operators.history import FIRST_VERSION, LAST_VERSION, count_history, counts_at_label_time, recent_activity
 from tallyforge.plans import patient_model as pm
 from tallyforge.plans.common import raw_tables, warehouse_for
 from tallyforge.plans.feature_jobs import DEFAULT_CUTOFF
@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 RECENT_TABLE = "patient_recent_activity_features"
 DATED_ROWS_TABLE = "dated_training_rows"
+HISTORY_TABLE = "patient_feature_history"
 
 
 def recent_activity_features(spark: SparkSession, source_dir: str, warehouse=None, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -42,6 +43,16 @@ def feature_table_point_in_time_lookup(spark: SparkSession, source_dir: str) ->
     return counts_at_label_time(labels.where("Healthcare_Coverage is not null"), raw_tables(spark, source_dir))
 
 
+def patient_feature_history(spark: SparkSession, source_dir: str, warehouse=None,
+                            first_version: str = FIRST_VERSION, last_version: str = LAST_VERSION) -> DataFrame:
+    """Write ``patient_feature_history``: every monthly state of the patient counts,
+    one row per patient and period without a change. ``history.counts_at`` reads the
+    state of any moment from it."""
+    wh = warehouse_for(spark, warehouse)
+    wh.overwrite(HISTORY_TABLE, count_history(raw_tables(spark, source_dir), first_version, last_version))
+    return wh.read(HISTORY_TABLE)
+
+
 def backtest_by_year(spark: SparkSession, source_dir: str, warehouse=None, first_year: int = 2016,
                      settings: BoostSettings = BoostSettings(n_estimators=10, max_depth=3)) -> DataFrame:
     """How the model would have done in each year: fitted on labels taken before
@@ -110,3 +121,24 @@ counted AS (
 SELECT LabelId, PatientId, LabelledAt, version_at, ClaimCount, ImmunizationCount, EncounterCount, MedicationCount, ProcedureCount, Healthcare_Coverage
 FROM l LEFT JOIN counted USING (LabelId)
 """
+
+# Counts every version of every patient afresh, then keeps the versions that differ from the one before.
+PATIENT_FEATURE_HISTORY_SQL = """
+WITH versions AS (SELECT CAST(v AS TIMESTAMP) AS v FROM generate_series(TIMESTAMP '2013-01-01', TIMESTAMP '2027-01-01', INTERVAL 1 MONTH) AS s(v)),
+activity AS (
+    SELECT 0 AS t, PatientId AS patient, CASE WHEN ServiceDate IS NOT NULL AND LoadedAt IS NOT NULL THEN greatest(ServiceDate, LoadedAt) END AS moment FROM claims
+    UNION ALL SELECT 1, Patient, Date FROM immunizations
+    UNION ALL SELECT 2, Patient, Start FROM encounters
+    UNION ALL SELECT 3, Patient, Start FROM medications
+    UNION ALL SELECT 4, Patient, Start FROM procedures
+), states AS (
+    SELECT Id, v, COUNT(*) FILTER (WHERE t = 0) AS c, COUNT(*) FILTER (WHERE t = 1) AS i, COUNT(*) FILTER (WHERE t = 2) AS e,
+           COUNT(*) FILTER (WHERE t = 3) AS m, COUNT(*) FILTER (WHERE t = 4) AS p
+    FROM patients CROSS JOIN versions LEFT JOIN activity ON patient = Id AND moment < v GROUP BY Id, v
+), changed AS (
+    SELECT * FROM states QUALIFY (c, i, e, m, p) IS DISTINCT FROM lag((c, i, e, m, p)) OVER (PARTITION BY Id ORDER BY v)
+)
+SELECT Id AS PatientId, v AS valid_from, lead(v) OVER (PARTITION BY Id ORDER BY v) AS valid_to,
+       c AS ClaimCount, i AS ImmunizationCount, e AS EncounterCount, m AS MedicationCount, p AS ProcedureCount
+FROM changed
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyforge.sources.warehouse import Warehouse, check_identifier
 
@@ -118,3 +118,49 @@ def read_undeclared_csv(spark: SparkSession, path: str) -> DataFrame:
     text = read_csv(spark, path, multiline=True)
     types = [(c, "timestamp_ntz" if kind == "timestamp" else kind) for c, kind in column_types(text)]
     return text.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).cast(kind).alias(c) for c, kind in types])
+
+
+# ---------------------------------------------------------------- damaged files
+
+def read_damaged_csv(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False) -> DataFrame:
+    """A headed CSV file some of whose lines may not fit ``schema``: one row per line.
+
+    Adds to the declared columns ``line``, ``reason``, ``bad_column`` and ``texts``, null
+    for sound lines. A damaged line has its text as it stood in ``line``, its fields as
+    text in ``texts``, and as ``reason`` ``missing_fields``, ``extra_fields`` or
+    ``bad_value``; then ``bad_column`` is the first column whose value doesn't fit its type."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = [f"`{f.name}`" for f in schema]
+    options = {
+        "mode": "PERMISSIVE", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": TIMESTAMP_FORMAT, "timestampFormat": TIMESTAMP_FORMAT, "dateFormat": DATE_FORMAT,
+    }
+    rows = (
+        spark.read.options(**options, header=True, multiLine=multiline, columnNameOfCorruptRecord="line")
+        .schema(StructType([*schema.fields, StructField("line", StringType())])).csv(path)
+    )
+    as_text = ", ".join(f"{n} string" for n in names)
+    text_options = {k: str(v).lower() if isinstance(v, bool) else v for k, v in options.items()}
+    rows = rows.withColumn("texts", F.when(F.col("line").isNotNull(), F.from_csv("line", as_text, text_options)))
+    separators = F.length(F.regexp_replace(F.regexp_replace("line", '"[^"]*"', ""), "[^,]", ""))
+    misfit = F.coalesce(*[F.when(F.col(f"texts.{n}").isNotNull() & F.col(n).isNull(), F.lit(f.name)) for n, f in zip(names, schema)])
+    reason = (
+        F.when(F.col("line").isNull(), None)
+        .when(separators < len(names) - 1, "missing_fields")
+        .when(separators > len(names) - 1, "extra_fields")
+        .otherwise("bad_value")
+    )
+    return rows.withColumn("reason", reason).withColumn("bad_column", F.when(F.col("reason") == "bad_value", misfit))
+
+
+def ingest_damaged_csv(spark: SparkSession, wh: Warehouse, csv_root: str, name: str, schema: StructType | str, multiline: bool = False) -> DataFrame:
+    """Load the sound lines of ``<csv_root>/<name>.csv`` into table ``<name>`` and the
+    damaged ones, with their reason, into ``<name>_rejected``.
+
+    The file is read once, into ``<name>_lines``, which has both and is returned."""
+    lines = f"{name}_lines"
+    wh.overwrite(lines, read_damaged_csv(spark, f"{csv_root.rstrip('/')}/{name}.csv", schema, multiline))
+    read = wh.read(lines)
+    wh.overwrite(name, read.where("reason is null").drop("line", "reason", "bad_column", "texts"))
+    wh.overwrite(f"{name}_rejected", read.where("reason is not null").select("line", "reason", "bad_column"))
+    return read
