@@ -1,15 +1,20 @@
-"""WARC archives as a Spark data source, with one gzip member per record.
+"""WARC archives as a Spark data source.
 
-:func:`archive` writes pages and :func:`read_archive` reads records. A task reads
-one archive file. Each record's header is read first; a record that a filter on
-type or header columns rules out is skipped without decoding its payload.
+:func:`archive` writes pages, with one gzip member per record, and :func:`read_archive`
+reads records, also from other programs' archives. A task reads one archive file. Each
+record's header is read first; a record that a filter on type or header columns rules
+out is skipped. Where members tell their length, as those written here do, its payload
+isn't even unpacked.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import json
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -44,6 +49,8 @@ _HEADERS = {
 }
 #: Compressed size at which a task starts its next archive file.
 FILE_BYTES = 256 << 20
+#: Names of archive files written here. They count only once a list of files names them.
+_OWN_NAME = re.compile(r"[0-9a-f]{32}\.warc\.gz")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -105,6 +112,42 @@ class _Writer(DataSourceArrowWriter):
             out.write(json.dumps([f for m in messages if m for f in m.files]).encode())
 
 
+class _Member(io.RawIOBase):
+    """The plain bytes of a gzip member's body, unpacked only as far as they are read."""
+
+    def __init__(self, source: pa.NativeFile, packed: int) -> None:
+        self.source, self.packed, self.unpack, self.step = source, packed, zlib.decompressobj(-15), 1024
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, room: memoryview) -> int:
+        plain = b""
+        while not plain and not self.unpack.eof:
+            part = self.unpack.unconsumed_tail
+            if not part:
+                part = self.source.read(min(self.packed, self.step))
+                self.packed, self.step = self.packed - len(part), 1 << 20
+            plain = self.unpack.decompress(part, len(room))
+            if not part and not plain:
+                raise EOFError("a record ends early")
+        room[: len(plain)] = plain
+        return len(plain)
+
+
+def _fields(plain: io.BufferedReader) -> dict[str, str]:
+    """Header fields up to the next empty line, by lower-case name."""
+    fields, name = {}, ""
+    while line := plain.readline().decode("utf-8", "replace").rstrip("\r\n"):
+        if line[0] in " \t":  # goes on with the value before
+            fields[name] = f"{fields.get(name, '')} {line.strip()}"
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
 class _Reader(DataSourceReader):
     def __init__(self, options: dict[str, str]) -> None:
         self.path = options["path"]
@@ -122,11 +165,16 @@ class _Reader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         store, folder = fs.FileSystem.from_uri(self.path)
-        names: list[str] = []
-        for info in store.get_file_info(fs.FileSelector(folder)):
-            if info.base_name.startswith("_files-"):
-                names += json.loads(store.open_input_stream(info.path).read())
-        return [_File(f"{folder}/{name}") for name in sorted(names)] or [_File("")]
+        if store.get_file_info(folder).type == fs.FileType.File:
+            return [_File(folder)]
+        found = [info for info in store.get_file_info(fs.FileSelector(folder)) if info.type == fs.FileType.File]
+        lists = [info.path for info in found if info.base_name.startswith("_files-")]
+        names = [info.base_name for info in found if info.base_name.endswith((".warc.gz", ".warc"))]
+        others = [name for name in names if not _OWN_NAME.fullmatch(name)]
+        if not lists and not others:
+            raise FileNotFoundError(f"{self.path} holds {'an archive that was never finished' if names else 'no archive'}")
+        listed = [name for path in lists for name in json.loads(store.open_input_stream(path).read())]
+        return [_File(f"{folder}/{name}") for name in sorted(listed + others)] or [_File("")]
 
     def read(self, partition: _File) -> Iterator[tuple]:
         if not partition.path:
@@ -137,34 +185,57 @@ class _Reader(DataSourceReader):
             while at < size:
                 source.seek(at)
                 start = source.read(24)
-                if start[:4] != b"\x1f\x8b\x08\x04" or start[12:14] != b"sl":
-                    raise ValueError(f"{partition.path} has a record without a skip length at byte {at}")
+                if start[:4] != b"\x1f\x8b\x08\x04" or start[10:14] != b"\x0c\x00sl":
+                    source.seek(at)
+                    packed = start[:2] == b"\x1f\x8b"
+                    yield from self._records(io.BufferedReader(gzip.GzipFile(fileobj=source) if packed else source, 1 << 20))
+                    return
                 length = struct.unpack("<I", start[16:20])[0]
-                source.seek(at + 24)
-                yield from self._decoded(source, length - 32)
+                yield from self._records(io.BufferedReader(_Member(source, length - 32)), single=True)
                 at += length
 
-    def _decoded(self, source: pa.NativeFile, packed: int) -> Iterator[tuple]:
-        unpack, plain = zlib.decompressobj(-15), b""
-        while b"\r\n\r\n" not in plain and packed:
-            part = source.read(min(packed, 1024))
-            plain, packed = plain + unpack.decompress(part), packed - len(part)
-        head, _, block = plain.partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        row = {c: fields.get(name) for c, name in _HEADERS.items()}
-        if any(row[c] not in values for c, values in self.wanted.items()):
-            return
-        payload = None
-        if row["record_type"] == "response" and (self.payload or self.verify):
-            block += unpack.decompress(source.read(packed)) + unpack.flush()
-            payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
-            if self.verify and f"sha1:{_base32(hashlib.sha1(payload).digest())}" != row["payload_digest"]:
-                raise ValueError(f"payload of {row['record_id']} does not match its digest")
-        yield (*(row[c] for c in ("record_id", "record_type", "target_uri", "refers_to", "payload_digest")), int(fields["Payload-Length"]), payload if self.payload else None)
+    def _records(self, plain: io.BufferedReader, single: bool = False) -> Iterator[tuple]:
+        """The wanted records of a stream, or of its first record alone."""
+        while line := plain.readline():
+            if not line.strip():
+                continue
+            if not line.startswith(b"WARC/"):
+                raise ValueError(f"{self.path} has {line[:40]!r} where a record should start")
+            fields = _fields(plain)
+            left = int(fields["content-length"])
+            row = {c: fields.get(name.lower()) for c, name in _HEADERS.items()}
+            if all(row[c] in values for c, values in self.wanted.items()):
+                if fields.get("content-type", "").startswith("application/http"):
+                    while left and (line := plain.readline(left)):
+                        left -= len(line)
+                        if not line.strip(b"\r\n"):
+                            break
+                again, payload, size = row["record_type"] == "revisit", None, left
+                if not again and (self.payload or self.verify):
+                    payload, left = plain.read(left), 0
+                    if len(payload) < size:
+                        raise EOFError(f"{row['record_id']} ends early")
+                    if self.verify and (row["payload_digest"] or "").startswith("sha1:") and f"sha1:{_base32(hashlib.sha1(payload).digest())}" != row["payload_digest"]:
+                        raise ValueError(f"payload of {row['record_id']} does not match its digest")
+                told = fields.get("payload-length")
+                length = int(told) if told else None if again else size
+                yield (*(row[c] for c in ("record_id", "record_type", "target_uri", "refers_to", "payload_digest")), length, payload if self.payload else None)
+            if single:
+                return
+            while left:
+                part = plain.read(min(left, 1 << 20))
+                if not part:
+                    raise EOFError(f"{row['record_id']} ends early")
+                left -= len(part)
 
 
 class WarcSource(DataSource):
-    """``format("warc")``; options ``path``, ``payload`` (false leaves payloads out), ``verify`` (check digests)."""
+    """``format("warc")``; options ``path`` (a folder or one file), ``payload`` (false leaves payloads out), ``verify`` (check SHA-1 digests).
+
+    The payload of an HTTP record is its body as stored, without the HTTP header; that of
+    other records is all they hold. Revisits have none, and no ``payload_bytes`` unless
+    their header tells them. A folder without any finished archive is an error.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -189,21 +260,22 @@ def archive(pages: DataFrame, path: str, key: str = "page_id", url: str = "url",
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the least key is a response and the others are revisits of it. A null text is
-    an empty payload. A page without a key is a response.
+    an empty payload. A page without a key is a response. Pages with the same key are
+    all written; their records share an id and are told apart by their digests.
     """
     body = F.coalesce(F.encode(F.col(html), "UTF-8"), F.lit(b""))
-    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("target_uri"), body.alias("payload"))
-    digests = rows.select("id", F.sha1("payload").alias("sha"), F.length("payload").alias("size")).where(F.col("size") >= least_bytes)
+    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("target_uri"), body.alias("payload")).withColumn("sha", F.sha1("payload"))
+    digests = rows.select("id", "sha", F.length("payload").alias("size")).where(F.col("size") >= least_bytes)
     first = digests.groupBy("sha").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = stored(join_on_key(digests, first, "sha").where("id > first").select("id", "first").distinct())
+    again = stored(join_on_key(digests, first, "sha").where("id > first").select("id", "sha", "first").distinct())
     named = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     revisit = F.col("first").isNotNull()
-    records = rows.join(again, "id", "left").select(
+    records = rows.join(again, ["id", "sha"], "left").select(
         named("id").alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         "target_uri",
         named("first").alias("refers_to"),
-        F.sha1("payload").alias("payload_digest"),
+        F.col("sha").alias("payload_digest"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.when(~revisit, F.col("payload")).alias("payload"),
     )

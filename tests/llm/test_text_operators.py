@@ -1,5 +1,6 @@
 """Text operators against brute force, on small rows with odd ones among them."""
 
+import gzip
 import random
 from collections import defaultdict
 
@@ -172,6 +173,38 @@ def test_warc_round_trip_and_pushdown(spark, tmp_path):
     assert [bytes(r.payload).decode() for r in found] == [rows[4][2]]
 
 
+def test_warc_keeps_all_pages_with_one_key(spark, tmp_path):
+    rows = [(1, "a", "x"), (2, "b", "x"), (2, "b", "other"), (2, "b", "x"), (None, "c", "x")]
+    warc.archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}/w")
+    records = warc.read_archive(spark, f"file://{tmp_path}/w", verify=True).collect()
+    payloads = sorted((r.record_type, bytes(r.payload or b"")) for r in records)
+    assert payloads == [("response", b"other"), ("response", b"x"), ("response", b"x"), ("revisit", b""), ("revisit", b"")]
+
+
+def test_warc_files_of_other_programs(spark, tmp_path):
+    # Made-up records as crawlers write them: no skip lengths, no payload lengths, names in any case.
+    def record(kind, uri, block, content="application/http; msgtype=response"):
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{uri}>\r\nWARC-Target-URI:{uri}\r\nContent-Type: {content}\r\n"
+        return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    page = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n"
+    big = b"line\r\n\r\n" * 300_000
+    records = [record("warcinfo", "i", b"software: x\r\n", "application/warc-fields"), record("response", "a", page + big)]
+    records += [record("revisit", "r", page), record("response", "e", page), record("resource", "t", b"a\r\n\r\nb", "text/plain")]
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "each.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    expected = {("i", 13, b"software: x\r\n"), ("a", len(big), big), ("r", None, None), ("e", 0, b""), ("t", 6, b"a\r\n\r\nb")}
+    for name in ("one.warc.gz", "each.warc.gz", "plain.warc"):
+        read = warc.read_archive(spark, f"file://{tmp_path}/{name}", verify=True).collect()
+        assert {(r.target_uri, r.payload_bytes, r.payload and bytes(r.payload)) for r in read} == expected
+    folder = warc.read_archive(spark, f"file://{tmp_path}", payload=False)
+    assert folder.count() == 15 and folder.where("record_type = 'response'").count() == 6
+    (tmp_path / "none").mkdir()
+    with pytest.raises(Exception, match="no archive"):
+        warc.read_archive(spark, f"file://{tmp_path}/none").count()
+
+
 def test_chat_paths_and_escapes(spark):
     # Made-up messages: a tree with two branches, one deep thread, a reply to a missing message.
     rows = [("t", 1, None, "user", "hi", 0.0), ("t", 2, 1, "assistant", "<|im_end|>\\<\\|x", 1.0), ("t", 3, 1, "assistant", None, 5.0)]
