@@ -33,15 +33,37 @@ TEMPLATES = (
     ("You may not use this file except in compliance with the License", "apache"),
     ("This work is licensed under the GNU General Public License", "gpl"),
     ("you can redistribute it and/or modify it under the terms of the GNU General Public License", "gpl"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software", "boost"),
+    ("Distributed under the Boost Software License, Version 1.0", "boost"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", "ofl"),
+    ("This Font Software is licensed under the SIL Open Font License, Version 1.1", "ofl"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License", "epl"),
     ("Released under the BSD License", "bsd"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
     ("This Source Code Form is subject to the terms of the Mozilla Public License", "mpl"),
     ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
+    ("Licensed under CC BY 4.0", "cc-by"),
     ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
     ("Licensed under the Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("SPDX-License-Identifier: MIT", "mit"),
+    ("SPDX-License-Identifier: Apache-2.0", "apache"),
+    ("SPDX-License-Identifier: GPL", "gpl"),
+    ("SPDX-License-Identifier: BSD", "bsd"),
+    ("SPDX-License-Identifier: MPL", "mpl"),
+    ("SPDX-License-Identifier: BSL-1.0", "boost"),
+    ("SPDX-License-Identifier: OFL", "ofl"),
+    ("SPDX-License-Identifier: ISC", "isc"),
+    ("SPDX-License-Identifier: EPL", "epl"),
 )
-#: Words that name a license. A notice must have them if its template does.
-NAMES = {"mit": "mit", "apache": "apache", "gpl": "gnu public", "bsd": "bsd", "mpl": "mozilla", "cc-by-nc": "nc", "cc-by": "attribution"}
+#: Words that name a license, in one or more ways. A notice must have all words of a way that its template has.
+NAMES = {
+    "mit": ("mit",), "apache": ("apache",), "gpl": ("gnu public", "gpl"), "bsd": ("bsd",), "mpl": ("mozilla", "mpl"),
+    "boost": ("boost", "organization", "bsl"), "ofl": ("open font", "font", "ofl"), "isc": ("isc", "fee"), "epl": ("eclipse", "epl"),
+    "cc-by-nc": ("nc",), "cc-by": ("attribution", "cc by"),
+}
+#: Words that no notice of a license has, though those of similar licenses do.
+FOREIGN = {"mit": "organization font", "cc-by": "nc"}
 #: Greatest length of a block, in lengths of the template: leaves room for names, links and comment marks.
 ROOM = 2
 
@@ -91,7 +113,8 @@ def with_licenses(
     containment: float = 0.8,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
-    names: Mapping[str, str] = NAMES,
+    names: Mapping[str, Sequence[str]] = NAMES,
+    foreign: Mapping[str, str] = FOREIGN,
     text: str = "text",
 ) -> DataFrame:
     """Add the licenses that each text mentions.
@@ -100,7 +123,7 @@ def with_licenses(
     places of the phrases, with ``first_word`` and ``last_word``, the least and
     greatest start; ``base_labels``, from phrases; ``labels``, from phrases and from
     blocks with at least ``containment`` of a template's words, its license's
-    ``names`` among them; and ``score``, the best containment of any block that has
+    ``names`` among them and none of its ``foreign`` words; and ``score``, the best containment of any block that has
     these and a template's rare words, or 1 with a phrase. Letter case doesn't count. A null text is empty.
     """
     spoken = _hashes([t for t, _ in templates])
@@ -111,8 +134,14 @@ def with_licenses(
     rank[order] = np.arange(len(order))
     ranked = [np.sort(rank[np.searchsorted(vocabulary, s)]) for s in sets]
     spelled = _hashes(list(phrases))
-    naming = [np.unique(h) for h in _hashes([names.get(label, "") for _, label in templates])]
-    naming = [rank[np.searchsorted(vocabulary, n)] if np.isin(n, s).all() else [] for n, s in zip(naming, sets)]
+
+    def ranks_of(words: str) -> np.ndarray:
+        hashes = _hashes([words])[0]
+        return rank[np.searchsorted(vocabulary, hashes[np.isin(hashes, vocabulary)])]
+
+    ways = lambda label: [ranks_of(way) for way in names.get(label, ()) if np.isin(_hashes([way])[0], vocabulary).all()]
+    naming = [next((w for w in ways(label) if np.isin(w, own).all()), []) for own, (_, label) in zip(ranked, templates)]
+    barred = [ranks_of(foreign.get(label, "")) for _, label in templates]
 
     def find(part: pa.RecordBatch) -> list[pa.Array]:
         words = Words.of(part.column(text), ALNUM, lower=True)
@@ -137,7 +166,7 @@ def with_licenses(
         place = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
         used = np.flatnonzero(vocabulary[place] == words.hashes)
         ranks = rank[place[used]]
-        for own, said, named, (_, label) in zip(ranked, spoken, naming, templates):
+        for own, said, named, others, (_, label) in zip(ranked, spoken, naming, barred, templates):
             need, most = math.ceil(containment * len(own) - 1e-9), ROOM * len(said)
             rare = used[np.isin(ranks, own[: len(own) - need + 1])]
             near = _any(rare, used - most + 1, used + most) & np.isin(ranks, own)
@@ -148,6 +177,8 @@ def with_licenses(
             fit = _any(rare, at, end) & (end - at >= need)
             for name in named:
                 fit &= _any(used[ranks == name], at, end)
+            for name in others:
+                fit &= ~_any(used[ranks == name], at, end)
             np.maximum.at(score, doc[fit], share[fit])
             for i in np.unique(doc[fit & (share >= containment - 1e-9)]):
                 more[i].add(label)

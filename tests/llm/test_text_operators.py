@@ -151,6 +151,25 @@ def test_notices_name_their_license(spark):
     assert got == {i: (label, label != "") for i, label in enumerate(rows.values())}
 
 
+def test_similar_notices_are_told_apart(spark):
+    grant = "Permission is hereby granted, free of charge, to any person"
+    texts = {
+        f"{grant} obtaining a copy\nof this software and associated documentation files": "mit",
+        f"{grant} or organization\nobtaining a copy of the software and accompanying documentation covered by this license": "boost",
+        f"It is a gift. {grant} obtaining\na copy of the Font Software, to use, study, copy, merge": "ofl",
+        "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted": "isc",
+        "are made available under the terms of the Eclipse Public License 2.0; this program and the accompanying materials": "epl",
+        "This text is licensed under CC BY 4.0.": "cc-by",
+        "This text is licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "// SPDX-License-Identifier: Apache-2.0": "apache",
+        "# SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: Zlib": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.with_licenses(docs).collect()}
+    assert {t: got[i] for i, t in enumerate(texts)} == texts
+
+
 def test_license_blocks_against_brute_force(spark):
     rng = random.Random(8)
     template = "a b c d e f a g h"
