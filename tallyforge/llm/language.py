@@ -23,15 +23,23 @@ from tallyforge.llm.words import slices, text_bytes, with_columns
 
 #: Letter sequences are counted in this many slots, so the model has a fixed size per language.
 SLOTS = 1 << 14
+#: Bytes of text that are counted at once.
+BLOCK = 1 << 18
 _HIDDEN = re.compile(rb"<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
 #: Pages that a host or domain needs for its own counts to weigh as much as those above it.
 SMOOTHING = 5.0
 
 
-def _slots(data: np.ndarray) -> np.ndarray:
-    """Slots of all three-byte sequences; ASCII letter case doesn't count."""
-    codes = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.int64)
-    return (codes[:-2] * 40503 + codes[1:-1] * 2654435 + codes[2:] * 97) % SLOTS if len(codes) > 2 else codes[:0]
+def slot_counts(data: np.ndarray) -> np.ndarray:
+    """How many three-byte sequences fall in each slot; ASCII letter case doesn't count.
+
+    Long texts are counted in blocks, so the memory needed doesn't grow with them."""
+    total = np.zeros(SLOTS, np.int64)
+    for start in range(0, len(data) - 2, BLOCK):
+        part = data[start : start + BLOCK + 2]
+        codes = np.where((part >= 65) & (part <= 90), part + 32, part).astype(np.int64)
+        total += np.bincount((codes[:-2] * 40503 + codes[1:-1] * 2654435 + codes[2:] * 97) % SLOTS, minlength=SLOTS)
+    return total
 
 
 def letter_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
@@ -42,7 +50,7 @@ def letter_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> tup
         for part in slices(batches, "text"):
             data, offsets = text_bytes(part.column("text"))
             for i, language in enumerate(part.column("lang").to_pylist()):
-                total[language] += np.bincount(_slots(data[offsets[i] : offsets[i + 1]]), minlength=SLOTS)
+                total[language] += slot_counts(data[offsets[i] : offsets[i + 1]])
         for language, counts in total.items():
             seen = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], ["lang", "slot", "n"])
@@ -67,8 +75,8 @@ def page_languages(pages: DataFrame, languages: list[str], letters: np.ndarray,
     def likelihoods(part: pa.RecordBatch) -> list[pa.Array]:
         out = []
         for page in part.column("html").to_pylist():
-            slots = _slots(np.frombuffer(_HIDDEN.sub(b" ", (page or "").encode()), np.uint8))
-            score = shared.value @ np.bincount(slots, minlength=SLOTS) / np.sqrt(1 + len(slots))  # neighbouring letters aren't independent
+            counts = slot_counts(np.frombuffer(_HIDDEN.sub(b" ", (page or "").encode()), np.uint8))
+            score = shared.value @ counts / np.sqrt(1 + counts.sum())  # neighbouring letters aren't independent
             chance = np.exp(score - score.max())
             out.append((chance / chance.sum()).tolist())
         return [pa.array(out, pa.list_(pa.float64()))]

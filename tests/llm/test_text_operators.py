@@ -278,6 +278,14 @@ def test_toxicity_learns_held_out_texts():
     assert ((score[:100] >= 0.5) == toxic[400:]).mean() >= 0.95 and (score[100:] < 0.5).all()
 
 
+def test_letter_counts_of_long_texts(monkeypatch):
+    text = np.frombuffer("Ärger, ABBA abba; größer".encode() * 40, np.uint8)
+    whole = language.slot_counts(text)
+    monkeypatch.setattr(language, "BLOCK", 7)
+    assert (language.slot_counts(text) == whole).all() and whole.sum() == len(text) - 2
+    assert [language.slot_counts(text[:n]).sum() for n in range(5)] == [0, 0, 0, 1, 2]
+
+
 def test_page_languages(spark):
     known = spark.createDataFrame([("the cat and the dog", "en"), ("der hund und die katze", "de"), (None, "en"), ("x", None)], "text string, lang string")
     pages = [(i, f"http://h{i % 2}.org/", "<html lang='en'><p>the dog and the cat" if i % 2 else "<p>die katze und der hund") for i in range(10)]
