@@ -92,3 +92,15 @@ def prefixed(metric: Column, split: Column) -> Column:
 def strip_split_prefix(name: Column) -> Column:
     """Remove a leading ``train_``, ``val_`` or ``test_`` only."""
     return F.regexp_replace(name, r"^(train|val|test)_", "")
+
+
+def tracked_metrics(by_split: DataFrame, split_col: str = "split", names=METRIC_NAMES) -> DataFrame:
+    """Metrics per split as ``(metric, value)`` rows with flat names such as ``val_rmse``."""
+    long = metrics_long(by_split, [split_col], names)
+    return long.select(prefixed(F.col("metric"), F.col(split_col)).alias("metric"), "value")
+
+
+def metrics_from_tracked(tracked: DataFrame) -> DataFrame:
+    """``(split, metric, value)`` rows from flat names; names without a split have a null one."""
+    split = F.nullif(F.regexp_extract("metric", r"^(train|val|test)_", 1), F.lit(""))
+    return tracked.select(split.alias("split"), strip_split_prefix(F.col("metric")).alias("metric"), "value")

@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tallyforge.functions.metrics import metrics_side_by_side, regression_metrics
+from tallyforge.functions.metrics import metrics_from_tracked, metrics_side_by_side, regression_metrics, tracked_metrics
 from tallyforge.operators.split import assign_split_exact, assign_split_hash, exact_sizes
 
 
@@ -67,3 +67,12 @@ def test_hash_split_depends_only_on_key(spark):
     full = {r["PatientId"]: r["split"] for r in assign_split_hash(df, "PatientId").collect()}
     part = {r["PatientId"]: r["split"] for r in assign_split_hash(df.where("PatientId < 'id-2'"), "PatientId").collect()}
     assert all(full[k] == v for k, v in part.items())
+
+
+def test_flat_metric_names_there_and_back(spark):
+    by_split = spark.createDataFrame([("train", 1.0, 2.0), ("test", 3.0, None)], "split string, rmse double, test_score double")
+    flat = tracked_metrics(by_split, names=["rmse", "test_score"])
+    assert {(r.metric, r.value) for r in flat.collect()} == {("train_rmse", 1.0), ("train_test_score", 2.0), ("test_rmse", 3.0), ("test_test_score", None)}
+    back = metrics_from_tracked(flat.union(spark.createDataFrame([("seconds", 5.0)], "metric string, value double")))
+    assert {tuple(r) for r in back.collect()} == {
+        ("train", "rmse", 1.0), ("train", "test_score", 2.0), ("test", "rmse", 3.0), ("test", "test_score", None), (None, "seconds", 5.0)}
