@@ -18,16 +18,16 @@ How the work is distributed
 2. Rows are grouped by ``(split, bin vector)`` keeping the row count and
    the sums of ``y`` and ``y^2``. Every row in such a group always reaches
    the same leaf, so this is lossless for squared error, and it is the only
-   table the loop touches. It stays distributed and is cached, with a
-   reliable checkpoint every few rounds to bound the lineage.
-3. Per tree level, one aggregate builds the residual histogram by
-   ``(trial, node, feature, bin)`` (partial sums map-side). Running sums over
-   its bins give every threshold's gain, with nulls tried on either side, and
+   table the loop touches. It stays distributed and is cached in blocks of
+   arrays, with a reliable checkpoint every few rounds to bound the lineage.
+3. Per tree level, each block adds up its residuals by trial, node, feature and
+   bin. The blocks' sums for a node meet in one task, whose running sums over
+   the bins give every threshold's gain, with nulls tried on either side, and
    only the best split of each trial and node comes back to the driver.
    The same pass also sums each trial's validation error of the previous
    round, so a round costs one job per level.
 4. Several trials are trained in the same pass: each has its own
-   prediction and node columns, so one histogram job serves all of them.
+   predictions, so one job serves all of them.
    A trial leaves the batch when it stops early or reaches its tree count.
 
 The fitted model is a ``TreeModel`` whose thresholds are bin upper bounds,
@@ -38,9 +38,10 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark import StorageLevel
 import numpy as np
@@ -53,9 +54,12 @@ from tallyforge.operators.features import resolve_column
 from tallyforge.session import checkpoint_dir
 
 MAX_BINS = 256
-ROWS_PER_PARTITION = 200_000
-# Rounds after which the state is written out and its lineage cut.
-CHECKPOINT_ROUNDS = 1
+# Summary rows that one task works on, and tree nodes that it sums at once.
+ROWS_PER_BLOCK = 100_000
+NODES_AT_ONCE = 64
+# Rounds after which the state is written out and its lineage cut. Planning time
+# about doubles with each round in between.
+CHECKPOINT_ROUNDS = 4
 
 BEST_SPLIT_SCHEMA = (
     "feature string, threshold double, left_rows bigint, right_rows bigint, "
@@ -226,95 +230,172 @@ class _Trial:
     done: bool = False
     open_nodes: dict[int, tuple[float, int]] = field(default_factory=dict)
     nodes: dict[int, Node] = field(default_factory=dict)
+    splits: dict[int, tuple[int, int, bool]] = field(default_factory=dict)
     leaves: int = 1
 
 
-def _histograms(state: DataFrame, growing: list[_Trial], n_features: int, depth: int, sse_for: list[_Trial]) -> DataFrame:
-    """Residual histograms of the open nodes at ``depth`` for ``growing``
-    trials (train rows), plus validation squared-error sums for ``sse_for``
-    (as rows with node -1), in one scan of the state.
-
-    Rows are expanded in two steps - one cell per trial, then one per
-    feature - so the generated code grows with trials + features, not their
-    product. Expressions are SQL text: one parse on the JVM instead of many
-    gateway calls."""
-    lo = 2 ** depth - 1
-    train_cells = [f"named_struct('t', {t.index}, 'node', n{t.index}, 'g', sy - c * p{t.index})" for t in growing]
-    val_cells = [
-        f"named_struct('t', {t.index}, 'node', -1, 'g', syy - 2.0D * p{t.index} * sy + c * p{t.index} * p{t.index})"
-        for t in sse_for
-    ]
-    empty = "CAST(array() AS array<struct<t:int,node:int,g:double>>)"
-    train_arr = f"array({', '.join(train_cells)})" if train_cells else empty
-    val_arr = f"array({', '.join(val_cells)})" if val_cells else empty
-    per_feature = ", ".join(f"named_struct('f', {fi}, 'bin', b{fi})" for fi in range(n_features))
-    cells = (
-        state.selectExpr(*[f"b{fi}" for fi in range(n_features)], "c",
-                         f"inline(IF(split_ = 'train', {train_arr}, {val_arr}))")
-        .where(f"node >= {lo} OR node = -1")
-        .selectExpr("t", "node", "g", "c",
-                    f"inline(IF(node >= 0, array({per_feature}), array(named_struct('f', -1, 'bin', -1))))")
-    )
-    return cells.groupBy("t", "node", "f", "bin").agg(F.sum("g").alias("G"), F.sum("c").alias("N"))
-
-
+BLOCK_SCHEMA = "block int, bins binary, sums binary, predictions binary"
+_NODE_SUMS_SCHEMA = "t int, node int, block int, G binary, N binary"
+_BEST_SCHEMA = "t int, node int, Gt double, Nt long, f int, bin int, ml boolean, gain double, GL double, NL long"
 _SPLIT_COLUMNS = ["t", "node", "Gt", "Nt", "f", "bin", "ml", "gain", "GL", "NL"]
 
 
-def _best_per_node(hist: pd.DataFrame, lam: float) -> pd.DataFrame:
-    """Best split per ``(t, node)`` from the histogram, with node totals.
-    Columns t, node, Gt, Nt, f, bin, ml, gain, GL, NL (gain NaN when the node
-    cannot be split)."""
-    h = hist[hist["node"] >= 0].sort_values(["t", "node", "f", "bin"]).reset_index(drop=True)
-    if h.empty:
-        return pd.DataFrame(columns=_SPLIT_COLUMNS)
-    keys = ["t", "node", "f"]
-    grp = h.groupby(keys, sort=False)
-    h["Gt"] = grp["G"].transform("sum")
-    h["Nt"] = grp["N"].transform("sum")
-    isnull = h["bin"] == 0
-    h["Gn"] = h["G"].where(isnull, 0.0).groupby([h[k] for k in keys], sort=False).transform("sum")
-    h["Nn"] = h["N"].where(isnull, 0).groupby([h[k] for k in keys], sort=False).transform("sum")
-    h["Gc"] = h["G"].where(~isnull, 0.0).groupby([h[k] for k in keys], sort=False).cumsum()
-    h["Nc"] = h["N"].where(~isnull, 0).groupby([h[k] for k in keys], sort=False).cumsum()
-    parent = h["Gt"] ** 2 / (h["Nt"] + lam)
+@dataclass(frozen=True)
+class _Tree:
+    """Splits of a growing tree by node number: feature (-1 in leaves), bin bound, side of nulls."""
+
+    feature: np.ndarray
+    bound: np.ndarray
+    nulls_left: np.ndarray
+    depth: int
+
+    @staticmethod
+    def of(splits: dict[int, tuple[int, int, bool]], depth: int) -> "_Tree":
+        size = max(splits, default=0) * 2 + 3
+        tree = _Tree(np.full(size, -1), np.zeros(size, int), np.zeros(size, bool), depth)
+        for k, (f, b, ml) in splits.items():
+            tree.feature[k], tree.bound[k], tree.nulls_left[k] = f, b, ml
+        return tree
+
+    def nodes(self, bins: np.ndarray) -> np.ndarray:
+        """The node that each column of ``bins`` (features x rows) reaches."""
+        rows = np.arange(bins.shape[1])
+        node = np.zeros(bins.shape[1], int)
+        for _ in range(self.depth):
+            f = self.feature[node]
+            b = bins[f, rows]
+            left = np.where(b == 0, self.nulls_left[node], b <= self.bound[node])
+            node = np.where(f < 0, node, 2 * node + 2 - left)
+        return node
+
+
+def _pack(n_features: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Turns each partition of the summary into one block: bins as an array of
+    features x rows, and the rows' ``is_train, c, sy, syy``."""
+    bins = [f"b{i}" for i in range(n_features)]
+
+    def pack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [p for p in parts if len(p)]
+        if held:
+            rows = pd.concat(held).sort_values(["split_", *bins])
+            sums = np.stack([rows["split_"] == "train", rows["c"], rows["sy"], rows["syy"]]).astype(float)
+            packed = rows[bins].to_numpy(np.int32).T.tobytes()
+            yield pd.DataFrame({"block": [int(rows["part"].iloc[0])], "bins": [packed], "sums": [sums.tobytes()], "predictions": [b""]})
+
+    return pack
+
+
+def _arrays(block, n_trials: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    sums = np.frombuffer(block.sums).reshape(4, -1)
+    n = sums.shape[1]
+    return np.frombuffer(block.bins, np.int32).reshape(-1, n), sums, np.frombuffer(block.predictions).reshape(n_trials, n)
+
+
+def _node_sums(state: DataFrame, n_trials: int, n_bins: int, growing: dict[int, _Tree], sse_for: list[int]) -> DataFrame:
+    """Each block's residual sums ``G`` and row counts ``N`` by feature and bin, for every
+    node at the lowest level of the ``growing`` trees (train rows), plus the validation
+    squared-error sums of the trials ``sse_for`` (as rows with node -1)."""
+
+    def add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in (b for part in parts for b in part.itertuples()):
+            bins, (is_train, c, sy, syy), predictions = _arrays(block, n_trials)
+            train = is_train == 1
+            held_out, found = ~train, []
+            for t in sse_for:
+                p = predictions[t][held_out]
+                error = np.sum(syy[held_out] - 2.0 * p * sy[held_out] + c[held_out] * p * p)
+                found.append((t, -1, block.block, np.array([error]).tobytes(), np.zeros(1).tobytes()))
+            yield pd.DataFrame(found, columns=["t", "node", "block", "G", "N"])
+            bins, c, sy = bins[:, train], c[train], sy[train]
+            for t, tree in growing.items():
+                node = tree.nodes(bins)
+                low = np.flatnonzero(node >= 2 ** tree.depth - 1)
+                open_nodes, at = np.unique(node[low], return_inverse=True)
+                residual = sy[low] - c[low] * predictions[t][train][low]
+                for first in range(0, len(open_nodes), NODES_AT_ONCE):
+                    ids = open_nodes[first : first + NODES_AT_ONCE]
+                    mine = (at >= first) & (at < first + len(ids)) if len(ids) < len(open_nodes) else slice(None)
+                    start, shape = (at[mine] - first) * n_bins, (len(ids), n_bins)
+                    cells = [start + b[low][mine] for b in bins]
+                    g = np.stack([np.bincount(x, residual[mine], len(ids) * n_bins).reshape(shape) for x in cells], 1)
+                    n = np.stack([np.bincount(x, c[low][mine], len(ids) * n_bins).reshape(shape) for x in cells], 1)
+                    yield pd.DataFrame({"t": t, "node": ids, "block": block.block, "G": [x.tobytes() for x in g], "N": [x.tobytes() for x in n]})
+
+    return state.mapInPandas(add_up, _NODE_SUMS_SCHEMA)
+
+
+def _best_split(g: np.ndarray, n: np.ndarray, lam: float) -> tuple:
+    """``Gt, Nt, f, bin, ml, gain, GL, NL`` of a node's best split, from its sums by
+    feature and bin (gain NaN when the node cannot be split). Ties go to the first
+    feature, then the smallest bin; nulls go left unless right is better."""
+    g_t, n_t = g.sum(1, keepdims=True), n.sum(1, keepdims=True)
+    g_left, n_left = np.cumsum(g[:, 1:], 1), np.cumsum(n[:, 1:], 1)
 
     def gain(gl, nl):
-        gr, nr = h["Gt"] - gl, h["Nt"] - nl
-        g = gl ** 2 / (nl + lam) + gr ** 2 / (nr + lam) - parent
-        return g.where((~isnull) & (nl >= 1) & (nr >= 1))
-
-    gml = gain(h["Gc"] + h["Gn"], h["Nc"] + h["Nn"])
-    gmr = gain(h["Gc"], h["Nc"])
-    ml = ~(gmr > gml.fillna(-np.inf))
-    h["ml"] = ml
-    h["gain"] = np.where(ml, gml, gmr)
-    h["GL"] = np.where(ml, h["Gc"] + h["Gn"], h["Gc"])
-    h["NL"] = np.where(ml, h["Nc"] + h["Nn"], h["Nc"])
-    h["_neg"] = -h["gain"].fillna(-np.inf)
-    best = h.sort_values(["t", "node", "_neg", "f", "bin"]).groupby(["t", "node"], sort=False).head(1)
-    return best[_SPLIT_COLUMNS]
-
-
-def _best_splits(hist: DataFrame, lam: float) -> pd.DataFrame:
-    """The best split of each trial and node, see :func:`_best_per_node`, chosen where
-    the node's histogram lies, so that only one row for each comes to the driver.
-    Rows with node -1 carry a trial's validation error in Gt."""
+        gr, nr = g_t - gl, n_t - nl
+        with np.errstate(divide="ignore", invalid="ignore"):
+            found = gl ** 2 / (nl + lam) + gr ** 2 / (nr + lam) - g_t ** 2 / (n_t + lam)
+        return np.where((n[:, 1:] > 0) & (nl >= 1) & (nr >= 1) & ~np.isnan(found), found, -np.inf)
+
+    with_nulls = gain(g_left + g[:, :1], n_left + n[:, :1])
+    without = gain(g_left, n_left)
+    best = np.maximum(with_nulls, without)
+    f, b = np.unravel_index(np.argmax(best), best.shape)
+    ml = bool(with_nulls[f, b] >= without[f, b])
+    gl, nl = g_left[f, b] + ml * g[f, 0], n_left[f, b] + ml * n[f, 0]
+    return g_t[f, 0], int(n_t[f, 0]), f, b + 1, ml, best[f, b] if best[f, b] > -np.inf else math.nan, gl, int(nl)
+
+
+def _best_splits(sums: DataFrame, n_blocks: int, n_features: int, lam: float) -> pd.DataFrame:
+    """The best split of each trial and node, chosen where the blocks' sums for the node
+    meet, so that only one row for each comes to the driver. Rows with node -1 carry
+    a trial's validation error in Gt."""
 
     def choose(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = list(parts)
-        if held:
-            h = pd.concat(held)
-            yield _best_per_node(h, lam)
-            yield h[h["node"] < 0].rename(columns={"G": "Gt", "N": "Nt"}).assign(ml=False, gain=np.nan, GL=0.0, NL=0)[_SPLIT_COLUMNS]
+        def rows():
+            blocks = (r for part in parts for r in part.itertuples())
+            for (t, node), same in groupby(blocks, lambda r: (r.t, r.node)):
+                g = n = 0.0
+                for r in same:
+                    g, n = g + np.frombuffer(r.G), n + np.frombuffer(r.N)
+                if node < 0:
+                    yield t, node, g[0], 0, -1, -1, False, math.nan, 0.0, 0
+                else:
+                    yield t, node, *_best_split(g.reshape(n_features, -1), n.reshape(n_features, -1), lam)
+
+        yield pd.DataFrame(list(rows()), columns=_SPLIT_COLUMNS)
+
+    if n_blocks > 1:  # sums are added in the blocks' order, so that reruns agree
+        slots = sums.sparkSession.sparkContext.defaultParallelism
+        sums = sums.repartition(min(n_blocks, slots), "t", "node").sortWithinPartitions("t", "node", "block")
+    return sums.mapInPandas(choose, _BEST_SCHEMA).toPandas()
 
-    shape = "t int, node int, Gt double, Nt long, f int, bin int, ml boolean, gain double, GL double, NL long"
-    return hist.repartition("t", "node").mapInPandas(choose, shape).toPandas()
 
+def _start(blocks: DataFrame, n_trials: int, base: float) -> DataFrame:
+    """The blocks with every trial's first prediction."""
 
-def _leaf_case(t: _Trial) -> str:
-    arms = " ".join(f"WHEN {k} THEN {sql_double(n.leaf_value)}" for k, n in sorted(t.nodes.items()) if n.is_leaf)
-    return f"CASE n{t.index} {arms} ELSE 0.0D END"
+    def start(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield part.assign(predictions=[np.full(n_trials * len(s) // 32, base).tobytes() for s in part["sums"]])
+
+    return blocks.mapInPandas(start, BLOCK_SCHEMA)
+
+
+def _fold(state: DataFrame, n_trials: int, grown: dict[int, tuple[_Tree, np.ndarray]]) -> DataFrame:
+    """The blocks with each grown tree's leaf values (by node number) added to its trial's predictions."""
+
+    def fold(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            folded = []
+            for block in part.itertuples():
+                bins, _, predictions = _arrays(block, n_trials)
+                predictions = predictions.copy()
+                for t, (tree, values) in grown.items():
+                    predictions[t] += values[tree.nodes(bins)]
+                folded.append(predictions.tobytes())
+            yield part.assign(predictions=folded)
+
+    return state.mapInPandas(fold, BLOCK_SCHEMA)
 
 
 def _remove_own_folder(spark, path: str) -> None:
@@ -350,111 +431,121 @@ def _truncate(fit: FitResult, settings: BoostSettings) -> FitResult:
     return FitResult(settings, model, curve, best_round)
 
 
+@dataclass
+class TrainingSummary:
+    """What fits need of the training rows: cached blocks of binned rows and totals.
+    Several fits over the same rows can share one; ``release`` frees the cache."""
+
+    features: list[str]
+    bounds: dict[str, list[float]]
+    blocks: DataFrame
+    n_blocks: int
+    n_train: int
+    n_val: int
+    base: float
+
+    def release(self) -> None:
+        self.blocks.unpersist()
+
+
+def summarise(df: DataFrame, features: list[str], label: str, split_col: str = "split", train: str = "train",
+              val: str = "val", max_bins: int = MAX_BINS) -> TrainingSummary:
+    """Bin the features and sum the labels of equal rows, see the module's notes."""
+    features = [resolve_column(df, f) for f in features]
+    rows = df.where(F.col(label).isNotNull())
+    bounds = feature_bin_bounds(rows.where(F.col(split_col) == F.lit(train)), features, max_bins)
+
+    y = F.col(label).cast("double")
+    binned = rows.select(
+        F.when(F.col(split_col) == F.lit(train), F.lit("train"))
+        .when(F.col(split_col) == F.lit(val), F.lit("val")).otherwise(F.lit("other")).alias("split_"),
+        *[bin_expr(f, bounds[f]).alias(f"b{i}") for i, f in enumerate(features)],
+        y.alias("y"),
+    )
+    bins = [f"b{i}" for i in range(len(features))]
+    compact = (
+        binned.where(F.col("split_") != F.lit("other"))
+        .groupBy("split_", *bins)
+        .agg(F.count(F.lit(1)).alias("c"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = {r["split_"]: r for r in compact.groupBy("split_").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("c").alias("c"), F.sum("sy").alias("sy")).collect()}
+    n_train, n_val = (int(totals[s]["c"]) if s in totals else 0 for s in ("train", "val"))
+    n_blocks = max(1, math.ceil(sum(r["groups"] for r in totals.values()) / ROWS_PER_BLOCK))
+    blocks = (
+        compact.repartition(n_blocks, "split_", *bins).withColumn("part", F.spark_partition_id())
+        .mapInPandas(_pack(len(features)), BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    blocks.count()
+    compact.unpersist()
+    return TrainingSummary(features, bounds, blocks, n_blocks, n_train, n_val, float(totals["train"]["sy"]) / n_train if n_train else 0.0)
+
+
 def fit_boosted_trees(
     df: DataFrame,
     features: list[str],
     label: str,
     settings: list[BoostSettings],
+    summary: TrainingSummary | None = None,
+    checkpoint_every: int | None = None,
+    scratch_dir: str | None = None,
+    parallelism: int = 1,
     **kwargs,
 ) -> list[FitResult]:
     """Fit one model per settings entry on the ``train`` rows, early-stopping
     on the ``val`` rows (strictly lower RMSE is an improvement; the trees up
     to the best round are kept). Entries that grow the same trees (they
     differ only in tree count, or in a leaf cap that cannot bind) share one
-    fit; the rest share each Spark pass. See ``_fit_distinct`` for options."""
+    fit; the rest share each Spark pass. ``summary`` is that of the same rows, if
+    there is one already; otherwise it is made here, with ``kwargs`` as in
+    :func:`summarise`. See ``_fit_distinct`` for the other options."""
+    if not settings:
+        return []
     groups: dict[BoostSettings, int] = {}
     for s in settings:
         k = _shared_key(s)
         groups[k] = max(groups.get(k, 0), s.n_estimators)
     distinct = [BoostSettings(n, k.max_depth, k.max_leaves, k.learning_rate, k.reg_lambda, k.patience)
                 for k, n in groups.items()]
-    fits = dict(zip(groups, _fit_distinct(df, features, label, distinct, **kwargs)))
+    if len({s.reg_lambda for s in settings}) != 1:
+        raise ValueError("trials trained together must share reg_lambda")
+    used = summary or summarise(df, features, label, **kwargs)
+    try:
+        fits = dict(zip(groups, _fit_distinct(used, distinct, checkpoint_every, scratch_dir, parallelism)))
+    finally:
+        if summary is None:
+            used.release()
     return [_truncate(fits[_shared_key(s)], s) for s in settings]
 
 
-def _fit_distinct(
-    df: DataFrame,
-    features: list[str],
-    label: str,
-    settings: list[BoostSettings],
-    split_col: str = "split",
-    train: str = "train",
-    val: str = "val",
-    max_bins: int = MAX_BINS,
-    checkpoint_every: int | None = None,
-    scratch_dir: str | None = None,
-    parallelism: int = 1,
-) -> list[FitResult]:
-    """Fit one model per (distinct) settings entry. The binned summary is
-    built and cached once; the entries are dealt into up to ``parallelism``
-    groups whose rounds run concurrently, and within a group every entry
+def _fit_distinct(summary: TrainingSummary, settings: list[BoostSettings], checkpoint_every: int | None,
+                  scratch_dir: str | None, parallelism: int) -> list[FitResult]:
+    """Fit one model per (distinct) settings entry. The entries are dealt into up to
+    ``parallelism`` groups whose rounds run concurrently, and within a group every entry
     shares each Spark pass. One group is the default: every pass then scans
     the summary once for all trials, which is what matters on large data;
     more groups only overlap per-job latency on small data.
 
-    ``checkpoint_every`` rounds the state is checkpointed to the session's
-    checkpoint folder, which cuts the growing plan. By default that is every
-    round while the summary is small (planning then dominates) and every
-    ten rounds for large summaries (writing then dominates). Without a
+    Every ``checkpoint_every`` rounds (four by default) the state is checkpointed to the
+    session's checkpoint folder, which cuts the growing plan. Without a
     checkpoint folder the state is written as Parquet under ``scratch_dir``
     (shared storage) and read back; the folder made for this fit is removed
-    at the end."""
-    if not settings:
-        return []
-    lams = {s.reg_lambda for s in settings}
-    if len(lams) != 1:
-        raise ValueError("trials trained together must share reg_lambda")
-    lam = lams.pop()
-    features = [resolve_column(df, f) for f in features]
-    rows = df.where(F.col(label).isNotNull())
-    bounds = feature_bin_bounds(rows.where(F.col(split_col) == F.lit(train)), features, max_bins)
-
-    y = F.col(label).cast("double")
-    binned = rows.select(
-        F.when(F.col(split_col) == F.lit(train), F.lit("train"))
-        .when(F.col(split_col) == F.lit(val), F.lit("val")).otherwise(F.lit("other")).alias("split_"),
-        *[bin_expr(f, bounds[f]).alias(f"b{i}") for i, f in enumerate(features)],
-        y.alias("y"),
-    )
-    bins = [f"b{i}" for i in range(len(features))]
-    compact = (
-        binned.where(F.col("split_") != F.lit("other"))
-        .groupBy("split_", *bins)
-        .agg(F.count(F.lit(1)).alias("c"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"))
-    )
-    # Size the cached training summary to its row count: one partition per
-    # ROWS_PER_PARTITION groups, at least one, at most the cluster's slots x 4.
-    groups = compact.count()
-    if checkpoint_every is None:
-        checkpoint_every = CHECKPOINT_ROUNDS
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    compact = compact.repartition(max(1, min(slots * 4, math.ceil(groups / ROWS_PER_PARTITION)))).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    totals = {r["split_"]: (int(r["c"]), float(r["sy"])) for r in
-              compact.groupBy("split_").agg(F.sum("c").alias("c"), F.sum("sy").alias("sy")).collect()}
-    n_train, sum_train = totals.get("train", (0, 0.0))
-    n_val = totals.get("val", (0, 0.0))[0]
-    if n_train == 0:
-        compact.unpersist()
-        return [FitResult(s, TreeModel(0.0, features), error="no training rows") for s in settings]
-    base = sum_train / n_train
-    spark = df.sparkSession
+    at the end. Without either it stays with the executors, and the fit fails
+    if one of them is lost."""
+    if summary.n_train == 0:
+        return [FitResult(s, TreeModel(0.0, summary.features), error="no training rows") for s in settings]
     groups_of = _deal(settings, parallelism)
 
     def run(idx: list[int]) -> list[FitResult]:
-        return _grow(spark, compact, features, bounds, base, n_val, [settings[i] for i in idx], lam,
-                     checkpoint_every, scratch_dir)
-
-    try:
-        if len(groups_of) == 1:
-            outs = [run(groups_of[0])]
-        else:
-            # Independent groups of trials run their passes concurrently from
-            # driver threads; results do not depend on timing.
-            with ThreadPoolExecutor(max_workers=len(groups_of)) as pool:
-                outs = list(pool.map(run, groups_of))
-    finally:
-        compact.unpersist()
+        return _grow(summary, [settings[i] for i in idx], checkpoint_every or CHECKPOINT_ROUNDS, scratch_dir)
+
+    if len(groups_of) == 1:
+        outs = [run(groups_of[0])]
+    else:
+        # Independent groups of trials run their passes concurrently from
+        # driver threads; results do not depend on timing.
+        with ThreadPoolExecutor(max_workers=len(groups_of)) as pool:
+            outs = list(pool.map(run, groups_of))
     results: list[FitResult] = [None] * len(settings)
     for idx, out in zip(groups_of, outs):
         for i, r in zip(idx, out):
@@ -470,15 +561,18 @@ def _deal(settings: list[BoostSettings], parallelism: int) -> list[list[int]]:
     return [sorted(order[g::k]) for g in range(k)]
 
 
-def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list[float]], base: float, n_val: int,
-          settings: list[BoostSettings], lam: float, checkpoint_every: int, scratch_dir: str | None) -> list[FitResult]:
+def _grow(summary: TrainingSummary, settings: list[BoostSettings], checkpoint_every: int, scratch_dir: str | None) -> list[FitResult]:
     """Boosting rounds for one group of trials over the cached summary."""
-    bins = [f"b{i}" for i in range(len(features))]
+    spark, features, bounds, n_val = summary.blocks.sparkSession, summary.features, summary.bounds, summary.n_val
+    lam, n_bins = settings[0].reg_lambda, max((len(b) for b in bounds.values()), default=0) + 2
     trials = [_Trial(i, s) for i, s in enumerate(settings)]
-    fixed = ["split_", *bins, "c", "sy", "syy"]
-    state = compact.selectExpr(*fixed, *[f"{sql_double(base)} AS p{t.index}" for t in trials],
-                               *[f"0 AS n{t.index}" for t in trials]).persist(StorageLevel.MEMORY_AND_DISK)
+    state = _start(summary.blocks, len(trials), summary.base).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [state]
+
+    def best_splits(growing: list[_Trial], depth: int, sse_for: list[_Trial]) -> pd.DataFrame:
+        sums = _node_sums(state, len(trials), n_bins, {t.index: _Tree.of(t.splits, depth) for t in growing}, [t.index for t in sse_for])
+        return _best_splits(sums, summary.n_blocks, len(features), lam)
+
     can_checkpoint = checkpoint_dir(spark) is not None
     own_scratch = None
     if not can_checkpoint and scratch_dir:
@@ -508,8 +602,8 @@ def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list
         if not starting and not sse_for:
             break
         for t in starting:
-            t.open_nodes, t.nodes, t.leaves = {0: (math.nan, 0)}, {}, 1
-        best = _best_splits(_histograms(state, starting, len(features), 0, sse_for), lam)
+            t.open_nodes, t.nodes, t.splits, t.leaves = {0: (math.nan, 0)}, {}, {}, 1
+        best = best_splits(starting, 0, sse_for)
         for old in stale:
             old.unpersist()
         stale = []
@@ -525,9 +619,8 @@ def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list
             if not growing:
                 break
             if depth > 0:
-                best = _best_splits(_histograms(state, growing, len(features), depth, []), lam)
+                best = best_splits(growing, depth, [])
             by_trial = {k: g for k, g in best[best["node"] >= 0].groupby("t")}
-            routes: dict[int, list] = {}
             for t in growing:
                 lr = t.settings.learning_rate
                 rows_t = {int(r.node): r for r in by_trial[t.index].itertuples()} if t.index in by_trial else {}
@@ -549,7 +642,7 @@ def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list
                     gl, nl = float(r.GL), int(r.NL)
                     nxt[2 * k + 1] = (gl, nl)
                     nxt[2 * k + 2] = (g_t - gl, n_t - nl)
-                    routes.setdefault(t.index, []).append((k, fi, b, bool(r.ml)))
+                    t.splits[k] = (fi, b, bool(r.ml))
                 for k, (g_t, n_t) in t.open_nodes.items():
                     if k not in t.nodes:
                         t.nodes[k] = Node(k, leaf_value=lr * g_t / (n_t + lam), cover=n_t)
@@ -558,35 +651,25 @@ def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list
                     for k, (g_t, n_t) in nxt.items():
                         t.nodes[k] = Node(k, leaf_value=lr * g_t / (n_t + lam), cover=n_t)
                     t.open_nodes = {}
-            if routes:
-                cols = []
-                for t in trials:
-                    name = f"n{t.index}"
-                    if t.index not in routes:
-                        cols.append(name)
-                        continue
-                    arms = []
-                    for k, fi, b, ml in routes[t.index]:
-                        left = f"(b{fi} BETWEEN 1 AND {b})" + (f" OR b{fi} = 0" if ml else "")
-                        arms.append(f"WHEN {k} THEN IF({left}, {2 * k + 1}, {2 * k + 2})")
-                    cols.append(f"CASE {name} {' '.join(arms)} ELSE {name} END AS {name}")
-                state = state.selectExpr(*fixed, *[f"p{t.index}" for t in trials], *cols)
             depth += 1
-        # Fold the finished trees into the predictions; reset the node columns.
-        pcols = []
-        for t in trials:
-            if t in active:
-                pcols.append(f"p{t.index} + {_leaf_case(t)} AS p{t.index}")
-                t.trees.append(dict(t.nodes))
-            else:
-                pcols.append(f"p{t.index}")
-        new_state = state.selectExpr(*fixed, *pcols, *[f"0 AS n{t.index}" for t in trials])
+        # Fold the finished trees into the predictions.
+        grown = {}
+        for t in active:
+            tree = _Tree.of(t.splits, t.settings.max_depth)
+            values = np.zeros(len(tree.feature))
+            for k, node in t.nodes.items():
+                values[k] = node.leaf_value or 0.0
+            grown[t.index] = (tree, values)
+            t.trees.append(dict(t.nodes))
+        new_state = _fold(state, len(trials), grown)
         rnd += 1
-        if checkpoint_every and rnd % checkpoint_every == 0 and (can_checkpoint or own_scratch):
+        if rnd % checkpoint_every == 0:
             # Written while the previous state is still cached; later passes
             # read the written copy, whose plan is a plain scan.
             if can_checkpoint:
                 state = new_state.checkpoint(eager=True)
+            elif not own_scratch:
+                state = new_state.localCheckpoint(eager=True)
             else:
                 path = f"{own_scratch}/round-{rnd:05d}"
                 new_state.write.parquet(path)
@@ -606,5 +689,5 @@ def _grow(spark, compact: DataFrame, features: list[str], bounds: dict[str, list
         d.unpersist()
     if own_scratch:
         _remove_own_folder(spark, own_scratch)
-    return [FitResult(t.settings, TreeModel(base, features, t.trees[: t.best_round + 1]), t.curve, t.best_round)
+    return [FitResult(t.settings, TreeModel(summary.base, features, t.trees[: t.best_round + 1]), t.curve, t.best_round)
             for t in trials]

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.functions.trees import Node, TreeModel, feature_importance, score
+from tallyforge.operators import boosting
 from tallyforge.operators.boosting import BoostSettings, best_first_split, feature_bin_bounds, fit_boosted_trees
 
 FEATURES = ["order_count", "line_count", "event_count"]
@@ -114,3 +115,18 @@ def test_quantile_bounds_are_close_to_their_fractions(spark):
     assert len(bounds) == 255 and bounds == sorted(set(bounds))
     for i, b in enumerate(bounds, start=1):
         assert abs((values <= b).mean() - i / 256) <= 0.01
+
+
+def test_many_blocks_and_a_shared_summary_give_the_same_trees(spark, monkeypatch):
+    df = _data(spark).withColumn("y", F.round("y")).persist()  # whole labels: sums don't depend on their order
+    settings = [BoostSettings(6, 3), BoostSettings(6, 4, 5)]
+    whole = fit_boosted_trees(df, ["a", "b"], "y", settings)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 40)
+    summary = boosting.summarise(df, ["a", "b"], "y")
+    assert summary.n_blocks > 3
+    for s, one in zip(settings, whole):
+        fit = fit_boosted_trees(df, ["a", "b"], "y", [s], summary)[0]
+        assert fit.curve == pytest.approx(one.curve, rel=1e-9)
+        shape = lambda f: [[(n.node_id, n.feature, n.threshold, n.cover) for n in t.values()] for t in f.model.trees]
+        assert shape(fit) == shape(one)
+    summary.release()
