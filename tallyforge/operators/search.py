@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.metrics import METRIC_NAMES, metric_columns
-from tallyforge.operators.boosting import BoostSettings, FitResult, fit_boosted_trees
+from tallyforge.operators.boosting import BoostSettings, FitResult, TrainingSummary, fit_boosted_trees, summarise
 from tallyforge.operators.features import resolve_column
 from tallyforge.operators.registry import Registry
 
@@ -166,16 +166,16 @@ def _batch_metrics(df: DataFrame, label: str, fits: list[tuple[int, FitResult]],
     """Final metrics of every fitted trial on every split, in one aggregate.
     One vectorised UDF call per Arrow batch predicts all trials at once."""
     features = fits[0][1].model.features
-    models = [(i, fit.model) for i, fit in fits]
-    trial_ids = [i for i, _ in models]
+    models = [(fit.model, fit.model._arrays()) for _, fit in fits]
+    trial_ids = [i for i, _ in fits]
 
     @F.pandas_udf("array<double>")
     def predict_all(*series: pd.Series) -> pd.Series:
         x = np.column_stack([pd.to_numeric(s, errors="coerce").astype("float64").to_numpy() for s in series])
-        preds = np.column_stack([m.predict_numpy(x) for _, m in models])
+        preds = np.column_stack([m.predict_numpy(x, arrays) for m, arrays in models])
         return pd.Series(list(preds))
 
-    names = models[0][1].bind_names(df)
+    names = models[0][0].bind_names(df)
     scored = df.where(F.col(label).isNotNull()).select(
         F.col(split_col).alias("split"), F.col(label).cast("double").alias("label"),
         predict_all(*[F.expr(names[f.lower()]) for f in features]).alias("_p"),
@@ -186,16 +186,26 @@ def _batch_metrics(df: DataFrame, label: str, fits: list[tuple[int, FitResult]],
     return long.groupBy("trial", "split").agg(*metric_columns(F.col("label"), F.col("prediction")))
 
 
+def _shared_summary(data: DataFrame, features: list[str], label: str, split_col: str) -> TrainingSummary | None:
+    """The summary that all fits of a search use; none if the data don't allow it, so
+    that each trial's own fit fails and is logged."""
+    try:
+        return summarise(data, features, label, split_col)
+    except (ValueError, ArithmeticError, LookupError) as exc:
+        log.warning("no summary of the training rows: %s", exc)
+        return None
+
+
 def _fit_trials(data: DataFrame, features: list[str], label: str, settings: list[BoostSettings], split_col: str,
-                scratch_dir: str) -> list[FitResult]:
+                scratch_dir: str, summary: TrainingSummary | None = None) -> list[FitResult]:
     """Fit all trials together; if that fails, each alone, so that only trials
     whose own settings or data fail are marked. Errors of the cluster are raised:
     a resumed search then fits these trials again."""
     try:
-        return fit_boosted_trees(data, features, label, settings, split_col=split_col, scratch_dir=scratch_dir)
+        return fit_boosted_trees(data, features, label, settings, summary, split_col=split_col, scratch_dir=scratch_dir)
     except (ValueError, ArithmeticError, LookupError) as exc:
         if len(settings) > 1:
-            return [_fit_trials(data, features, label, [s], split_col, scratch_dir)[0] for s in settings]
+            return [_fit_trials(data, features, label, [s], split_col, scratch_dir, summary)[0] for s in settings]
         log.warning("fit failed for %s: %s", settings[0], exc)
         return [FitResult(settings[0], None, error=str(exc))]
 
@@ -255,6 +265,7 @@ def hyperparameter_search(
     example_rows = input_example(df.where(F.col(split_col) == "train"), key, features).toPandas()
     example = example_rows.to_json(orient="records")
     data = df.persist()
+    summary = None
     logged = 0
     try:
         while True:
@@ -282,12 +293,15 @@ def hyperparameter_search(
                                                        None if r["max_leaves"] is None else int(r["max_leaves"]))
                         for r in proposals.collect()}
             order = sorted(settings)
-            fits = _fit_trials(data, features, label, [settings[i] for i in order], split_col, f"{registry.wh.root}/_scratch")
+            summary = summary or _shared_summary(data, features, label, split_col)
+            fits = _fit_trials(data, features, label, [settings[i] for i in order], split_col, f"{registry.wh.root}/_scratch", summary)
             _log_trials(registry, data, label, split_col, (experiment, search_id), dict(zip(order, fits)), (signature, example))
             logged += len(order)
             if stop_after is not None and logged >= stop_after:
                 break
     finally:
+        if summary:
+            summary.release()
         data.unpersist()
     runs = registry.table("runs").where((F.col("experiment") == experiment) & (F.col("search_id") == search_id))
     return SearchResult(search_id, runs)
@@ -338,7 +352,8 @@ def parallel_search(
     registry.create_experiment(experiment)
     example = input_example(df.where(F.col(split_col) == "train"), key, features).toPandas().to_json(orient="records")
     about, data = (signature_json(df, features, label), example), df.persist()
-    fit = fit or (lambda _, s: fit_boosted_trees(data, features, label, [s], split_col=split_col, scratch_dir=f"{registry.wh.root}/_scratch")[0])
+    summary = None if fit else _shared_summary(data, features, label, split_col)
+    fit = fit or (lambda _, s: fit_boosted_trees(data, features, label, [s], summary, split_col=split_col, scratch_dir=f"{registry.wh.root}/_scratch")[0])
 
     def run(trial: int, settings: BoostSettings) -> None:
         started = dt.datetime.now()
@@ -374,5 +389,7 @@ def parallel_search(
             for future in running:
                 future.result()
     finally:
+        if summary:
+            summary.release()
         data.unpersist()
     return SearchResult(search_id, mine())

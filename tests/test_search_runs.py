@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.trees import TreeModel, score
 from tallyforge.operators import registry as reg
+from tallyforge.operators import search
 from tallyforge.operators.boosting import BoostSettings, FitResult
 from tallyforge.operators.search import hyperparameter_search, parallel_search, propose_open
 
@@ -86,3 +87,16 @@ def test_open_trials_are_not_proposed_again(spark):
     for trial in range(20, 24):
         opened.append(propose_open(spark, history, opened, trial, seed=1))
     assert len(set(opened)) == 4 and all(isinstance(s, BoostSettings) for s in opened)
+
+
+def test_a_search_sums_up_its_training_rows_once(spark, wh, monkeypatch):
+    # Made-up fits: only the number of summaries matters.
+    fits = lambda df, features, label, settings, summary, **options: [
+        FitResult(s, TreeModel(10.0, features, []), curve=[1.0], best_round=0) for s in settings]
+    monkeypatch.setattr(search, "fit_boosted_trees", fits)
+    made, whole = [], search.summarise
+    monkeypatch.setattr(search, "summarise", lambda *args: made.append(1) or whole(*args))
+    runs = parallel_search(_data(spark), reg.Registry(wh), ["a", "b"], "y", "key", "exp", 3, max_running=2).runs
+    assert runs.where("status = 'ok'").count() == 3 and len(made) == 1
+    hyperparameter_search(_data(spark), reg.Registry(wh), ["a", "b"], "y", "key", "exp", 3, n_startup=2)
+    assert len(made) == 2
