@@ -57,6 +57,8 @@ MAX_BINS = 256
 # Summary rows that one task works on, and tree nodes that it sums at once.
 ROWS_PER_BLOCK = 100_000
 NODES_AT_ONCE = 64
+# Gains that differ by less than this share are equal.
+TIE = 1e-12
 # Rounds after which the state is written out and its lineage cut. Planning time
 # about doubles with each round in between.
 CHECKPOINT_ROUNDS = 4
@@ -328,8 +330,9 @@ def _best_split(g: np.ndarray, n: np.ndarray, lam: float) -> tuple:
     """``Gt, Nt, f, bin, ml, gain, GL, NL`` of a node's best split, from its sums by
     feature and bin (gain NaN when the node cannot be split). Ties go to the first
     feature, then the smallest bin; nulls go left unless right is better."""
-    g_t, n_t = g.sum(1, keepdims=True), n.sum(1, keepdims=True)
-    g_left, n_left = np.cumsum(g[:, 1:], 1), np.cumsum(n[:, 1:], 1)
+    # Splits into the same rows tie, whatever order their sums were added in.
+    g_t, n_t = g.sum(1, np.longdouble, keepdims=True).astype(float), n.sum(1, keepdims=True)
+    g_left, n_left = np.cumsum(g[:, 1:], 1, np.longdouble).astype(float), np.cumsum(n[:, 1:], 1)
 
     def gain(gl, nl):
         gr, nr = g_t - gl, n_t - nl
@@ -340,8 +343,10 @@ def _best_split(g: np.ndarray, n: np.ndarray, lam: float) -> tuple:
     with_nulls = gain(g_left + g[:, :1], n_left + n[:, :1])
     without = gain(g_left, n_left)
     best = np.maximum(with_nulls, without)
-    f, b = np.unravel_index(np.argmax(best), best.shape)
-    ml = bool(with_nulls[f, b] >= without[f, b])
+    top = best.max(initial=-np.inf)
+    least = top - TIE * abs(top) if top > -np.inf else top
+    f, b = np.unravel_index(np.argmax(best >= least), best.shape)
+    ml = bool(with_nulls[f, b] >= min(without[f, b], least))
     gl, nl = g_left[f, b] + ml * g[f, 0], n_left[f, b] + ml * n[f, 0]
     return g_t[f, 0], int(n_t[f, 0]), f, b + 1, ml, best[f, b] if best[f, b] > -np.inf else math.nan, gl, int(nl)
 
