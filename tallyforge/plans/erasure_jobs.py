@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tallyforge.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LABELS_TABLE = "coverage_labels"
+# So many erased patients and visits are sent to every executor; if there are more, the
+# tables' rows are shuffled to meet them.
+BROADCAST_KEYS = 1_000_000
 
 
 def _subject(patient: str, visit: str | None = None) -> Column:
@@ -24,6 +28,10 @@ def _subject(patient: str, visit: str | None = None) -> Column:
     return F.coalesce(named, F.concat(F.lit("visit "), F.col(visit))) if visit else named
 
 
+def _sent(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def _without(rows: DataFrame, subject: Column, erased: DataFrame) -> DataFrame:
     return rows.withColumn("_subject", subject).join(erased, "_subject", "left_anti").select(rows.columns)
 
@@ -43,12 +51,17 @@ def erase_patients(wh: Warehouse, patient_keys: DataFrame, model_name: str = pm.
     warning names their folders, for the owner of the store to delete.
     """
     key = patient_keys.columns[0]
-    patients = patient_keys.where(F.col(key).isNotNull()).select(_subject(key).alias("_subject")).distinct()
+    patients = patient_keys.where(F.col(key).isNotNull()).select(_subject(key).alias("_subject")).distinct().persist()
+    # Only visits that rows without a patient key name are looked up.
+    named = reduce(DataFrame.union, [
+        wh.read(name).where(F.col(PATIENT_KEY[name]).isNull()).select(F.col(visit).alias("Id")) for name, visit in VISIT_KEY.items()])
     visits = (
-        wh.read("encounters").withColumn("_subject", _subject(PATIENT_KEY["encounters"])).join(patients, "_subject", "left_semi")
+        wh.read("encounters").withColumn("_subject", _subject(PATIENT_KEY["encounters"])).join(_sent(patients), "_subject", "left_semi")
+        .select("Id").join(named, "Id", "left_semi")
         .select(F.concat(F.lit("visit "), F.col("Id")).alias("_subject")).distinct()
     )
-    erased = patients.union(visits).persist()
+    found = patients.union(visits).persist()
+    erased = _sent(found)
     subjects = {name: _subject(PATIENT_KEY[name], visit) for name, visit in VISIT_KEY.items()} | {
         "encounters": _subject(PATIENT_KEY["encounters"]),
         LABELS_TABLE: _subject("PatientId"),
@@ -61,7 +74,8 @@ def erase_patients(wh: Warehouse, patient_keys: DataFrame, model_name: str = pm.
         for name, subject in subjects.items():
             wh.overwrite(name, _without(wh.read(name), subject, erased))
     finally:
-        erased.unpersist()
+        found.unpersist()
+        patients.unpersist()
     sj.score_latest_model(wh, model_name)
     left = {name: wh.read(name).count() for name in before}
     for name in before:

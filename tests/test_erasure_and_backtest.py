@@ -1,5 +1,7 @@
 """Erasing patients from all tables, and testing a model on later years."""
 
+import re
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,32 @@ def test_erased_patients_leave_every_table(spark, data_dir, loaded):
     assert again == {(name, 0, left) for name, _, left in first}
 
 
+@pytest.mark.parametrize("limit", [ej.BROADCAST_KEYS, 0])
+def test_rows_stay_in_place_unless_too_many_are_erased(spark, loaded, monkeypatch, limit):
+    died = spark.createDataFrame(loaded.read("patients").where("DeathDate < DATE '2020-01-01'").select("Id").toPandas())
+    visits = loaded.read("encounters").join(died, F.col("Patient") == died["Id"], "left_semi").select("Id").toPandas()["Id"].tolist()
+    claims = loaded.read("claims").toPandas()
+    listed = set(died.toPandas()["Id"])
+    gone = claims["PatientId"].isin(listed) | (claims["PatientId"].isna() & claims["AppointmentId"].isin(visits))
+    plans, write = {}, loaded.overwrite
+
+    def look(name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        write(name, rows)
+
+    monkeypatch.setattr(loaded, "overwrite", look)
+    monkeypatch.setattr(ej, "BROADCAST_KEYS", limit)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ej.erase_patients(loaded, died)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    joins = re.findall(r"\w+Join", plans["claims"])
+    assert joins[0] == ("BroadcastHashJoin" if limit else "SortMergeJoin")
+    assert sorted(loaded.read("claims").toPandas()["Id"]) == sorted(claims["Id"][~gone])
+
+
 def test_stopped_erasure_ends_the_same_when_run_again(spark, data_dir, loaded, monkeypatch):
     died = loaded.read("patients").where("DeathDate < DATE '2020-01-01'").select("Id").toPandas()
     keys, write = spark.createDataFrame(died), loaded.overwrite
