@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.metrics import METRIC_NAMES, metric_columns
+from tallyforge.functions.trees import TreeModel
 from tallyforge.operators.boosting import BoostSettings, FitResult, TrainingSummary, fit_boosted_trees, summarise
 from tallyforge.operators.features import resolve_column
 from tallyforge.operators.registry import Registry
@@ -164,26 +165,33 @@ def input_example(df: DataFrame, key: str, features: list[str], n: int = 5) -> D
 
 def _batch_metrics(df: DataFrame, label: str, fits: list[tuple[int, FitResult]], split_col: str) -> DataFrame:
     """Final metrics of every fitted trial on every split, in one aggregate.
-    One vectorised UDF call per Arrow batch predicts all trials at once."""
-    features = fits[0][1].model.features
-    models = [(fit.model, fit.model._arrays()) for _, fit in fits]
-    trial_ids = [i for i, _ in fits]
+    One vectorised UDF call per Arrow batch predicts with all models at once. Trials
+    that ended with the same trees share a model, so each row is scored once for it."""
+    models: list[TreeModel] = []
+    trials_of: list[list[int]] = []
+    for trial, fit in fits:
+        if fit.model not in models:
+            models.append(fit.model)
+            trials_of.append([])
+        trials_of[models.index(fit.model)].append(trial)
+    features = models[0].features
+    prepared = [(m.base_score, m._arrays()) for m in models]
 
     @F.pandas_udf("array<double>")
     def predict_all(*series: pd.Series) -> pd.Series:
         x = np.column_stack([pd.to_numeric(s, errors="coerce").astype("float64").to_numpy() for s in series])
-        preds = np.column_stack([m.predict_numpy(x, arrays) for m, arrays in models])
+        preds = np.column_stack([TreeModel(base, features).predict_numpy(x, arrays) for base, arrays in prepared])
         return pd.Series(list(preds))
 
-    names = models[0][0].bind_names(df)
+    names = models[0].bind_names(df)
     scored = df.where(F.col(label).isNotNull()).select(
         F.col(split_col).alias("split"), F.col(label).cast("double").alias("label"),
         predict_all(*[F.expr(names[f.lower()]) for f in features]).alias("_p"),
     )
-    trials = F.array(*[F.lit(i) for i in trial_ids])
-    long = scored.select("split", "label", F.arrays_zip(trials.alias("trial"), F.col("_p").alias("prediction")).alias("_z"))
-    long = long.select("split", "label", F.inline("_z"))
-    return long.groupBy("trial", "split").agg(*metric_columns(F.col("label"), F.col("prediction")))
+    long = scored.select("split", "label", F.posexplode("_p").alias("_model", "prediction"))
+    metrics = long.groupBy("_model", "split").agg(*metric_columns(F.col("label"), F.col("prediction")))
+    trials = F.array(*[F.array(*[F.lit(t) for t in same]) for same in trials_of])
+    return metrics.withColumn("trial", F.explode(F.get(trials, F.col("_model")))).drop("_model")
 
 
 def _shared_summary(data: DataFrame, features: list[str], label: str, split_col: str) -> TrainingSummary | None:

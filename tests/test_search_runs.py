@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.functions.trees import TreeModel, score
+from tallyforge.functions.metrics import METRIC_NAMES, regression_metrics
+from tallyforge.functions.trees import Node, TreeModel, score
 from tallyforge.operators import registry as reg
 from tallyforge.operators import search
 from tallyforge.operators.boosting import BoostSettings, FitResult
@@ -100,3 +101,18 @@ def test_a_search_sums_up_its_training_rows_once(spark, wh, monkeypatch):
     assert runs.where("status = 'ok'").count() == 3 and len(made) == 1
     hyperparameter_search(_data(spark), reg.Registry(wh), ["a", "b"], "y", "key", "exp", 3, n_startup=2)
     assert len(made) == 2
+
+
+def test_trials_with_the_same_trees_are_scored_once(spark, monkeypatch):
+    # Made-up models: trials 0 and 5 ended with equal trees, trial 3 has none.
+    tree = lambda: {0: Node(0, "a", 12.0, True, 1, 2), 1: Node(1, leaf_value=-5.0), 2: Node(2, leaf_value=5.0)}
+    fit = lambda *trees: FitResult(BoostSettings(9, 3), TreeModel(100.0, ["a", "b"], list(trees)), [1.0])
+    fits, df, prepared = [(0, fit(tree())), (3, fit()), (5, fit(tree()))], _data(spark), []
+    arrays = TreeModel._arrays
+    monkeypatch.setattr(TreeModel, "_arrays", lambda model: prepared.append(model) or arrays(model))
+    found = {(r["trial"], r["split"]): r for r in search._batch_metrics(df, "y", fits, "split").collect()}
+    assert len(prepared) == 2
+    assert set(found) == {(t, s) for t in (0, 3, 5) for s in ("train", "val", "test")}
+    for trial, f in fits:
+        for r in regression_metrics(score(df, f.model), "y", "prediction", ["split"]).collect():
+            assert all(math.isclose(found[trial, r["split"]][m], r[m], rel_tol=1e-9) for m in METRIC_NAMES)
