@@ -19,7 +19,9 @@ How the work is distributed
    the sums of ``y`` and ``y^2``. Every row in such a group always reaches
    the same leaf, so this is lossless for squared error, and it is the only
    table the loop touches. It stays distributed and is cached in blocks of
-   arrays, with a reliable checkpoint every few rounds to bound the lineage.
+   arrays, as an RDD: a fit takes hundreds of short passes, which would cost more
+   to plan as queries than to run. A reliable checkpoint every few rounds bounds
+   the lineage.
 3. Per tree level, each block adds up its residuals by trial, node, feature and
    bin. The blocks' sums for a node meet in one task, whose running sums over
    the bins give every threshold's gain, with nulls tried on either side, and
@@ -36,17 +38,18 @@ so scoring raw values with ``value <= threshold`` reproduces training.
 
 from __future__ import annotations
 
+import gc
 import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from itertools import groupby
+from dataclasses import dataclass, field, replace
 
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.trees import Node, TreeModel, sql_double
@@ -54,14 +57,15 @@ from tallyforge.operators.features import resolve_column
 from tallyforge.session import checkpoint_dir
 
 MAX_BINS = 256
-# Summary rows that one task works on, and tree nodes that it sums at once.
+# Most summary rows in a block, and tree nodes whose rows are summed at once.
 ROWS_PER_BLOCK = 100_000
 NODES_AT_ONCE = 64
+# Tree nodes whose best splits one task finds.
+NODES_PER_TASK = 32
 # Gains that differ by less than this share are equal.
 TIE = 1e-12
-# Rounds after which the state is written out and its lineage cut. Planning time
-# about doubles with each round in between.
-CHECKPOINT_ROUNDS = 4
+# Rounds after which the state is written out and its lineage cut.
+CHECKPOINT_ROUNDS = 10
 
 BEST_SPLIT_SCHEMA = (
     "feature string, threshold double, left_rows bigint, right_rows bigint, "
@@ -236,12 +240,22 @@ class _Trial:
     leaves: int = 1
 
 
-BLOCK_SCHEMA = "block int, bins binary, sums binary, predictions binary"
-_NODE_SUMS_SCHEMA = "t int, node int, block int, G binary, N binary"
-_BEST_SCHEMA = "t int, node int, Gt double, Nt long, f int, bin int, ml boolean, gain double, GL double, NL long"
+_PACKED_SCHEMA = "block int, n_train int, bins binary, sums binary"
 _SPLIT_COLUMNS = ["t", "node", "Gt", "Nt", "f", "bin", "ml", "gain", "GL", "NL"]
 
 
+@dataclass(frozen=True)
+class _Block:
+    """Rows of the summary, those of the train split first: ``bins`` (features x rows),
+    ``sums`` (``c, sy, syy`` x rows) and each trial's ``predictions`` (trials x rows)."""
+
+    number: int
+    n_train: int
+    bins: np.ndarray
+    sums: np.ndarray
+    predictions: np.ndarray | None = None
+
+
 @dataclass(frozen=True)
 class _Tree:
     """Splits of a growing tree by node number: feature (-1 in leaves), bin bound, side of nulls."""
@@ -272,58 +286,71 @@ class _Tree:
 
 
 def _pack(n_features: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Turns each partition of the summary into one block: bins as an array of
-    features x rows, and the rows' ``is_train, c, sy, syy``."""
+    """Turns each partition of the summary into one block."""
     bins = [f"b{i}" for i in range(n_features)]
 
     def pack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = [p for p in parts if len(p)]
         if held:
-            rows = pd.concat(held).sort_values(["split_", *bins])
-            sums = np.stack([rows["split_"] == "train", rows["c"], rows["sy"], rows["syy"]]).astype(float)
-            packed = rows[bins].to_numpy(np.int32).T.tobytes()
-            yield pd.DataFrame({"block": [int(rows["part"].iloc[0])], "bins": [packed], "sums": [sums.tobytes()], "predictions": [b""]})
+            rows = pd.concat(held).sort_values(["split_", *bins])  # "train" comes before "val"
+            packed = rows[bins].to_numpy(np.int32).T.tobytes(), rows[["c", "sy", "syy"]].to_numpy(float).T.tobytes()
+            yield pd.DataFrame([(rows["part"].iloc[0], (rows["split_"] == "train").sum(), *packed)],
+                               columns=["block", "n_train", "bins", "sums"])
 
     return pack
 
 
-def _arrays(block, n_trials: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    sums = np.frombuffer(block.sums).reshape(4, -1)
-    n = sums.shape[1]
-    return np.frombuffer(block.bins, np.int32).reshape(-1, n), sums, np.frombuffer(block.predictions).reshape(n_trials, n)
-
-
-def _node_sums(state: DataFrame, n_trials: int, n_bins: int, growing: dict[int, _Tree], sse_for: list[int]) -> DataFrame:
-    """Each block's residual sums ``G`` and row counts ``N`` by feature and bin, for every
-    node at the lowest level of the ``growing`` trees (train rows), plus the validation
-    squared-error sums of the trials ``sse_for`` (as rows with node -1)."""
-
-    def add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in (b for part in parts for b in part.itertuples()):
-            bins, (is_train, c, sy, syy), predictions = _arrays(block, n_trials)
-            train = is_train == 1
-            held_out, found = ~train, []
-            for t in sse_for:
-                p = predictions[t][held_out]
-                error = np.sum(syy[held_out] - 2.0 * p * sy[held_out] + c[held_out] * p * p)
-                found.append((t, -1, block.block, np.array([error]).tobytes(), np.zeros(1).tobytes()))
-            yield pd.DataFrame(found, columns=["t", "node", "block", "G", "N"])
-            bins, c, sy = bins[:, train], c[train], sy[train]
-            for t, tree in growing.items():
-                node = tree.nodes(bins)
-                low = np.flatnonzero(node >= 2 ** tree.depth - 1)
-                open_nodes, at = np.unique(node[low], return_inverse=True)
-                residual = sy[low] - c[low] * predictions[t][train][low]
-                for first in range(0, len(open_nodes), NODES_AT_ONCE):
-                    ids = open_nodes[first : first + NODES_AT_ONCE]
-                    mine = (at >= first) & (at < first + len(ids)) if len(ids) < len(open_nodes) else slice(None)
-                    start, shape = (at[mine] - first) * n_bins, (len(ids), n_bins)
-                    cells = [start + b[low][mine] for b in bins]
-                    g = np.stack([np.bincount(x, residual[mine], len(ids) * n_bins).reshape(shape) for x in cells], 1)
-                    n = np.stack([np.bincount(x, c[low][mine], len(ids) * n_bins).reshape(shape) for x in cells], 1)
-                    yield pd.DataFrame({"t": t, "node": ids, "block": block.block, "G": [x.tobytes() for x in g], "N": [x.tobytes() for x in n]})
-
-    return state.mapInPandas(add_up, _NODE_SUMS_SCHEMA)
+def _unpack(row) -> _Block:
+    sums = np.frombuffer(row.sums).reshape(3, -1)
+    return _Block(row.block, row.n_train, np.frombuffer(row.bins, np.int32).reshape(-1, sums.shape[1]), sums)
+
+
+def _count_blocks(n_rows: int, slots: int) -> int:
+    """Blocks for a summary of ``n_rows``: enough to keep all ``slots`` busy to the end
+    of a pass, unless they would hold less than a quarter of what they may."""
+    full = math.ceil(n_rows / ROWS_PER_BLOCK)
+    return max(1, min(math.ceil(full / slots) * slots, math.ceil(4 * n_rows / ROWS_PER_BLOCK)))
+
+
+def _set_modules_aside() -> None:
+    """Python workers collect garbage after each task. Unless what they have loaded is
+    set aside, they search all of it each time, which takes longer than a short pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
+def _node_sums(state: RDD, n_bins: int, growing: dict[int, _Tree], sse_for: list[int]) -> RDD:
+    """Each block's residual sums and row counts by feature and bin, for every node at
+    the lowest level of the ``growing`` trees (train rows), plus the validation
+    squared-error sums of the trials ``sse_for`` (with node -1), as
+    ``((trial, node), (block, sums, counts))``."""
+
+    def add_up(block: _Block) -> Iterator[tuple]:
+        _set_modules_aside()
+        k = block.n_train
+        c, sy, syy = block.sums[:, k:]
+        for t in sse_for:
+            p = block.predictions[t, k:]
+            yield (t, -1), (block.number, np.sum(syy - 2.0 * p * sy + c * p * p), 0)
+        bins, (c, sy, _) = block.bins[:, :k], block.sums[:, :k]
+        for t, tree in growing.items():
+            node = tree.nodes(bins)
+            low = np.flatnonzero(node >= 2 ** tree.depth - 1)
+            low = slice(None) if len(low) == k else low
+            open_nodes, at = np.unique(node[low], return_inverse=True)
+            counts, found = c[low], [b[low] for b in bins]
+            residual = sy[low] - counts * block.predictions[t, :k][low]
+            for first in range(0, len(open_nodes), NODES_AT_ONCE):
+                ids = open_nodes[first : first + NODES_AT_ONCE]
+                mine = (at >= first) & (at < first + len(ids)) if len(ids) < len(open_nodes) else slice(None)
+                start, shape = (at[mine] - first) * n_bins, (len(ids), n_bins)
+                cells = [start + b[mine] for b in found]
+                g = np.stack([np.bincount(x, residual[mine], len(ids) * n_bins).reshape(shape) for x in cells], 1)
+                n = np.stack([np.bincount(x, counts[mine], len(ids) * n_bins).reshape(shape) for x in cells], 1)
+                for i, node_id in enumerate(ids):
+                    yield (t, int(node_id)), (block.number, g[i], n[i])
+
+    return state.flatMap(add_up)
 
 
 def _best_split(g: np.ndarray, n: np.ndarray, lam: float) -> tuple:
@@ -351,56 +378,41 @@ def _best_split(g: np.ndarray, n: np.ndarray, lam: float) -> tuple:
     return g_t[f, 0], int(n_t[f, 0]), f, b + 1, ml, best[f, b] if best[f, b] > -np.inf else math.nan, gl, int(nl)
 
 
-def _best_splits(sums: DataFrame, n_blocks: int, n_features: int, lam: float) -> pd.DataFrame:
+def _best_splits(sums: RDD, n_blocks: int, n_nodes: int, lam: float) -> pd.DataFrame:
     """The best split of each trial and node, chosen where the blocks' sums for the node
     meet, so that only one row for each comes to the driver. Rows with node -1 carry
     a trial's validation error in Gt."""
 
-    def choose(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows():
-            blocks = (r for part in parts for r in part.itertuples())
-            for (t, node), same in groupby(blocks, lambda r: (r.t, r.node)):
-                g = n = 0.0
-                for r in same:
-                    g, n = g + np.frombuffer(r.G), n + np.frombuffer(r.N)
-                if node < 0:
-                    yield t, node, g[0], 0, -1, -1, False, math.nan, 0.0, 0
-                else:
-                    yield t, node, *_best_split(g.reshape(n_features, -1), n.reshape(n_features, -1), lam)
-
-        yield pd.DataFrame(list(rows()), columns=_SPLIT_COLUMNS)
+    def choose(found: Iterable[tuple]) -> Iterator[tuple]:
+        _set_modules_aside()
+        of_node = defaultdict(list)
+        for key, part in found:
+            of_node[key].append(part)
+        for (t, node), parts in of_node.items():
+            parts.sort(key=lambda p: p[0])  # added in the blocks' order, so that reruns agree
+            g, n = sum(p[1] for p in parts), sum(p[2] for p in parts)
+            yield (t, node, g, 0, -1, -1, False, math.nan, 0.0, 0) if node < 0 else (t, node, *_best_split(g, n, lam))
 
-    if n_blocks > 1:  # sums are added in the blocks' order, so that reruns agree
-        slots = sums.sparkSession.sparkContext.defaultParallelism
-        sums = sums.repartition(min(n_blocks, slots), "t", "node").sortWithinPartitions("t", "node", "block")
-    return sums.mapInPandas(choose, _BEST_SCHEMA).toPandas()
+    if n_blocks > 1:
+        sums = sums.partitionBy(math.ceil(n_nodes / NODES_PER_TASK))
+    return pd.DataFrame(sums.mapPartitions(choose).collect(), columns=_SPLIT_COLUMNS)
 
 
-def _start(blocks: DataFrame, n_trials: int, base: float) -> DataFrame:
+def _start(blocks: RDD, n_trials: int, base: float) -> RDD:
     """The blocks with every trial's first prediction."""
-
-    def start(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            yield part.assign(predictions=[np.full(n_trials * len(s) // 32, base).tobytes() for s in part["sums"]])
-
-    return blocks.mapInPandas(start, BLOCK_SCHEMA)
+    return blocks.map(lambda b: replace(b, predictions=np.full((n_trials, b.bins.shape[1]), base)))
 
 
-def _fold(state: DataFrame, n_trials: int, grown: dict[int, tuple[_Tree, np.ndarray]]) -> DataFrame:
+def _fold(state: RDD, grown: dict[int, tuple[_Tree, np.ndarray]]) -> RDD:
     """The blocks with each grown tree's leaf values (by node number) added to its trial's predictions."""
 
-    def fold(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            folded = []
-            for block in part.itertuples():
-                bins, _, predictions = _arrays(block, n_trials)
-                predictions = predictions.copy()
-                for t, (tree, values) in grown.items():
-                    predictions[t] += values[tree.nodes(bins)]
-                folded.append(predictions.tobytes())
-            yield part.assign(predictions=folded)
+    def fold(block: _Block) -> _Block:
+        predictions = block.predictions.copy()
+        for t, (tree, values) in grown.items():
+            predictions[t] += values[tree.nodes(block.bins)]
+        return replace(block, predictions=predictions)
 
-    return state.mapInPandas(fold, BLOCK_SCHEMA)
+    return state.map(fold)
 
 
 def _remove_own_folder(spark, path: str) -> None:
@@ -441,9 +453,10 @@ class TrainingSummary:
     """What fits need of the training rows: cached blocks of binned rows and totals.
     Several fits over the same rows can share one; ``release`` frees the cache."""
 
+    spark: SparkSession
     features: list[str]
     bounds: dict[str, list[float]]
-    blocks: DataFrame
+    blocks: RDD
     n_blocks: int
     n_train: int
     n_val: int
@@ -476,14 +489,15 @@ def summarise(df: DataFrame, features: list[str], label: str, split_col: str = "
     totals = {r["split_"]: r for r in compact.groupBy("split_").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("c").alias("c"), F.sum("sy").alias("sy")).collect()}
     n_train, n_val = (int(totals[s]["c"]) if s in totals else 0 for s in ("train", "val"))
-    n_blocks = max(1, math.ceil(sum(r["groups"] for r in totals.values()) / ROWS_PER_BLOCK))
+    spark = df.sparkSession
+    n_blocks = _count_blocks(sum(r["groups"] for r in totals.values()), spark.sparkContext.defaultParallelism)
     blocks = (
         compact.repartition(n_blocks, "split_", *bins).withColumn("part", F.spark_partition_id())
-        .mapInPandas(_pack(len(features)), BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+        .mapInPandas(_pack(len(features)), _PACKED_SCHEMA).rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
     )
     blocks.count()
     compact.unpersist()
-    return TrainingSummary(features, bounds, blocks, n_blocks, n_train, n_val, float(totals["train"]["sy"]) / n_train if n_train else 0.0)
+    return TrainingSummary(spark, features, bounds, blocks, n_blocks, n_train, n_val, float(totals["train"]["sy"]) / n_train if n_train else 0.0)
 
 
 def fit_boosted_trees(
@@ -531,9 +545,9 @@ def _fit_distinct(summary: TrainingSummary, settings: list[BoostSettings], check
     the summary once for all trials, which is what matters on large data;
     more groups only overlap per-job latency on small data.
 
-    Every ``checkpoint_every`` rounds (four by default) the state is checkpointed to the
-    session's checkpoint folder, which cuts the growing plan. Without a
-    checkpoint folder the state is written as Parquet under ``scratch_dir``
+    Every ``checkpoint_every`` rounds (ten by default) the state is checkpointed to the
+    session's checkpoint folder, which cuts the growing lineage. Without a
+    checkpoint folder the state is written to files under ``scratch_dir``
     (shared storage) and read back; the folder made for this fit is removed
     at the end. Without either it stays with the executors, and the fit fails
     if one of them is lost."""
@@ -568,22 +582,23 @@ def _deal(settings: list[BoostSettings], parallelism: int) -> list[list[int]]:
 
 def _grow(summary: TrainingSummary, settings: list[BoostSettings], checkpoint_every: int, scratch_dir: str | None) -> list[FitResult]:
     """Boosting rounds for one group of trials over the cached summary."""
-    spark, features, bounds, n_val = summary.blocks.sparkSession, summary.features, summary.bounds, summary.n_val
+    spark, features, bounds, n_val = summary.spark, summary.features, summary.bounds, summary.n_val
     lam, n_bins = settings[0].reg_lambda, max((len(b) for b in bounds.values()), default=0) + 2
     trials = [_Trial(i, s) for i, s in enumerate(settings)]
     state = _start(summary.blocks, len(trials), summary.base).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [state]
 
     def best_splits(growing: list[_Trial], depth: int, sse_for: list[_Trial]) -> pd.DataFrame:
-        sums = _node_sums(state, len(trials), n_bins, {t.index: _Tree.of(t.splits, depth) for t in growing}, [t.index for t in sse_for])
-        return _best_splits(sums, summary.n_blocks, len(features), lam)
+        sums = _node_sums(state, n_bins, {t.index: _Tree.of(t.splits, depth) for t in growing}, [t.index for t in sse_for])
+        n_nodes = sum(len(t.open_nodes) for t in growing) + len(sse_for)
+        return _best_splits(sums, summary.n_blocks, n_nodes, lam)
 
     can_checkpoint = checkpoint_dir(spark) is not None
     own_scratch = None
     if not can_checkpoint and scratch_dir:
         own_scratch = f"{scratch_dir.rstrip('/')}/fit-{uuid.uuid4().hex}"
     pending: list[_Trial] = []
-    stale: list[DataFrame] = []
+    stale: list[RDD] = []
     rnd = 0
 
     def record(errs: dict[int, float]) -> None:
@@ -666,26 +681,21 @@ def _grow(summary: TrainingSummary, settings: list[BoostSettings], checkpoint_ev
                 values[k] = node.leaf_value or 0.0
             grown[t.index] = (tree, values)
             t.trees.append(dict(t.nodes))
-        new_state = _fold(state, len(trials), grown)
+        state = _fold(state, grown).persist(StorageLevel.MEMORY_AND_DISK)
         rnd += 1
         if rnd % checkpoint_every == 0:
-            # Written while the previous state is still cached; later passes
-            # read the written copy, whose plan is a plain scan.
+            # The next pass writes it, while the previous state is still cached.
             if can_checkpoint:
-                state = new_state.checkpoint(eager=True)
+                state.checkpoint()
             elif not own_scratch:
-                state = new_state.localCheckpoint(eager=True)
+                state.localCheckpoint()
             else:
                 path = f"{own_scratch}/round-{rnd:05d}"
-                new_state.write.parquet(path)
-                state = spark.read.parquet(path)
-            for old in cached:
-                old.unpersist()
-            cached = []
-        else:
-            state = new_state.persist(StorageLevel.MEMORY_AND_DISK)
-            # The previous state is released once the next pass has read this one.
-            stale, cached = cached, [state]
+                state.saveAsPickleFile(path, 1)
+                cached.append(state)
+                state = spark.sparkContext.pickleFile(path).persist(StorageLevel.MEMORY_AND_DISK)
+        # The previous state is released once the next pass has read this one.
+        stale, cached = cached, [state]
         pending = active
         if not n_val:
             record({})

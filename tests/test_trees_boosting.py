@@ -130,3 +130,15 @@ def test_many_blocks_and_a_shared_summary_give_the_same_trees(spark, monkeypatch
         shape = lambda f: [[(n.node_id, n.feature, n.threshold, n.cover) for n in t.values()] for t in f.model.trees]
         assert shape(fit) == shape(one)
     summary.release()
+
+
+def test_passes_of_a_fit_use_all_cores_and_plan_no_queries(spark, monkeypatch):
+    df = _data(spark).persist()
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 200)
+    summary = boosting.summarise(df, ["a", "b"], "y")
+    assert summary.n_blocks >= spark.sparkContext.defaultParallelism
+    planned, whole = [], type(df).mapInPandas
+    monkeypatch.setattr(type(df), "mapInPandas", lambda *args, **kwargs: planned.append(1) or whole(*args, **kwargs))
+    fit = fit_boosted_trees(df, ["a", "b"], "y", [BoostSettings(4, 3)], summary)[0]
+    assert fit.model.trees and not planned
+    summary.release()
